@@ -16,8 +16,12 @@ from pyspark.sql import types as T
 # unquoted fields and empty strings are written as "".
 _CSV_WRITE = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+# On read, a quoted empty field is first mapped to a marker and then back to "",
+# because the reader would otherwise turn it into null like an unquoted empty field.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 _CSV_READ = {"escape": '"', "quote": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "", "mode": "FAILFAST"}
+             "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": _EMPTY_MARK,
+             "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = True) -> None:
@@ -30,7 +34,13 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv`; records may span lines inside quotes."""
     opts = dict(_CSV_READ, header=str(header).lower())
-    return spark.read.schema(schema).options(**opts).csv(path)
+    raw = spark.read.schema(schema).options(**opts).csv(path)
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
