@@ -41,8 +41,10 @@ def friend_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     everyone lists is a hot join key; adaptive execution splits that skewed
     partition instead of sending it to a single task.
     """
+    # Both edge ends read the chosen profiles; persisting them runs the
+    # profile window once instead of once per side.
     profiles = chosen_profiles(members).select(
-        "user_id", "name", F.coalesce(F.col("fans"), F.lit(0)).alias("fans"), "friends")
+        "user_id", "name", F.coalesce(F.col("fans"), F.lit(0)).alias("fans"), "friends").persist()
     vertices = profiles.select("user_id", "name", "fans")
     listed = F.col("friends")
     entries = (profiles.where(listed.isNotNull() & (listed != "") & (listed != "None"))

@@ -61,16 +61,24 @@ def approx_rating_counts(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def approx_reviewers_per_business(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per business: exact row count, HyperLogLog++ reviewer count.
+def approx_reviewers_per_business(rows: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Per business: exact row count and reviewer count, sketched for large businesses.
 
-    The sketch is a fixed-size partial aggregate, so the busiest business costs
-    no more shuffle than any other. Below 100 reviewers the sketch is exact.
+    A HyperLogLog++ sketch per business is a fixed-size partial aggregate, so
+    the busiest business costs no more shuffle than any other. Businesses whose
+    sketch is below ``exact_below`` are recounted exactly from their own
+    (business, user) pairs, so small counts carry no sketch error.
     """
-    return rows.groupBy("business_id").agg(
+    sketched = rows.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("user_id", rsd).alias("n_reviewers"),
-    )
+        F.approx_count_distinct("user_id", rsd).alias("_approx"),
+    ).persist()
+    small = sketched.where(F.col("_approx") < exact_below).select("business_id")
+    exact = (rows.join(small, "business_id", "left_semi").select("business_id", "user_id").distinct()
+             .groupBy("business_id").agg(F.count("user_id").alias("_exact")))
+    return (sketched.join(exact, "business_id", "left")
+            .select("business_id", "n_rows",
+                    F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("n_reviewers")))
 
 
 def ratings_by_user(cells: DataFrame) -> DataFrame:

@@ -59,8 +59,17 @@ def _user_rows(cells: DataFrame) -> DataFrame:
         F.collect_list("business_index").alias("cols"), F.collect_list("rating").alias("vals"))
 
 
-def _gramian(cells: DataFrame, n_cols: int, max_parts: int = 8) -> np.ndarray:
-    """A^T A in one distributed pass: each task adds the outer products of whole user rows."""
+# Total size of the partial Gramians sent to the driver.
+GRAM_PARTIALS_BYTES = 512 * 1024 * 1024
+
+
+def _gramian(cells: DataFrame, n_cols: int) -> np.ndarray:
+    """A^T A in one distributed pass: each task adds the outer products of whole user rows.
+
+    The number of tasks is capped so that their dense n x n partial sums stay
+    within ``GRAM_PARTIALS_BYTES`` in total.
+    """
+    max_parts = max(1, GRAM_PARTIALS_BYTES // (8 * n_cols * n_cols))
     def partial(batches):
         acc = np.zeros((n_cols, n_cols))
         for pdf in batches:
@@ -73,7 +82,9 @@ def _gramian(cells: DataFrame, n_cols: int, max_parts: int = 8) -> np.ndarray:
         yield pd.DataFrame({"g": [acc.reshape(-1)]})
 
     rows = _user_rows(cells)
-    parts = rows.coalesce(max_parts).mapInPandas(partial, "g array<double>").collect()
+    if rows.rdd.getNumPartitions() > max_parts:
+        rows = rows.coalesce(max_parts)
+    parts = rows.mapInPandas(partial, "g array<double>").collect()
     total = np.zeros((n_cols, n_cols))
     for row in parts:
         total += np.asarray(row["g"]).reshape(n_cols, n_cols)

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from starling.plans import export, ingest, prep, search, social
+from starling.plans import activity, export, ingest, prep, search, social
 from starling.streaming import feed
 
 CASES = [
@@ -49,13 +49,16 @@ CASES = [
     (feed.review_feed_stream_ingest, feed.REVIEW_FEED_STREAM_INGEST_SQL),
     (feed.feed_daily_business_counts, feed.FEED_DAILY_BUSINESS_COUNTS_SQL),
     (feed.feed_hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
+    (activity.checkin_hourly_profile, activity.CHECKIN_HOURLY_PROFILE_SQL),
+    (activity.tip_business_summary, activity.TIP_BUSINESS_SUMMARY_SQL),
 ]
 
 # Jobs most exposed to nulls, repeats and repeated keys, also run on the odd tables.
 ODD = {"business_search", "category_business_counts", "user_frequency_index", "mean_ratings",
        "business_rating_summary", "ingest_businesses", "ingest_reviews", "ingest_members",
        "ingest_tips", "ingest_photos", "parse_review_feed", "review_upsert_merge", "friend_edges",
-       "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals"}
+       "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals",
+       "checkin_hourly_profile", "tip_business_summary"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
