@@ -204,9 +204,9 @@ def _times_matrix(block: DataFrame, key: str, m: np.ndarray) -> DataFrame:
     return block.mapInPandas(apply, f"{key} long, features array<double>")
 
 
-def _orthonormal(block: DataFrame, key: str, width: int) -> DataFrame:
-    """Orthonormalise the columns of a tall block by CholeskyQR, done twice for accuracy."""
-    for _ in range(2):
+def _orthonormal(block: DataFrame, key: str, width: int, passes: int = 1) -> DataFrame:
+    """Orthonormalise the columns of a tall block by CholeskyQR (twice gives full accuracy)."""
+    for _ in range(passes):
         g = _gram(block, width)
         g += np.eye(width) * 1e-300
         try:
@@ -244,6 +244,7 @@ def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: in
                          "business_index", width)
         q = _orthonormal(_multiply(cells, z, "business_index", "user_index", width).checkpoint(),
                          "user_index", width)
+    q = _orthonormal(q, "user_index", width, passes=2)
     b_t = _multiply(cells, q, "user_index", "business_index", width)
     eig = np.linalg.eigvalsh(_gram(b_t, width))
     sig = np.sqrt(np.clip(eig[::-1], 0.0, None))[:k_eff]
