@@ -44,7 +44,7 @@ def friend_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Both edge ends read the chosen profiles; persisting them runs the
     # profile window once instead of once per side.
     profiles = chosen_profiles(members).select(
-        "user_id", "name", F.coalesce(F.col("fans"), F.lit(0)).alias("fans"), "friends").persist()
+        "user_id", "name", F.coalesce(F.col("fans"), F.lit(0)).alias("fans"), "friends")
     vertices = profiles.select("user_id", "name", "fans")
     listed = F.col("friends")
     entries = (profiles.where(listed.isNotNull() & (listed != "") & (listed != "None"))
@@ -164,7 +164,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
-                                  max_rounds: int = 10000) -> DataFrame:
+                                  max_rounds: int = 10000, trim_passes: int = 2) -> DataFrame:
     """Component of every vertex, labelled by the smallest user_id in it.
 
     Repeats three steps until no vertex is left: trim vertices with no
@@ -188,22 +188,23 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     nodes = vertices.select(F.col("user_id").alias("id")).distinct().checkpoint()
     links = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint())
     found: list[DataFrame] = []
-    while not nodes.isEmpty():
-        # Trim sources and sinks until none is left.
-        while True:
+    n_nodes = nodes.count()
+    while n_nodes:
+        # Trim sources and sinks; a couple of passes peel most of them, the
+        # colouring below handles whatever is left.
+        for _ in range(trim_passes):
             tick()
             has_in = links.select(F.col("dst").alias("id"))
             has_out = links.select(F.col("src").alias("id"))
             keep = nodes.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi").checkpoint()
-            alone = nodes.join(keep, "id", "left_anti").select("id", F.col("id").alias("component"))
-            alone = alone.checkpoint()
-            if alone.isEmpty():
+            n_keep = keep.count()
+            if n_keep == n_nodes:
                 break
-            found.append(alone)
-            nodes = keep
+            found.append(nodes.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
+            nodes, n_nodes = keep, n_keep
             links = (links.join(keep.select(F.col("id").alias("src")), "src", "left_semi")
                      .join(keep.select(F.col("id").alias("dst")), "dst", "left_semi").checkpoint())
-        if nodes.isEmpty():
+        if n_nodes == 0:
             break
         # Forward colouring: the smallest id that reaches each vertex.
         colour = nodes.select("id", F.col("id").alias("colour")).checkpoint()
@@ -222,24 +223,29 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
         same = (links.join(colour.withColumnRenamed("id", "src").withColumnRenamed("colour", "c_src"), "src")
                 .join(colour.withColumnRenamed("id", "dst").withColumnRenamed("colour", "c_dst"), "dst")
                 .where(F.col("c_src") == F.col("c_dst"))
-                .select("src", "dst", F.col("c_src").alias("colour")).checkpoint())
+                .select("src", "dst", F.col("c_src").alias("colour")).persist())
         reached = colour.where(F.col("id") == F.col("colour")).checkpoint()
         frontier = reached
         while True:
             tick()
             step = (same.join(frontier.withColumnRenamed("id", "dst"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
-                    .join(reached.select("id"), "id", "left_anti").checkpoint())
+                    .join(reached.select("id"), "id", "left_anti").persist())
             if step.isEmpty():
+                step.unpersist()
                 break
             reached = reached.unionByName(step).checkpoint()
+            if frontier is not reached:
+                frontier.unpersist()
             frontier = step
-        component = reached.select("id", F.col("colour").alias("component")).checkpoint()
+        component = reached.select("id", F.col("colour").alias("component"))
         found.append(component)
         nodes = nodes.join(component, "id", "left_anti").checkpoint()
+        n_nodes = nodes.count()
         links = (same.join(component.select(F.col("id").alias("src")), "src", "left_anti")
                  .join(component.select(F.col("id").alias("dst")), "dst", "left_anti")
                  .select("src", "dst").checkpoint())
+        same.unpersist()
     if not found:
         return spark.createDataFrame([], "user_id string, component string")
     result = found[0]
