@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions.time import utc_hour_of_day, utc_iso_weekday
 from starling.operators import ingest
 from starling.plans.common import tables
 
@@ -18,8 +19,8 @@ def checkin_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     (raw,) = tables(spark, tables_dir, "checkins")
     times, _ = ingest.explode_checkins(raw)
-    iso_weekday = (F.dayofweek("checkin_ts") + 5) % 7 + 1
-    return (times.groupBy("business_id", iso_weekday.alias("weekday"), F.hour("checkin_ts").alias("hour"))
+    return (times.groupBy("business_id", utc_iso_weekday("checkin_ts").alias("weekday"),
+                          utc_hour_of_day("checkin_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_checkins")))
 
 

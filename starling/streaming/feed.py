@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from starling.functions.time import parse_utc
+from starling.functions.time import parse_utc, utc_date, utc_hour
 from starling.operators import feed as feed_ops
 from starling.session import new_output_dir
 from starling.sources.schemas import REVIEW_FEED
@@ -105,7 +105,7 @@ def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 def _with_day(rows: DataFrame) -> DataFrame:
     event = parse_utc("date")
     late = event.isNull() | (F.col("ingest_ts") > event + F.expr(f"INTERVAL {LATE_AFTER}"))
-    return rows.withColumn("day", F.to_date(event)).withColumn("late", late)
+    return rows.withColumn("day", utc_date(event)).withColumn("late", late)
 
 
 DAILY_SCHEMA = "business_id string, day date, n_reviews bigint, sum_stars double"
@@ -183,7 +183,7 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
         stripped = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "")
         corrupt = ~blank & (F.col("_j._corrupt_record").isNotNull()
                             | ~(stripped.startswith("{") & stripped.endswith("}")))
-        tagged = parsed.select("seq", F.date_trunc("hour", "ingest_ts").alias("hour"),
+        tagged = parsed.select("seq", utc_hour("ingest_ts").alias("hour"),
                                F.sha2(line, 256).alias("line_hash"),
                                blank.alias("blank"), corrupt.alias("corrupt")).persist()
         firsts = tagged.groupBy("line_hash").agg(F.min("seq").alias("batch_first"))

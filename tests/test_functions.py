@@ -75,3 +75,21 @@ def test_parse_utc_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got[0] == int(dt.datetime(2020, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc).timestamp())
     assert got[1] is None and got[2] is None
+
+
+def test_utc_calendar_parts_ignore_session_zone(spark):
+    from starling.functions.time import utc_date, utc_hour, utc_hour_of_day, utc_iso_weekday
+
+    df = spark.createDataFrame([("2026-07-05 23:30:00",), ("2026-07-06 00:10:00",)], "d string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        rows = df.select(utc_date(parse_utc("d")).alias("day"), utc_hour(parse_utc("d")).cast("long").alias("h"),
+                         utc_hour_of_day(parse_utc("d")).alias("hod"),
+                         utc_iso_weekday(parse_utc("d")).alias("wd")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.day for r in rows] == [dt.date(2026, 7, 5), dt.date(2026, 7, 6)]
+    assert [r.hod for r in rows] == [23, 0]
+    assert [r.wd for r in rows] == [7, 1]
+    assert rows[0].h == int(dt.datetime(2026, 7, 5, 23, tzinfo=dt.timezone.utc).timestamp())
