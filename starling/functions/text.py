@@ -57,5 +57,7 @@ def tokenize(col: Column | str) -> Column:
 def remove_stop_words(col: Column | str, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
     """Drop tokens equal to a stop word ignoring case; keep order, repeats and empty tokens."""
     words = F.col(col) if isinstance(col, str) else col
-    stops = F.array(*[F.lit(w.lower()) for w in stop_words])
-    return F.filter(words, lambda w: ~F.array_contains(stops, F.lower(w)))
+    # A long literal IN list is planned as a hash-set lookup, so each token
+    # costs one probe rather than a scan of the list.
+    stops = [w.lower() for w in stop_words]
+    return F.filter(words, lambda w: ~F.lower(w).isin(stops))

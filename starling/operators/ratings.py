@@ -1,9 +1,9 @@
 """Rating rows and the aggregates, samples and splits built on them.
 
 A rating row is a review with a user, a business and stars; verbatim repeated
-review rows count once. De-duplication compares every review column, with the
-text represented by its SHA-256 digest so that the shuffle carries 32 bytes
-per row instead of the whole review text.
+review rows count once. De-duplication compares every review column; when the
+text is not needed downstream it is represented by its SHA-256 digest, so the
+shuffle carries 32 bytes per row instead of the whole review text.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ _IDENTITY = ["review_id", "user_id", "business_id", "stars", "useful", "funny",
 def distinct_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Reviews with verbatim repeats removed, projected to ``columns`` (all by default)."""
     columns = columns or REVIEW_COLUMNS
-    keyed = reviews.withColumn(_TEXT_DIGEST, F.sha2(F.col("text"), 256))
-    key = _IDENTITY + [_TEXT_DIGEST]
     if "text" in columns:
-        return keyed.dropDuplicates(key).select(*columns)
-    return keyed.select(*key).distinct().select(*columns)
+        # The text itself is kept, so it is also the grouping key: a hash
+        # aggregate with map-side de-duplication.
+        return reviews.select(*REVIEW_COLUMNS).distinct().select(*columns)
+    keyed = reviews.select(*_IDENTITY, F.sha2(F.col("text"), 256).alias(_TEXT_DIGEST))
+    return keyed.distinct().select(*columns)
 
 
 def rating_rows(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
