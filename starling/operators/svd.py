@@ -64,30 +64,31 @@ GRAM_PARTIALS_BYTES = 512 * 1024 * 1024
 
 
 def _gramian(cells: DataFrame, n_cols: int) -> np.ndarray:
-    """A^T A in one distributed pass: each task adds the outer products of whole user rows.
+    """A^T A in one distributed pass over whole user rows.
 
-    The number of tasks is capped so that their dense n x n partial sums stay
-    within ``GRAM_PARTIALS_BYTES`` in total.
+    Each task adds the outer product of every row's non-zero entries into a
+    dense n x n sum and ships only its non-zero entries. The number of tasks
+    is capped so that the partial sums stay within ``GRAM_PARTIALS_BYTES``.
     """
     max_parts = max(1, GRAM_PARTIALS_BYTES // (8 * n_cols * n_cols))
+
     def partial(batches):
         acc = np.zeros((n_cols, n_cols))
         for pdf in batches:
-            for start in range(0, len(pdf), 512):
-                chunk = pdf.iloc[start:start + 512]
-                x = np.zeros((len(chunk), n_cols))
-                for i, (cols, vals) in enumerate(zip(chunk["cols"], chunk["vals"])):
-                    x[i, np.asarray(cols, dtype=np.int64)] = vals
-                acc += x.T @ x
-        yield pd.DataFrame({"g": [acc.reshape(-1)]})
+            for cols, vals in zip(pdf["cols"], pdf["vals"]):
+                c = np.asarray(cols, dtype=np.int64)
+                v = np.asarray(vals, dtype=np.float64)
+                acc[np.ix_(c, c)] += np.outer(v, v)
+        i, j = np.nonzero(acc)
+        yield pd.DataFrame({"i": [i.astype(np.int32)], "j": [j.astype(np.int32)], "v": [acc[i, j]]})
 
     rows = _user_rows(cells)
     if rows.rdd.getNumPartitions() > max_parts:
         rows = rows.coalesce(max_parts)
-    parts = rows.mapInPandas(partial, "g array<double>").collect()
+    parts = rows.mapInPandas(partial, "i array<int>, j array<int>, v array<double>").collect()
     total = np.zeros((n_cols, n_cols))
     for row in parts:
-        total += np.asarray(row["g"]).reshape(n_cols, n_cols)
+        np.add.at(total, (np.asarray(row["i"]), np.asarray(row["j"])), np.asarray(row["v"]))
     return total
 
 
