@@ -88,7 +88,7 @@ def cross_validate(ratings: DataFrame, max_iters: tuple[int, ...] = (10, 20), fo
     grid = ParamGridBuilder().addGrid(als.maxIter, list(max_iters)).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="stars", predictionCol="prediction")
     cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", seed=seed)
+                        numFolds=folds, foldCol="fold", seed=seed, parallelism=len(grid))
     model = cv.fit(data)
     best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
     rows = [(int(grid[i][als.maxIter]), float(model.avgMetrics[i]), i == best) for i in range(len(grid))]
