@@ -1,60 +1,35 @@
 """Structured Streaming jobs over the review feed.
 
-Each job reads the feed as a file stream and hands every micro-batch to
-``foreachBatch``, which folds the batch into versioned tables: batch ``b``
-reads the newest version committed before ``b``, writes version ``b`` in
-overwrite mode and then records ``b`` in a commit log. A batch that is
-replayed after a restart therefore rebuilds exactly the same version, so
-the tables neither lose nor repeat lines, and the streaming checkpoint
-records which batches are done. The feed is assumed to arrive in seq order
-across batches; within a batch any order is fine.
+Per-key state lives in Spark's state store, so each trigger costs work in
+proportion to its own lines, not to everything ingested before:
+
+- the latest version of each review is a streaming ``max_by`` aggregation;
+- the daily counts keep each review's counted version in
+  ``applyInPandasWithState`` and emit +1/-1 deltas when a newer version
+  replaces it;
+- the hourly arrivals keep the first seq of every distinct line text.
+
+Every trigger's output is written by ``foreachBatch`` to its own
+``batch=<id>`` folder in overwrite mode, so a batch replayed after a restart
+rewrites the same files. The streaming checkpoint records progress. Readers
+fold the per-batch files: the newest version per review, and sums of the
+deltas per (business, day) or hour.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from starling.functions.time import parse_utc, utc_date, utc_hour
+from starling.functions.time import parse_utc, utc_hour
 from starling.operators import feed as feed_ops
 from starling.session import new_output_dir
 from starling.sources.schemas import REVIEW_FEED
 
-LATE_AFTER = "7 days"
-
-
-class VersionedTable:
-    """A table rewritten once per micro-batch, with a commit log of batch ids."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def _committed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
-    def latest_id(self, before: int | None = None) -> int | None:
-        log = self._committed()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch") < before)
-        return log.agg(F.max("batch")).first()[0]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        version = self.latest_id(before)
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.root}/v={version:012d}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id:012d}")
-        (self.spark.createDataFrame([(batch_id,)], "batch long")
-         .write.mode("append").parquet(f"{self.root}/_commits"))
+LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "review_feed.parquet",
@@ -71,141 +46,182 @@ STATE_SCHEMA = ("review_id string, user_id string, business_id string, stars dou
 STATE_COLUMNS = [c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]
 
 
-def _batch_winners(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = feed_ops.parse_lines(batch)
-    winners = feed_ops.latest_versions(feed_ops.valid_records(parsed)).select(*STATE_COLUMNS)
-    return winners, feed_ops.invalid_records(parsed)
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query: StreamingQuery = (stream.writeStream.foreachBatch(handler)
-                             .option("checkpointLocation", checkpoint)
-                             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
-def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Upsert the stream into ``root/latest`` keeping the highest valid seq per review_id.
+def _run(df: DataFrame, handler, checkpoint: str) -> None:
+    query = (df.writeStream.outputMode("update").foreachBatch(handler)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
-    Malformed and invalid lines go to ``root/quarantine`` with seq, line and
-    reason. Returns the latest table after the stream is drained.
-    """
-    state = VersionedTable(spark, f"{root}/latest", STATE_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        winners, bad = _batch_winners(batch)
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id:012d}")
-        merged = feed_ops.latest_versions(state.read(before=batch_id).unionByName(winners))
-        state.write(merged, batch_id)
+def _quarantine(parsed: DataFrame, root: str):
+    """Malformed and invalid lines, appended by Spark's exactly-once file sink."""
+    return (feed_ops.invalid_records(parsed).writeStream.format("parquet")
+            .option("path", f"{root}/quarantine")
+            .option("checkpointLocation", f"{root}/_checkpoint_quarantine")
+            .trigger(availableNow=True).start())
 
-    _run(stream, handle, f"{root}/_checkpoint")
-    return state.read()
 
+def latest_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest valid version of every review written under ``root``."""
+    changes = _read_batches(spark, f"{root}/changes", STATE_SCHEMA)
+    return feed_ops.latest_versions(changes).select(*STATE_COLUMNS)
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    event = parse_utc("date")
-    late = event.isNull() | (F.col("ingest_ts") > event + F.expr(f"INTERVAL {LATE_AFTER}"))
-    return rows.withColumn("day", utc_date(event)).withColumn("late", late)
 
+def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Keep the highest valid seq per review_id; quarantine malformed and invalid lines.
 
-DAILY_SCHEMA = "business_id string, day date, n_reviews bigint, sum_stars double"
+    Returns the latest table after the stream is drained.
+    """
+    parsed = feed_ops.parse_lines(stream)
+    quarantine = _quarantine(parsed, root)
+    valid = feed_ops.valid_records(parsed)
+    fields = [c for c in STATE_COLUMNS if c != "review_id"]
+    newest = (valid.groupBy("review_id").agg(F.max_by(F.struct(*fields), "seq").alias("w"))
+              .select("review_id", "w.*"))
+    _run(newest, lambda batch, batch_id: _write_batch(batch, f"{root}/changes", batch_id),
+         f"{root}/_checkpoint")
+    quarantine.awaitTermination()
+    return latest_table(spark, root)
+
+
+_COUNTED_STATE = "seq long, business_id string, unix_day int, stars double, late boolean"
+_DAILY_DELTA = "review_id string, seq long, business_id string, unix_day int, n long, stars double, late long"
+
+
+def _track_review(key, batches, state):
+    """Emit -1 for the version a review had counted and +1 for its newer version."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.loc[rows["seq"].idxmax()]
+    out = []
+    if state.exists:
+        seq, business, day, stars, late = state.get
+        if int(best["seq"]) <= seq:
+            return
+        out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars, -1 if late else 0))
+    day = None if pd.isna(best["unix_day"]) else int(best["unix_day"])
+    late = bool(best["late"])
+    stars = float(best["stars"])
+    state.update((int(best["seq"]), best["business_id"], day, stars, late))
+    out.append((key[0], int(best["seq"]), best["business_id"], day,
+                0 if late else 1, 0.0 if late else stars, 1 if late else 0))
+    yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late"])
+
+
+def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Fold the written deltas: ``(daily, late)``."""
+    deltas = _read_batches(spark, f"{root}/daily_deltas", "business_id string, unix_day int, n long, stars double")
+    daily = (deltas.groupBy("business_id", "unix_day")
+             .agg(F.sum("n").cast("long").alias("n_reviews"), F.sum("stars").alias("sum_stars"))
+             .where(F.col("n_reviews") > 0)
+             .select("business_id", F.date_from_unix_date("unix_day").alias("day"), "n_reviews",
+                     (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars")))
+    marks = _read_batches(spark, f"{root}/late", "review_id string, seq long, business_id string, late long")
+    late = (marks.groupBy("review_id", "seq", "business_id").agg(F.sum("late").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
+    return daily, late
 
 
 def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Per (business_id, event day): reviews and mean stars of the current winners, late rows aside.
 
-    Each batch applies a delta: the new winners add their contribution and the
-    versions they replace subtract theirs, so the daily table never needs a
-    rescan of the whole state. Rows that arrive more than seven days after
-    their event time, or whose date does not parse, go to ``root/late``.
+    A row is late when it arrives more than seven days after its event time
+    or its date does not parse; late rows are kept in ``root/late`` instead.
     Returns ``(daily, late)`` after the stream is drained.
     """
-    state = VersionedTable(spark, f"{root}/latest", STATE_SCHEMA)
-    daily = VersionedTable(spark, f"{root}/daily", DAILY_SCHEMA)
+    valid = feed_ops.valid_records(feed_ops.parse_lines(stream))
+    event = F.unix_seconds(parse_utc("date"))
+    arrived = F.unix_seconds(F.col("ingest_ts"))
+    prepared = valid.select(
+        "review_id", "seq", "business_id", "stars",
+        F.floor(event / 86400).cast("int").alias("unix_day"),
+        (event.isNull() | (arrived > event + F.lit(LATE_AFTER_SECONDS))).alias("late"))
+    deltas = prepared.groupBy("review_id").applyInPandasWithState(
+        _track_review, _DAILY_DELTA, _COUNTED_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners, _ = _batch_winners(batch)
-        before = state.read(before=batch_id).persist()
-        old = before.select("review_id", F.col("seq").alias("_old_seq"))
-        fresh = (winners.join(old, "review_id", "left")
-                 .where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
-                 .drop("_old_seq").persist())
-        replaced = before.join(fresh.select("review_id"), "review_id", "left_semi")
-        new_rows, old_rows = _with_day(fresh), _with_day(replaced)
-        new_rows.where("late").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id:012d}")
-        delta = (new_rows.where(~F.col("late")).select("business_id", "day", F.lit(1).alias("n"), "stars")
-                 .unionByName(old_rows.where(~F.col("late"))
-                              .select("business_id", "day", F.lit(-1).alias("n"), (-F.col("stars")).alias("stars"))))
-        totals = (daily.read(before=batch_id)
-                  .select("business_id", "day", F.col("n_reviews").alias("n"), F.col("sum_stars").alias("stars"))
-                  .unionByName(delta)
-                  .groupBy("business_id", "day")
-                  .agg(F.sum("n").cast("long").alias("n_reviews"), F.sum("stars").alias("sum_stars"))
-                  .where(F.col("n_reviews") > 0))
-        merged = feed_ops.latest_versions(before.unionByName(fresh.select(*STATE_COLUMNS)))
-        daily.write(totals, batch_id)
-        state.write(merged, batch_id)
-        fresh.unpersist()
-        before.unpersist()
-
-    _run(stream, handle, f"{root}/_checkpoint")
-    current = state.read()
-    try:
-        side = spark.read.parquet(f"{root}/late")
-        late = side.join(current.select("review_id", "seq"), ["review_id", "seq"], "left_semi")
-    except AnalysisException:
-        late = spark.createDataFrame([], STATE_SCHEMA)
-    result = daily.read().select("business_id", "day", "n_reviews",
-                                 (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars"))
-    return result, late
-
-
-HOURLY_SCHEMA = "hour timestamp, n_lines bigint, n_corrupt bigint, n_blank bigint, n_redelivered bigint"
-SEEN_SCHEMA = "line_hash string, first_seq bigint"
+        batch = batch.persist()
+        counted = (batch.where(F.col("n") != 0).groupBy("business_id", "unix_day")
+                   .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars")))
+        _write_batch(counted, f"{root}/daily_deltas", batch_id)
+        _write_batch(batch.where(F.col("late") != 0).select("review_id", "seq", "business_id", "late"),
+                     f"{root}/late", batch_id)
+        batch.unpersist()
+
+    _run(deltas, handle, f"{root}/_checkpoint")
+    return daily_tables(spark, root)
+
+
+_LINE_STATE = "first_seq long, first_hour long"
+_HOURLY = "hour_s long, n_lines long, n_corrupt long, n_blank long, n_redelivered long"
+
+
+def _track_line(key, batches, state):
+    """Count lines per hour; every copy of a text after its lowest seq is redelivered."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    first_seq, first_hour = int(rows["seq"].iloc[0]), int(rows["hour_s"].iloc[0])
+    out = []
+    if state.exists:
+        seen_seq, seen_hour = state.get
+        if seen_seq < first_seq:
+            first_seq, first_hour = seen_seq, seen_hour
+        elif seen_seq > first_seq:
+            # A lower seq arrived late: the copy counted first is a redelivery after all.
+            out.append((seen_hour, 0, 0, 0, 1))
+        else:
+            first_seq, first_hour = seen_seq, seen_hour
+    state.update((first_seq, first_hour))
+    rows = rows.assign(r=(rows["seq"] != first_seq).astype("int64"), one=1)
+    grouped = rows.groupby("hour_s").agg(n_lines=("one", "sum"), n_corrupt=("corrupt", "sum"),
+                                         n_blank=("blank", "sum"), n_redelivered=("r", "sum"))
+    for hour, g in grouped.iterrows():
+        out.append((int(hour), int(g.n_lines), int(g.n_corrupt), int(g.n_blank), int(g.n_redelivered)))
+    yield pd.DataFrame(out, columns=["hour_s", "n_lines", "n_corrupt", "n_blank", "n_redelivered"])
+
+
+def hourly_table(spark: SparkSession, root: str) -> DataFrame:
+    deltas = _read_batches(spark, f"{root}/hourly_deltas", _HOURLY)
+    sums = deltas.groupBy("hour_s").agg(*[F.sum(c).cast("long").alias(c) for c in
+                                          ("n_lines", "n_corrupt", "n_blank", "n_redelivered")])
+    return sums.select(F.timestamp_seconds("hour_s").alias("hour"), "n_lines", "n_corrupt", "n_blank",
+                       "n_redelivered")
 
 
 def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Per ingest hour: all lines, malformed lines, blank lines and redelivered lines.
 
-    A line is redelivered when the same text arrived at a lower seq. Texts
-    already seen are kept as SHA-256 digests with their first seq, so the
-    state grows with distinct lines, not with their length.
+    A line is redelivered when the same text arrived at a lower seq. The state
+    keeps each distinct text's SHA-256 digest with its first seq and hour.
     """
-    seen = VersionedTable(spark, f"{root}/seen", SEEN_SCHEMA)
-    hourly = VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
+    line = F.col("line")
+    blank = feed_ops.is_blank(line)
+    probe = F.from_json(line, "x string, _corrupt_record string",
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    stripped = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "")
+    corrupt = ~blank & (probe["_corrupt_record"].isNotNull()
+                        | ~(stripped.startswith("{") & stripped.endswith("}")))
+    tagged = stream.select(
+        "seq", F.unix_seconds(utc_hour("ingest_ts")).alias("hour_s"), F.sha2(line, 256).alias("line_hash"),
+        blank.cast("long").alias("blank"), corrupt.cast("long").alias("corrupt"))
+    counts = tagged.groupBy("line_hash").applyInPandasWithState(
+        _track_line, _HOURLY, _LINE_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        line = F.col("line")
-        blank = feed_ops.is_blank(line)
-        parsed = batch.select("seq", "ingest_ts", "line").withColumn(
-            "_j", F.from_json(line, "x string, _corrupt_record string",
-                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
-        stripped = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "")
-        corrupt = ~blank & (F.col("_j._corrupt_record").isNotNull()
-                            | ~(stripped.startswith("{") & stripped.endswith("}")))
-        tagged = parsed.select("seq", utc_hour("ingest_ts").alias("hour"),
-                               F.sha2(line, 256).alias("line_hash"),
-                               blank.alias("blank"), corrupt.alias("corrupt")).persist()
-        firsts = tagged.groupBy("line_hash").agg(F.min("seq").alias("batch_first"))
-        before = seen.read(before=batch_id)
-        flagged = (tagged.join(firsts, "line_hash").join(before, "line_hash", "left")
-                   .withColumn("redelivered", F.col("first_seq").isNotNull()
-                               | (F.col("seq") > F.col("batch_first"))))
-        counts = flagged.groupBy("hour").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.col("corrupt").cast("long")).alias("n_corrupt"),
-            F.sum(F.col("blank").cast("long")).alias("n_blank"),
-            F.sum(F.col("redelivered").cast("long")).alias("n_redelivered"))
-        totals = (hourly.read(before=batch_id).unionByName(counts).groupBy("hour")
-                  .agg(*[F.sum(c).cast("long").alias(c) for c in ("n_lines", "n_corrupt", "n_blank", "n_redelivered")]))
-        grown = (before.unionByName(firsts.select("line_hash", F.col("batch_first").alias("first_seq")))
-                 .groupBy("line_hash").agg(F.min("first_seq").alias("first_seq")))
-        hourly.write(totals, batch_id)
-        seen.write(grown, batch_id)
-        tagged.unpersist()
-
-    _run(stream, handle, f"{root}/_checkpoint")
-    return hourly.read()
+        summed = batch.groupBy("hour_s").agg(*[F.sum(c).alias(c) for c in
+                                               ("n_lines", "n_corrupt", "n_blank", "n_redelivered")])
+        _write_batch(summed, f"{root}/hourly_deltas", batch_id)
+
+    _run(counts, handle, f"{root}/_checkpoint")
+    return hourly_table(spark, root)
 
 
 def review_feed_stream_ingest(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -62,3 +62,19 @@ def test_late_rows_plus_daily_cover_ingest(spark, sf001, tmp_path):
     daily, late = feed.daily_business_counts(spark, stream, str(tmp_path / "d"))
     ingested = feed.ingest_latest(spark, feed.feed_stream(spark, sf001), str(tmp_path / "i"))
     assert daily.agg(F.sum("n_reviews")).first()[0] + late.count() == ingested.count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (feed.ingest_latest, feed.REVIEW_FEED_STREAM_INGEST_SQL),
+    (lambda s, st, root: feed.daily_business_counts(s, st, root)[0], feed.FEED_DAILY_BUSINESS_COUNTS_SQL),
+    (feed.hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
+], ids=["ingest", "daily", "hourly"])
+def test_out_of_order_batches_give_same_table(spark, sf001, split_feed, tmp_path, job, sql):
+    # The newest seq range arrives first and the oldest last.
+    staged = str(tmp_path / "reversed")
+    os.makedirs(staged)
+    for n, p in enumerate(reversed(split_feed)):
+        shutil.copyfile(p, os.path.join(staged, f"part{n}.parquet"))
+        os.utime(os.path.join(staged, f"part{n}.parquet"), (1_000_000 + n, 1_000_000 + n))
+    stream = feed.feed_stream(spark, staged, file_glob="part*.parquet", max_files_per_trigger=1)
+    oracle.assert_same(job(spark, stream, str(tmp_path / "out")), oracle.duck(sf001), sql)
