@@ -55,3 +55,21 @@ SELECT business_id, count(*) AS n_tips, count(DISTINCT user_id) AS n_tippers,
        max(CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)) AS last_tip_ts
 FROM t GROUP BY business_id
 """
+
+
+def photo_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photos per business and label (null labels counted under null), with captioned photos."""
+    (raw,) = tables(spark, tables_dir, "photos")
+    photos = ingest.clean_photos(raw)
+    return photos.groupBy("business_id", "label").agg(
+        F.count(F.lit(1)).alias("n_photos"),
+        F.count("caption").alias("n_captioned"))
+
+
+# Photos and captioned photos per business and label.
+PHOTO_LABEL_COUNTS_SQL = """
+SELECT business_id, label, count(*) AS n_photos,
+       count(CASE WHEN regexp_full_match(caption, '[ \\t\\n\\x0B\\f\\r]*') THEN NULL ELSE caption END)
+         AS n_captioned
+FROM photos GROUP BY business_id, label
+"""

@@ -9,7 +9,6 @@ from starling.operators import als, factors, ratings
 from starling.plans.common import save_table, tables
 from starling.plans.prep import business_frequency, user_frequency
 from starling.session import new_output_dir
-from starling.sources.files import read_text_lines
 
 
 def indexed_ratings(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -66,7 +65,8 @@ def write_recommendations_text(recs: DataFrame, path: str, key: str = "user_id",
 
 def read_recommendations_text(spark: SparkSession, path: str, key: str = "user_id",
                               item: str = "business_id") -> DataFrame:
-    return factors.parse_recommendation_lines(read_text_lines(spark, path), key, item)
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return factors.parse_recommendation_lines(lines, key, item)
 
 
 def write_recommendations_json(recs: DataFrame, path: str, key: str = "user_id",

@@ -94,8 +94,9 @@ def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
     return latest_table(spark, root)
 
 
-_COUNTED_STATE = "seq long, business_id string, unix_day int, stars double, late boolean"
-_DAILY_DELTA = "review_id string, seq long, business_id string, unix_day int, n long, stars double, late long"
+_COUNTED_STATE = "seq long, business_id string, unix_day int, stars double, late boolean, delay_us long"
+_DAILY_DELTA = ("review_id string, seq long, business_id string, unix_day int, n long, stars double, "
+                "late long, delay_us long")
 
 
 def _track_review(key, batches, state):
@@ -104,17 +105,20 @@ def _track_review(key, batches, state):
     best = rows.loc[rows["seq"].idxmax()]
     out = []
     if state.exists:
-        seq, business, day, stars, late = state.get
+        seq, business, day, stars, late, delay = state.get
         if int(best["seq"]) <= seq:
             return
-        out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars, -1 if late else 0))
+        out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars,
+                    -1 if late else 0, delay))
     day = None if pd.isna(best["unix_day"]) else int(best["unix_day"])
+    delay = None if pd.isna(best["delay_us"]) else int(best["delay_us"])
     late = bool(best["late"])
     stars = float(best["stars"])
-    state.update((int(best["seq"]), best["business_id"], day, stars, late))
+    state.update((int(best["seq"]), best["business_id"], day, stars, late, delay))
     out.append((key[0], int(best["seq"]), best["business_id"], day,
-                0 if late else 1, 0.0 if late else stars, 1 if late else 0))
-    yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late"])
+                0 if late else 1, 0.0 if late else stars, 1 if late else 0, delay))
+    yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late",
+                                     "delay_us"])
 
 
 def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -125,9 +129,11 @@ def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
              .where(F.col("n_reviews") > 0)
              .select("business_id", F.date_from_unix_date("unix_day").alias("day"), "n_reviews",
                      (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars")))
-    marks = _read_batches(spark, f"{root}/late", "review_id string, seq long, business_id string, late long")
-    late = (marks.groupBy("review_id", "seq", "business_id").agg(F.sum("late").alias("_n"))
-            .where(F.col("_n") > 0).drop("_n"))
+    marks = _read_batches(spark, f"{root}/late",
+                          "review_id string, seq long, business_id string, late long, delay_us long")
+    late = (marks.groupBy("review_id", "seq", "business_id", "delay_us").agg(F.sum("late").alias("_n"))
+            .where(F.col("_n") > 0)
+            .select("review_id", "seq", "business_id", (F.col("delay_us") / 3.6e9).alias("delay_hours")))
     return daily, late
 
 
@@ -139,12 +145,13 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
     Returns ``(daily, late)`` after the stream is drained.
     """
     valid = feed_ops.valid_records(feed_ops.parse_lines(stream))
-    event = F.unix_seconds(parse_utc("date"))
-    arrived = F.unix_seconds(F.col("ingest_ts"))
+    event = F.unix_micros(parse_utc("date"))
+    arrived = F.unix_micros(F.col("ingest_ts"))
     prepared = valid.select(
         "review_id", "seq", "business_id", "stars",
-        F.floor(event / 86400).cast("int").alias("unix_day"),
-        (event.isNull() | (arrived > event + F.lit(LATE_AFTER_SECONDS))).alias("late"))
+        F.floor(event / (86400 * 10 ** 6)).cast("int").alias("unix_day"),
+        (event.isNull() | (arrived > event + F.lit(LATE_AFTER_SECONDS * 10 ** 6))).alias("late"),
+        (arrived - event).alias("delay_us"))
     deltas = prepared.groupBy("review_id").applyInPandasWithState(
         _track_review, _DAILY_DELTA, _COUNTED_STATE, "update", GroupStateTimeout.NoTimeout)
 
@@ -153,7 +160,7 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
         counted = (batch.where(F.col("n") != 0).groupBy("business_id", "unix_day")
                    .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars")))
         _write_batch(counted, f"{root}/daily_deltas", batch_id)
-        _write_batch(batch.where(F.col("late") != 0).select("review_id", "seq", "business_id", "late"),
+        _write_batch(batch.where(F.col("late") != 0).select("review_id", "seq", "business_id", "late", "delay_us"),
                      f"{root}/late", batch_id)
         batch.unpersist()
 
@@ -241,6 +248,18 @@ def feed_daily_business_counts(spark: SparkSession, tables_dir: str, output: str
     return daily
 
 
+def feed_late_reviews(spark: SparkSession, tables_dir: str, output: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current review versions set aside as late by the daily counts, with their delay in hours.
+
+    The delay is null when the review's date does not parse.
+    """
+    root = output or new_output_dir(spark, "feed-daily")
+    stream = feed_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    _, late = daily_business_counts(spark, stream, root)
+    return late
+
+
 def feed_hourly_arrivals(spark: SparkSession, tables_dir: str, output: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming line counts per ingest hour, with malformed, blank and redelivered lines."""
@@ -289,3 +308,11 @@ SELECT hour, count(*) AS n_lines,
        CAST(sum(CASE WHEN seq > first_seq THEN 1 ELSE 0 END) AS BIGINT) AS n_redelivered
 FROM l GROUP BY hour
 """
+
+FEED_LATE_REVIEWS_SQL = f"""
+WITH {_LATEST_FEED_CTE},
+d AS (SELECT review_id, seq, business_id, ingest_ts AT TIME ZONE 'UTC' AS arrived,
+             CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event FROM u)
+SELECT review_id, seq, business_id, (epoch(arrived) - epoch(event)) / 3600.0 AS delay_hours
+FROM d WHERE event IS NULL OR arrived > event + INTERVAL 7 DAY
+"""

@@ -51,6 +51,8 @@ CASES = [
     (feed.feed_hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
     (activity.checkin_hourly_profile, activity.CHECKIN_HOURLY_PROFILE_SQL),
     (activity.tip_business_summary, activity.TIP_BUSINESS_SUMMARY_SQL),
+    (activity.photo_label_counts, activity.PHOTO_LABEL_COUNTS_SQL),
+    (feed.feed_late_reviews, feed.FEED_LATE_REVIEWS_SQL),
 ]
 
 # Jobs most exposed to nulls, repeats and repeated keys, also run on the odd tables.
@@ -58,7 +60,8 @@ ODD = {"business_search", "category_business_counts", "user_frequency_index", "m
        "business_rating_summary", "ingest_businesses", "ingest_reviews", "ingest_members",
        "ingest_tips", "ingest_photos", "parse_review_feed", "review_upsert_merge", "friend_edges",
        "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals",
-       "checkin_hourly_profile", "tip_business_summary"}
+       "checkin_hourly_profile", "tip_business_summary", "photo_label_counts", "feed_late_reviews",
+       "feed_daily_business_counts"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
