@@ -76,7 +76,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, can
     if n_q == 0 or n_c == 0:
         return q.sparkSession.createDataFrame(
             [], f"{query_key} string, rank int, {cand_key} string, score double")
-    qb, cb = _block_count(n_q, block_rows), _block_count(n_c, block_rows)
+    # Enough query blocks to keep every core busy, but no block smaller than 64 rows.
+    cores = q.sparkSession.sparkContext.defaultParallelism
+    qb = max(_block_count(n_q, block_rows), min(cores, _block_count(n_q, 64)))
+    cb = _block_count(n_c, block_rows)
     q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
              .withColumn("cb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long")))))
     c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
