@@ -4,7 +4,6 @@ import datetime as dt
 import hashlib
 
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from starling.functions.keys import keyed_hash
 from starling.functions.lists import list_has, split_list
