@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.lists import split_list
-from starling.session import scratch_root
+from starling.session import bucketed_table, scratch_root
 
 
 class NotConvergedError(RuntimeError):
@@ -86,18 +86,20 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.1, reset: flo
     whose delta (rounded to 12 decimals) exceeds ``tol`` send delta/out-degree
     along each edge copy; receivers set delta to (1 - reset) x the sum and add
     it to their rank. Ranks are finally rescaled to sum to the vertex count.
-    The weighted link table is hash-partitioned by source once and reused,
-    so each round only shuffles the active deltas and the messages.
+    The weighted link table does not change between rounds: it is written
+    once as a table bucketed by source, so no round shuffles the links again;
+    each round shuffles only the active deltas, the messages and the
+    per-vertex state, which is checkpointed to cut the lineage.
     """
     spark = vertices.sparkSession
     scratch_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     damping = 1.0 - reset
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_copies"))
-             .join(degree, "src")
-             .select("src", "dst", (F.col("_copies") / F.col("_deg")).alias("weight"))
-             .repartition(parts, "src").checkpoint())
+    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_copies"))
+                .join(degree, "src")
+                .select("src", "dst", (F.col("_copies") / F.col("_deg")).alias("weight")))
+    links = bucketed_table(weighted, "src", parts, "pagerank_links")
     state = (vertices.select(F.col("user_id").alias("id"), F.lit(reset).alias("rank"),
                              F.lit(reset).alias("delta"))
              .repartition(parts, "id").checkpoint())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -36,6 +36,20 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def bucketed_table(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Write ``df`` bucketed by ``key`` under the scratch root and read it back as a table.
+
+    Joins and aggregations on ``key`` then read the buckets in place instead
+    of shuffling the table again, which matters for loop-invariant inputs of
+    iterative jobs. The written files also survive the loss of executors.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    name = f"{label}_{uuid.uuid4().hex}".replace("-", "_")
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starling") -> SparkSession:
     """A local-mode session with the settings the jobs assume (UTC, AQE, no UI)."""
     return (
