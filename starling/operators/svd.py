@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.operators.factors import dot
+from starling.session import bucketed_table, scratch_root
 
 
 def matrix_rows(cells: DataFrame, n_cols: int) -> IndexedRowMatrix:
@@ -228,25 +229,29 @@ def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: in
     Estimates never exceed the true values (they are Rayleigh-Ritz values of
     an orthonormal subspace) and approach them as ``power_iters`` grows.
     """
-    from starling.session import scratch_root
-
     scratch_root(cells.sparkSession)
     k_eff = max(0, min(k, n_rows, n_cols))
     if k_eff == 0:
         return []
     width = min(k_eff + oversample, n_rows, n_cols)
-    cells = cells.select("user_index", "business_index", "rating").persist()
-    omega = (cells.select("business_index").distinct()
+    # The matrix is read 2 x (power_iters + 1) times, alternately joined on
+    # its row and its column index: one copy bucketed by each avoids
+    # reshuffling the cells on every product.
+    cells = cells.select("user_index", "business_index", "rating")
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_item = bucketed_table(cells, "business_index", parts, "svd_cells_by_business")
+    by_user = bucketed_table(cells, "user_index", parts, "svd_cells_by_user")
+    omega = (by_item.select("business_index").distinct()
              .select("business_index", _gaussian(seed, "business_index", width).alias("features")))
-    q = _orthonormal(_multiply(cells, omega, "business_index", "user_index", width).checkpoint(),
+    q = _orthonormal(_multiply(by_item, omega, "business_index", "user_index", width).checkpoint(),
                      "user_index", width)
     for _ in range(power_iters):
-        z = _orthonormal(_multiply(cells, q, "user_index", "business_index", width).checkpoint(),
+        z = _orthonormal(_multiply(by_user, q, "user_index", "business_index", width).checkpoint(),
                          "business_index", width)
-        q = _orthonormal(_multiply(cells, z, "business_index", "user_index", width).checkpoint(),
+        q = _orthonormal(_multiply(by_item, z, "business_index", "user_index", width).checkpoint(),
                          "user_index", width)
     q = _orthonormal(q, "user_index", width, passes=2)
-    b_t = _multiply(cells, q, "user_index", "business_index", width)
+    b_t = _multiply(by_user, q, "user_index", "business_index", width)
     eig = np.linalg.eigvalsh(_gram(b_t, width))
     sig = np.sqrt(np.clip(eig[::-1], 0.0, None))[:k_eff]
     values = [float(x) for x in sig] + [0.0] * (k_eff - len(sig))
