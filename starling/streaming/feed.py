@@ -99,28 +99,6 @@ _DAILY_DELTA = ("review_id string, seq long, business_id string, unix_day int, n
                 "late long, delay_us long")
 
 
-def _track_review(key, batches, state):
-    """Emit -1 for the version a review had counted and +1 for its newer version."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["seq"].idxmax()]
-    out = []
-    if state.exists:
-        seq, business, day, stars, late, delay = state.get
-        if int(best["seq"]) <= seq:
-            return
-        out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars,
-                    -1 if late else 0, delay))
-    day = None if pd.isna(best["unix_day"]) else int(best["unix_day"])
-    delay = None if pd.isna(best["delay_us"]) else int(best["delay_us"])
-    late = bool(best["late"])
-    stars = float(best["stars"])
-    state.update((int(best["seq"]), best["business_id"], day, stars, late, delay))
-    out.append((key[0], int(best["seq"]), best["business_id"], day,
-                0 if late else 1, 0.0 if late else stars, 1 if late else 0, delay))
-    yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late",
-                                     "delay_us"])
-
-
 def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Fold the written deltas: ``(daily, late)``."""
     deltas = _read_batches(spark, f"{root}/daily_deltas", "business_id string, unix_day int, n long, stars double")
@@ -144,6 +122,28 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
     or its date does not parse; late rows are kept in ``root/late`` instead.
     Returns ``(daily, late)`` after the stream is drained.
     """
+    # Defined here so that Spark ships the function itself to the Python workers.
+    def _track_review(key, batches, state):
+        """Emit -1 for the version a review had counted and +1 for its newer version."""
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["seq"].idxmax()]
+        out = []
+        if state.exists:
+            seq, business, day, stars, late, delay = state.get
+            if int(best["seq"]) <= seq:
+                return
+            out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars,
+                        -1 if late else 0, delay))
+        day = None if pd.isna(best["unix_day"]) else int(best["unix_day"])
+        delay = None if pd.isna(best["delay_us"]) else int(best["delay_us"])
+        late = bool(best["late"])
+        stars = float(best["stars"])
+        state.update((int(best["seq"]), best["business_id"], day, stars, late, delay))
+        out.append((key[0], int(best["seq"]), best["business_id"], day,
+                    0 if late else 1, 0.0 if late else stars, 1 if late else 0, delay))
+        yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late",
+                                         "delay_us"])
+
     valid = feed_ops.valid_records(feed_ops.parse_lines(stream))
     event = F.unix_micros(parse_utc("date"))
     arrived = F.unix_micros(F.col("ingest_ts"))
@@ -172,29 +172,6 @@ _LINE_STATE = "first_seq long, first_hour long"
 _HOURLY = "hour_s long, n_lines long, n_corrupt long, n_blank long, n_redelivered long"
 
 
-def _track_line(key, batches, state):
-    """Count lines per hour; every copy of a text after its lowest seq is redelivered."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    first_seq, first_hour = int(rows["seq"].iloc[0]), int(rows["hour_s"].iloc[0])
-    out = []
-    if state.exists:
-        seen_seq, seen_hour = state.get
-        if seen_seq < first_seq:
-            first_seq, first_hour = seen_seq, seen_hour
-        elif seen_seq > first_seq:
-            # A lower seq arrived late: the copy counted first is a redelivery after all.
-            out.append((seen_hour, 0, 0, 0, 1))
-        else:
-            first_seq, first_hour = seen_seq, seen_hour
-    state.update((first_seq, first_hour))
-    rows = rows.assign(r=(rows["seq"] != first_seq).astype("int64"), one=1)
-    grouped = rows.groupby("hour_s").agg(n_lines=("one", "sum"), n_corrupt=("corrupt", "sum"),
-                                         n_blank=("blank", "sum"), n_redelivered=("r", "sum"))
-    for hour, g in grouped.iterrows():
-        out.append((int(hour), int(g.n_lines), int(g.n_corrupt), int(g.n_blank), int(g.n_redelivered)))
-    yield pd.DataFrame(out, columns=["hour_s", "n_lines", "n_corrupt", "n_blank", "n_redelivered"])
-
-
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
     deltas = _read_batches(spark, f"{root}/hourly_deltas", _HOURLY)
     sums = deltas.groupBy("hour_s").agg(*[F.sum(c).cast("long").alias(c) for c in
@@ -209,6 +186,29 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
     A line is redelivered when the same text arrived at a lower seq. The state
     keeps each distinct text's SHA-256 digest with its first seq and hour.
     """
+    # Defined here so that Spark ships the function itself to the Python workers.
+    def _track_line(key, batches, state):
+        """Count lines per hour; every copy of a text after its lowest seq is redelivered."""
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        first_seq, first_hour = int(rows["seq"].iloc[0]), int(rows["hour_s"].iloc[0])
+        out = []
+        if state.exists:
+            seen_seq, seen_hour = state.get
+            if seen_seq < first_seq:
+                first_seq, first_hour = seen_seq, seen_hour
+            elif seen_seq > first_seq:
+                # A lower seq arrived late: the copy counted first is a redelivery after all.
+                out.append((seen_hour, 0, 0, 0, 1))
+            else:
+                first_seq, first_hour = seen_seq, seen_hour
+        state.update((first_seq, first_hour))
+        rows = rows.assign(r=(rows["seq"] != first_seq).astype("int64"), one=1)
+        grouped = rows.groupby("hour_s").agg(n_lines=("one", "sum"), n_corrupt=("corrupt", "sum"),
+                                             n_blank=("blank", "sum"), n_redelivered=("r", "sum"))
+        for hour, g in grouped.iterrows():
+            out.append((int(hour), int(g.n_lines), int(g.n_corrupt), int(g.n_blank), int(g.n_redelivered)))
+        yield pd.DataFrame(out, columns=["hour_s", "n_lines", "n_corrupt", "n_blank", "n_redelivered"])
+
     line = F.col("line")
     blank = feed_ops.is_blank(line)
     probe = F.from_json(line, "x string, _corrupt_record string",
