@@ -122,3 +122,26 @@ def als_recommendation_job(spark: SparkSession, tables_dir: str, user_ids: list[
                              F.col("business_id").alias("rec_id"), "score")
             .unionByName(for_items.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"),
                                           "rank", F.col("user_id").alias("rec_id"), "score")))
+
+
+def similar_items(item_factors: DataFrame, k: int = 10) -> DataFrame:
+    """Each business's ``k`` most similar businesses by cosine of their factors, itself excluded."""
+    norm = F.sqrt(F.aggregate(F.transform("features", lambda x: x * x), F.lit(0.0), lambda a, x: a + x))
+    unit = item_factors.select(
+        "business_id", "order",
+        F.when(norm > 0, F.transform("features", lambda x: x / norm)).alias("features")).where(
+        F.col("features").isNotNull())
+    candidates = unit.withColumnRenamed("business_id", "similar_id")
+    itself = unit.select("business_id", F.col("business_id").alias("similar_id"))
+    ranked = factors.top_k(unit, candidates, k, "business_id", "similar_id", exclude=itself)
+    return ranked.withColumnRenamed("score", "cosine")
+
+
+def similar_businesses(spark: SparkSession, tables_dir: str, k: int = 10, **params) -> DataFrame:
+    """Item-to-item neighbours: for every reviewed business, the ``k`` businesses whose trained
+    implicit-ALS factors point the same way (cosine similarity), ties by review count."""
+    (reviews,) = tables(spark, tables_dir, "reviews")
+    indexed, users, items = indexed_ratings(ratings.rating_rows(reviews))
+    model = als.fit(indexed, **{**als.DEFAULTS, **params})
+    _, bf = learned_factors(model, users, items)
+    return similar_items(bf, k)

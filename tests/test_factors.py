@@ -108,3 +108,16 @@ def test_planted_preferences_are_recovered(spark):
     for r in top.collect():
         got.setdefault(int(r.user_id[1:]), set()).add(int(r.business_id[1:]))
     assert got == held
+
+
+def test_similar_items_are_cosine_neighbours(spark):
+    # Made-up factors for the test: items 0-2 point one way, 3-5 the other.
+    rows = [(f"b{i}", i, v) for i, v in enumerate(
+        [[1.0, 0.0], [2.0, 0.1], [3.0, -0.1], [0.0, 1.0], [0.1, 2.0], [-0.1, 3.0], [0.0, 0.0]])]
+    items = spark.createDataFrame(rows, "business_id string, order long, features array<double>")
+    got = {}
+    for r in recommend.similar_items(items, 2).collect():
+        got.setdefault(r.business_id, set()).add(r.similar_id)
+        assert -1.0 - 1e-12 <= r.cosine <= 1.0 + 1e-12
+    assert got["b0"] == {"b1", "b2"} and got["b3"] == {"b4", "b5"}
+    assert "b6" not in got and all(k not in v for k, v in got.items())
