@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.text import remove_stop_words, tokenize
+from starling.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, tokenize
 from starling.operators import indexing, ratings
 from starling.plans.common import tables
 
@@ -322,12 +322,32 @@ def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reviews(spark, tables_dir).select("review_id", tokenize("text").alias("words"))
 
 
+# Tokens in DuckDB: lower-case, drop trailing separators, split on each separator.
+_TOKENS_SQL_EXPR = r"""CASE WHEN text IS NULL THEN NULL
+       WHEN text <> '' AND regexp_full_match(text, '[ \t\n\x0B\f\r]+') THEN []
+       ELSE regexp_split_to_array(regexp_replace(lower(text), '[ \t\n\x0B\f\r]+$', ''),
+                                  '[ \t\n\x0B\f\r]') END"""
+
+REVIEW_TOKENS_SQL = f"""
+SELECT review_id, {_TOKENS_SQL_EXPR} AS words FROM reviews
+"""
+
+_STOP_LIST_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+
 def review_filtered_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review tokens without English stop words."""
     words = _reviews(spark, tables_dir).select("review_id", tokenize("text").alias("words"))
     return words.withColumn("filtered", remove_stop_words("words"))
 
 
+# Tokens with stop words removed, ignoring case.
+REVIEW_FILTERED_TOKENS_SQL = f"""
+SELECT review_id, words, list_filter(words, lambda w: lower(w) NOT IN ({_STOP_LIST_SQL})) AS filtered
+FROM (SELECT review_id, {_TOKENS_SQL_EXPR} AS words FROM reviews)
+"""
+
+
 def prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows with user and business frequency indexes, tokens and filtered tokens."""
     rows = ratings.rating_rows(_reviews(spark, tables_dir),
@@ -341,3 +361,17 @@ def prepare_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("filtered", remove_stop_words("words"))
             .select("review_id", "user_id", "business_id", "stars", "user_index",
                     "business_index", "words", "filtered"))
+
+
+# Rating rows with frequency indexes fitted on them, tokens and filtered tokens.
+PREPARE_REVIEWS_SQL = f"""
+WITH {_RATING_ROWS_CTE},
+ui AS (SELECT user_id, row_number() OVER (ORDER BY n DESC, user_id) - 1 AS user_index
+       FROM (SELECT user_id, count(*) AS n FROM rr GROUP BY user_id)),
+bi AS (SELECT business_id, row_number() OVER (ORDER BY n DESC, business_id) - 1 AS business_index
+       FROM (SELECT business_id, count(*) AS n FROM rr GROUP BY business_id)),
+t AS (SELECT rr.*, {_TOKENS_SQL_EXPR} AS words FROM rr)
+SELECT review_id, user_id, business_id, stars, user_index, business_index, words,
+       list_filter(words, lambda w: lower(w) NOT IN ({_STOP_LIST_SQL})) AS filtered
+FROM t JOIN ui USING (user_id) JOIN bi USING (business_id)
+"""

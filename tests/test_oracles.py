@@ -28,6 +28,9 @@ CASES = [
     (prep.train_test_split, prep.TRAIN_TEST_SPLIT_SQL),
     (prep.reviews_by_users, prep.REVIEWS_BY_USERS_SQL),
     (prep.pick_ids, prep.PICK_IDS_SQL),
+    (prep.review_tokens, prep.REVIEW_TOKENS_SQL),
+    (prep.review_filtered_tokens, prep.REVIEW_FILTERED_TOKENS_SQL),
+    (prep.prepare_reviews, prep.PREPARE_REVIEWS_SQL),
     (ingest.ingest_businesses, ingest.INGEST_BUSINESSES_SQL),
     (ingest.ingest_reviews, ingest.INGEST_REVIEWS_SQL),
     (ingest.ingest_members, ingest.INGEST_MEMBERS_SQL),
@@ -61,6 +64,7 @@ ODD = {"business_search", "category_business_counts", "user_frequency_index", "m
        "ingest_tips", "ingest_photos", "parse_review_feed", "review_upsert_merge", "friend_edges",
        "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals",
        "checkin_hourly_profile", "tip_business_summary", "photo_label_counts", "feed_late_reviews",
+       "review_filtered_tokens", "prepare_reviews",
        "feed_daily_business_counts"}
 
 
