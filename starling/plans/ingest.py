@@ -168,6 +168,27 @@ def feed_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+# Field names of valid objects with a type per field, plus the corrupt-record column.
+FEED_SCHEMA_INFERENCE_SQL = """
+WITH l AS (SELECT line,
+                  CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS obj
+           FROM review_feed WHERE NOT regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*')),
+kv AS (SELECT k, json_type(line, '$."' || k || '"') AS t
+       FROM (SELECT line, unnest(json_keys(line)) AS k FROM l WHERE obj)),
+ty AS (SELECT k AS column_name,
+              CASE WHEN bool_and(t IN ('UBIGINT', 'BIGINT', 'NULL')) AND bool_or(t IN ('UBIGINT', 'BIGINT'))
+                   THEN 'bigint'
+                   WHEN bool_and(t IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')) AND bool_or(t = 'DOUBLE')
+                   THEN 'double'
+                   WHEN bool_and(t IN ('BOOLEAN', 'NULL')) AND bool_or(t = 'BOOLEAN') THEN 'boolean'
+                   ELSE 'string' END AS data_type
+       FROM kv GROUP BY k
+       UNION ALL
+       SELECT '_corrupt_record', 'string' WHERE EXISTS (SELECT 1 FROM l WHERE NOT obj))
+SELECT CAST(row_number() OVER (ORDER BY column_name) AS INTEGER) AS position, column_name, data_type FROM ty
+"""
+
+
 def review_upsert_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stored reviews with the latest valid feed version of each review_id merged in."""
     reviews, feed = tables(spark, tables_dir, "reviews", "review_feed")

@@ -38,6 +38,7 @@ CASES = [
     (ingest.ingest_checkins, ingest.INGEST_CHECKINS_SQL),
     (ingest.ingest_photos, ingest.INGEST_PHOTOS_SQL),
     (ingest.parse_review_feed, ingest.PARSE_REVIEW_FEED_SQL),
+    (ingest.feed_schema_inference, ingest.FEED_SCHEMA_INFERENCE_SQL),
     (ingest.review_upsert_merge, ingest.REVIEW_UPSERT_MERGE_SQL),
     (ingest.business_rating_refresh, ingest.BUSINESS_RATING_REFRESH_SQL),
     (social.friend_edges, social.FRIEND_EDGES_SQL),
@@ -64,7 +65,7 @@ ODD = {"business_search", "category_business_counts", "user_frequency_index", "m
        "ingest_tips", "ingest_photos", "parse_review_feed", "review_upsert_merge", "friend_edges",
        "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals",
        "checkin_hourly_profile", "tip_business_summary", "photo_label_counts", "feed_late_reviews",
-       "review_filtered_tokens", "prepare_reviews",
+       "review_filtered_tokens", "prepare_reviews", "feed_schema_inference",
        "feed_daily_business_counts"}
 
 
