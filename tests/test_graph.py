@@ -102,3 +102,15 @@ def test_long_cycle_components(spark):
     assert got["t1"] == "t1" and got["t2"] == "t2"
     assert graph.component_sizes(spark.createDataFrame(list(got.items()), "user_id string, component string")) \
         .where(F.col("component") == "r00").first().size == 30
+
+
+def test_user_lookup_ids_are_unique_and_stable(spark, odd):
+    from starling.plans import social
+
+    first = {(r.user_id, r.name, r.fans): r.lookup_id for r in social.user_lookup(spark, odd).collect()}
+    again = {(r.user_id, r.name, r.fans): r.lookup_id
+             for r in social.user_lookup(spark, odd).collect()}
+    assert first == again
+    assert len(set(first.values())) == len(first)
+    members = spark.read.parquet(f"{odd}/members.parquet").where("user_id IS NOT NULL")
+    assert len(first) == members.select("user_id", "name", "fans").distinct().count()

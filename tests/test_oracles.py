@@ -49,6 +49,7 @@ CASES = [
     (social.triangle_counts, social.TRIANGLE_COUNTS_SQL),
     (social.undirected_friend_pairs, social.UNDIRECTED_FRIEND_PAIRS_SQL),
     (social.strongly_connected_components, social.STRONGLY_CONNECTED_COMPONENTS_SQL),
+    (social.component_sizes, social.COMPONENT_SIZES_SQL),
     (export.review_sample_export, export.REVIEW_SAMPLE_EXPORT_SQL),
     (feed.review_feed_stream_ingest, feed.REVIEW_FEED_STREAM_INGEST_SQL),
     (feed.feed_daily_business_counts, feed.FEED_DAILY_BUSINESS_COUNTS_SQL),
