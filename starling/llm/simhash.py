@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starling.llm.graph import components
 from starling.llm.tiles import near_links
 from starling.llm.words import text_slices
+from starling.session import scratch_root
 
 SEED = 42
 QUARTERS = 4
@@ -94,6 +95,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 2, key: st
     fingerprints are linked whatever their keys. Null keys are never the
     smallest unless all keys of a component are null.
     """
+    scratch_root(docs.sparkSession)
     prints = fingerprints(docs, shingle, key, text).checkpoint()
     nodes = components(fingerprint_links(prints, distance)).withColumnRenamed("node", "fingerprint")
     first = prints.groupBy("fingerprint").agg(F.min(key).alias("__least"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.graph import components
 from starling.llm.tiles import near_links
+from starling.session import scratch_root
 
 SPREAD_DIMS = 2
 ORDER_DIMS = 8
@@ -80,6 +81,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, key: str = "vec
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be over 0 and at most 1")
+    scratch_root(vectors.sparkSession)
     picked = vectors.select(F.col(key).alias("__key"), F.col(vector).alias("value"))
     finite = F.forall("value", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = picked.where(finite & F.exists("value", lambda x: x != 0))

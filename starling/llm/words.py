@@ -47,6 +47,7 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
 
     def first(self) -> np.ndarray:
         """Index of each row's first word, and the word count at the end."""
@@ -54,16 +55,7 @@ class Words(NamedTuple):
 
     def text_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of any byte spans, comparable with each other and with ``hash``."""
-        return self._span_hash(self._sums(), start, end)
-
-    def _sums(self) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[self.data] * _power_table(len(self.data))[0][: len(self.data)], out=sums[1:])
-        return sums
-
-    @staticmethod
-    def _span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((sums[end] - sums[start]) * _power_table(len(sums))[1][start])
+        return mix((self.sums[end] - self.sums[start]) * _power_table(len(self.sums))[1][start])
 
 
 def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +96,9 @@ def words_of(texts: pa.Array) -> Words:
     if len(joined):
         start, end = np.sort(np.append(start, joined)), np.sort(np.append(end, joined))
     row = np.searchsorted(offsets, start, side="right") - 1
-    words = Words(data, offsets, row, start, end, np.zeros(0, np.uint64))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _power_table(len(data))[0][: len(data)], out=sums[1:])
+    words = Words(data, offsets, row, start, end, np.zeros(0, np.uint64), sums)
     return words._replace(hash=words.text_hash(start, end))
 
 
