@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.contamination import find_contamination
 from starling.llm.licenses import PHRASE, scan_licenses
+from starling.llm.linededup import drop_repeated_blocks
+from starling.llm.packing import pack_tokens
 from starling.llm.simhash import simhash_groups
 from starling.llm.subwords import encode_texts
 from starling.llm.toxicity import fit_toxicity, score_toxicity
@@ -15,21 +18,27 @@ from starling.llm.vectors import embedding_links
 
 TOXIC_FROM = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def piece_model(folder: str | None = None) -> bytes:
-    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the alignment's score and place."""
+    return find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def sentencepiece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document, to compare tokenised copies."""
-    return encode_texts(_table(spark, sf_dir, "documents"), piece_model()).select(
+    return encode_texts(_table(spark, sf_dir, "documents"), vocabulary(PIECE_MODEL)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -43,6 +52,16 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), joined(base).alias("base_labels"), joined(F.col("spans")).alias("labels"), "score")
 
 
+def repeated_blocks_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds, and how many words went."""
+    return drop_repeated_blocks(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as training sequences of 2,048 token ids."""
+    return pack_tokens(_table(spark, sf_dir, "documents"), vocabulary(RANKS), length=2048)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, from a network trained without the held-out third of the keys."""
     docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")

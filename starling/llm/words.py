@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -126,3 +128,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             upto = min(max(upto, at + 1), batch.num_rows)
             yield batch.slice(at, upto - at)
             at = upto
+
+
+SLOTS = 1 << 21
+
+
+def filled_slots(rows: DataFrame, column: str) -> np.ndarray:
+    """Which of ``SLOTS`` slots the 64-bit values of ``column`` fall in.
+
+    Looking a value up here first spares most rows a join. The table has the
+    same size for any input; with very many values all slots fill up, and the
+    join that follows does all the work.
+    """
+    found = rows.select(F.col(column).bitwiseAND(F.lit(SLOTS - 1).cast("long")).alias("slot")).distinct().toArrow()
+    slots = np.zeros(SLOTS, bool)
+    slots[found["slot"].to_numpy()] = True
+    return slots
+
+
+def in_slots(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return slots[(values & np.uint64(SLOTS - 1)).astype(np.int64)]
