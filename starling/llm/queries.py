@@ -11,6 +11,8 @@ from starling.llm.contamination import find_contamination
 from starling.llm.licenses import PHRASE, scan_licenses
 from starling.llm.linededup import drop_repeated_blocks
 from starling.llm.packing import pack_tokens
+from starling.llm.pages import extract_pages
+from starling.llm.personal import BASE_KINDS, find_personal_data
 from starling.llm.simhash import simhash_groups
 from starling.llm.subwords import encode_texts
 from starling.llm.toxicity import fit_toxicity, score_toxicity
@@ -31,6 +33,12 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, notices and comments."""
+    return extract_pages(_table(spark, sf_dir, "pages").select("page_id", "url", "html")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy of one, with the alignment's score and place."""
     return find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
@@ -42,6 +50,15 @@ def sentencepiece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the certain spans, and all spans."""
+    base = F.filter("spans", lambda s: s["base"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    return find_personal_data(_table(spark, sf_dir, "documents")).select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License phrases and notices of every document, to keep or drop text by its terms of use."""
     base = F.filter("spans", lambda s: s["kind"] == PHRASE)
