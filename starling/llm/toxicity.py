@@ -33,7 +33,7 @@ def word_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     start, end = words.start, words.end
     spans = [(start, end), *((start, np.minimum(start + n, end)) for n in (4, 5, 6)), (np.maximum(end - 4, start), end)]
     buckets = [words.text_hash(*span) % np.uint64(BUCKETS) + np.uint64(i * BUCKETS) for i, span in enumerate(spans)]
-    return np.stack(buckets, axis=1).astype(np.int64), words.first()
+    return np.stack(buckets, axis=1).astype(np.int32), words.first()
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,13 +135,18 @@ def _telling(text: np.ndarray, strength: np.ndarray) -> np.ndarray:
 
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6, batch: int = 128, seed: int = 7) -> Network | None:
     """Fit a network to texts with labels 0 and 1; None unless both labels have words."""
-    buckets, first = word_inputs(texts)
+    rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = [word_inputs(x.column("text")) for x in text_slices(iter([rows]), "text", SCORE_BYTES)]
+    if not parts:
+        return None
+    buckets = np.concatenate([x for x, _ in parts])
+    first = np.append(0, np.cumsum(np.concatenate([np.diff(x) for _, x in parts])))
     text, start, count = windows(first)
     if len(np.unique(labels[text])) < 2:
         return None
     # A word's first coordinate starts as the shrunken log-odds of the texts that hold its bucket.
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    held = np.unique(np.repeat(owner, INPUTS) * (INPUTS * BUCKETS) + buckets.ravel())
+    held = np.concatenate([np.unique(owner * (INPUTS * BUCKETS) + column) for column in buckets.T])
     owner, held = held // (INPUTS * BUCKETS), held % (INPUTS * BUCKETS)
     of, positive = (np.bincount(held, x, INPUTS * BUCKETS) for x in (None, labels[owner]))
     prior = labels.mean()
@@ -151,7 +156,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     inputs = draw.normal(0, 0.05, (INPUTS * BUCKETS, WIDTH)).astype(np.float32)
     inputs[:, 0] = odds / 2
     network = Network.fresh(inputs, seed)
-    word_odds = np.append(odds[buckets].max(axis=1), 0)
+    word_odds = np.append(np.max([odds[column] for column in buckets.T], axis=0), 0)
     strength = np.maximum.reduceat(word_odds, np.stack([start, start + count], axis=1).ravel())[::2]
     first_moment = {k: np.zeros_like(v) for k, v in network.weights.items() if k != "inputs"}
     second_moment = {k: np.zeros_like(v) for k, v in first_moment.items()}
