@@ -7,11 +7,11 @@ falls into the same lines wherever it stands.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.words import Words, filled_slots, in_slots, mix, text_slices, words_of
@@ -132,8 +132,7 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     """
     scratch_root(docs.sparkSession)
     docs = docs.drop(removed)
-    keyed = docs.where(F.col(key).isNotNull())
-    side = keyed.select(F.col(key).alias("doc"), F.col(text).alias("body"))
+    side = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("body"))
     kind = side.schema["doc"].dataType.simpleString()
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +149,13 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
     pairs = (held.join(shared, "line").where("doc > first").groupBy("doc", "first").agg(F.sum("size").alias("size"))
              .where(F.col("size") >= min(SHARED_WORDS, min_words)).select("doc", "first").checkpoint())
-    slots = filled_slots(pairs.select(F.xxhash64("first").alias("first")), "first")
+    firsts, laters = (_among(filled_slots(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
 
-    @F.arrow_udf("boolean")
-    def may_be_first(hashes: pa.Array) -> pa.Array:
-        return pa.array(in_slots(slots, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
-
-    partners = side.where(may_be_first(F.xxhash64("doc"))).select(F.col("doc").alias("first"), "body").join(pairs, "first")
+    partners = side.where(firsts(F.xxhash64("doc"))).select(F.col("doc").alias("first"), "body").join(pairs, "first")
     others = [c for c in docs.columns if c != text]
     row = F.struct(*(F.col(f"`{c}`") for c in others))
-    together = (keyed.select(F.col(key).alias("doc"), F.lit(0).alias("role"), F.col(text).alias("body"), row.alias("row"))
+    partnered = F.col(key).isNotNull() & laters(F.xxhash64(key))
+    together = (docs.where(partnered).select(F.col(key).alias("doc"), F.lit(0).alias("role"), F.col(text).alias("body"), row.alias("row"))
                 .unionByName(partners.select("doc", F.lit(1).alias("role"), "body"), allowMissingColumns=True)
                 .repartition("doc").sortWithinPartitions("doc", "role"))
 
@@ -187,10 +183,20 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     kinds = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
     cleaned = together.mapInArrow(cut, f"row {kinds}, body string, gone long")
     columns = [F.col("body").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    rest = docs.where(F.col(key).isNull()).withColumn(removed, F.lit(0).cast("long"))
+    rest = docs.where(~partnered).withColumn(removed, F.lit(0).cast("long"))
     return cleaned.select(*columns, F.col("gone").alias(removed)).union(rest)
 
 
+def _among(slots: np.ndarray) -> Callable[[Column], Column]:
+    """A condition that a hash falls in a filled slot; only hashes go to Python."""
+
+    @F.arrow_udf("boolean")
+    def among(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_slots(slots, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return among
+
+
 class _Open:
     """A document whose partners are still to come."""
 
