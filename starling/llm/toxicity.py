@@ -133,8 +133,11 @@ def _telling(text: np.ndarray, strength: np.ndarray) -> np.ndarray:
     return order[np.append(True, text[order][1:] != text[order][:-1])]
 
 
-def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6, batch: int = 128, seed: int = 7) -> Network | None:
-    """Fit a network to texts with labels 0 and 1; None unless both labels have words."""
+def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6, steps: int = 60, seed: int = 7) -> Network | None:
+    """Fit a network to texts with labels 0 and 1; None unless both labels have words.
+
+    Few texts are cut into smaller batches, so that an epoch has about ``steps`` of them.
+    """
     rows = pa.RecordBatch.from_arrays([texts], names=["text"])
     parts = [word_inputs(x.column("text")) for x in text_slices(iter([rows]), "text", SCORE_BYTES)]
     if not parts:
@@ -144,13 +147,16 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     text, start, count = windows(first)
     if len(np.unique(labels[text])) < 2:
         return None
-    # A word's first coordinate starts as the shrunken log-odds of the texts that hold its bucket.
+    # A word's first coordinate starts as the shrunken log-odds of the texts that hold its bucket. One text of each kind
+    # is not counted: otherwise the rare words of a toxic text would give it away and hide the telling ones.
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     held = np.concatenate([np.unique(owner * (INPUTS * BUCKETS) + column) for column in buckets.T])
     owner, held = held // (INPUTS * BUCKETS), held % (INPUTS * BUCKETS)
     of, positive = (np.bincount(held, x, INPUTS * BUCKETS) for x in (None, labels[owner]))
     prior = labels.mean()
-    share = (positive + 4 * prior) / (of + 4)
+    negative, positive = np.maximum(0, of - positive - 1), np.maximum(0, positive - 1)
+    share = (positive + 2 * prior) / (positive + negative + 2)
+    often = of >= 3
     odds = np.log(share / (1 - share)) - np.log(prior / (1 - prior))
     draw = np.random.default_rng(seed)
     inputs = draw.normal(0, 0.05, (INPUTS * BUCKETS, WIDTH)).astype(np.float32)
@@ -165,8 +171,12 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     chosen = np.zeros(0, np.int64)
     for _ in range(rounds):
         clean = np.flatnonzero(labels[text] == 0)
-        chosen = np.concatenate([_telling(text, strength), draw.choice(clean, min(len(clean), len(texts) // 2), replace=False),
+        telling = _telling(text, strength)
+        toxic = telling[labels[text[telling]] == 1]
+        chosen = np.concatenate([telling[labels[text[telling]] == 0], draw.choice(clean, min(len(clean), len(texts) // 2), replace=False),
                                  chosen[labels[text[chosen]] == 0]])
+        chosen = np.append(chosen, np.repeat(toxic, max(1, len(chosen) // (2 * len(toxic)))))
+        batch = min(128, max(8, len(chosen) // steps))
         for _ in range(epochs):
             draw.shuffle(chosen)
             for at in range(0, len(chosen), batch):
@@ -178,8 +188,9 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
                     second_moment[name] += 0.01 * (found[name] ** 2 - second_moment[name])
                     rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                     network.weights[name] -= (rate * first_moment[name] / (np.sqrt(second_moment[name]) + 1e-8)).astype(np.float32)
-                where, rows = np.unique(found["at"], return_inverse=True)
-                summed = np.stack([np.bincount(rows, c, len(where)) for c in found["rows"].T], axis=1)
+                common = often[found["at"]]
+                where, rows = np.unique(found["at"][common], return_inverse=True)
+                summed = np.stack([np.bincount(rows, c, len(where)) for c in found["rows"][common].T], axis=1)
                 seen[where] += (summed**2).mean(axis=1)
                 network.weights["inputs"][where] -= (0.02 * summed / np.sqrt(seen[where])[:, None]).astype(np.float32)
         strength = np.concatenate([network.forward(buckets, start[at : at + CHUNK], count[at : at + CHUNK])[0]
