@@ -10,8 +10,10 @@ from starling.operators.ratings import distinct_reviews
 from starling.sources.schemas import FEED_RECORD, REVIEW_COLUMNS
 
 _CORRUPT = "corrupt_record"
-_PARSE_SCHEMA = T.StructType(FEED_RECORD.fields + [T.StructField(_CORRUPT, T.StringType())])
 FEED_FIELDS = [f.name for f in FEED_RECORD.fields]
+_RECORDS = "array<struct<" + ",".join(f"{name}:string" for name in FEED_FIELDS) + ">>"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+           "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def is_blank(line: Column) -> Column:
@@ -19,26 +21,46 @@ def is_blank(line: Column) -> Column:
     return line.rlike("^[ \\t\\n\\x0B\\f\\r]*\\z")
 
 
-def _looks_like_object(line: Column) -> Column:
+def _records(line: Column) -> Column:
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), _RECORDS, _STRICT)
+
+
+def is_object(line: Column) -> Column:
+    """Whether the text is exactly one valid JSON object.
+
+    The parser ignores what follows a complete value. So the text has to be
+    valid as an item of a list and as a field of an object: what ends one of
+    them early is an error in the other.
+    """
     stripped = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "")
-    return stripped.startswith("{") & stripped.endswith("}")
+    field = F.from_json(F.concat(F.lit('{"x":'), line, F.lit("}")), f"x string, {_CORRUPT} string", _STRICT)
+    records = _records(line)
+    return F.coalesce(stripped.startswith("{") & stripped.endswith("}") & field[_CORRUPT].isNull()
+                      & (F.size(records) == 1) & records[0].isNotNull(), F.lit(False))
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A JSON value as ``kind``; null if it is none. Whole numbers may be written with a fraction of zero."""
+    if isinstance(kind, T.LongType):
+        number = text.try_cast("double")
+        return F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
+    return text.try_cast(kind)
 
 
-def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_lines(feed: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Typed review fields of every non-blank line; malformed lines keep their text.
 
     Columns: the feed's other columns, the review fields and ``corrupt_record``
-    (null for a valid object). Missing or null fields are null and extra fields
-    are ignored.
+    (null for a valid object); with ``keep_line`` also the line. Missing or null
+    fields, and values that do not fit their type, are null; extra fields are
+    ignored.
     """
     line = F.col(line_col)
-    parsed = feed.where(~is_blank(line)).withColumn(
-        "_j", F.from_json(line, _PARSE_SCHEMA,
-                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
-    bad = F.col(f"_j.{_CORRUPT}").isNotNull() | ~_looks_like_object(line)
-    keep = [c for c in feed.columns if c != line_col]
-    fields = [F.when(bad, F.lit(None)).otherwise(F.col(f"_j.{name}")).alias(name) for name in FEED_FIELDS]
-    return parsed.select(*keep, *fields, F.when(bad, line).alias(_CORRUPT))
+    parsed = feed.where(~is_blank(line)).withColumn("_ok", is_object(line)).withColumn(
+        "_j", F.when(F.col("_ok"), F.get(_records(line), F.lit(0))))
+    keep = [c for c in feed.columns if keep_line or c != line_col]
+    fields = [_typed(F.col(f"_j.{f.name}"), f.dataType).alias(f.name) for f in FEED_RECORD.fields]
+    return parsed.select(*keep, *fields, F.when(~F.col("_ok"), line).alias(_CORRUPT))
 
 
 def validity_reason(parsed: DataFrame) -> Column:
@@ -57,10 +79,9 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 
 
 def invalid_records(parsed: DataFrame, line_col: str = "line") -> DataFrame:
-    """seq, the raw line (malformed text or the re-serialised record) and the reason."""
+    """seq, the line as it arrived and the reason; ``parsed`` has to keep its lines."""
     reason = validity_reason(parsed)
-    raw = F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*FEED_FIELDS)))
-    return parsed.where(reason.isNotNull()).select("seq", raw.alias(line_col), reason.alias("reason"))
+    return parsed.where(reason.isNotNull()).select("seq", F.col(line_col), reason.alias("reason"))
 
 
 def latest_versions(valid: DataFrame) -> DataFrame:

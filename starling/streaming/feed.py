@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from starling.functions.time import parse_utc, utc_hour
 from starling.operators import feed as feed_ops
@@ -32,13 +31,17 @@ from starling.sources.schemas import REVIEW_FEED
 LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
-def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "review_feed.parquet",
+def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "review_feed.parque[t]",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed files under ``source_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(REVIEW_FEED).option("pathGlobFilter", file_glob)
+    """The raw feed under ``source_dir`` as a stream, with the declared schema.
+
+    ``file_glob`` names files, or folders of part files. It has to be a pattern:
+    Spark takes a plain path for a folder, and the feed may be a single file.
+    """
+    reader = spark.readStream.schema(REVIEW_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 STATE_SCHEMA = ("review_id string, user_id string, business_id string, stars double, useful bigint, "
@@ -51,10 +54,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _start_batches(spark: SparkSession, path: str, schema: str) -> None:
+    """Write an empty first batch, so that a feed without lines has a table and a missing table is an error."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
 
 
 def _run(df: DataFrame, handler, checkpoint: str) -> None:
@@ -82,10 +87,11 @@ def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
     Returns the latest table after the stream is drained.
     """
-    parsed = feed_ops.parse_lines(stream)
+    parsed = feed_ops.parse_lines(stream, keep_line=True)
     quarantine = _quarantine(parsed, root)
     valid = feed_ops.valid_records(parsed)
     fields = [c for c in STATE_COLUMNS if c != "review_id"]
+    _start_batches(spark, f"{root}/changes", STATE_SCHEMA)
     newest = (valid.groupBy("review_id").agg(F.max_by(F.struct(*fields), "seq").alias("w"))
               .select("review_id", "w.*"))
     _run(newest, lambda batch, batch_id: _write_batch(batch, f"{root}/changes", batch_id),
@@ -95,20 +101,21 @@ def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
 
 
 _COUNTED_STATE = "seq long, business_id string, unix_day int, stars double, late boolean, delay_us long"
+_DAILY = "business_id string, unix_day int, n long, stars double"
+_LATE = "review_id string, seq long, business_id string, late long, delay_us long"
 _DAILY_DELTA = ("review_id string, seq long, business_id string, unix_day int, n long, stars double, "
                 "late long, delay_us long")
 
 
 def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Fold the written deltas: ``(daily, late)``."""
-    deltas = _read_batches(spark, f"{root}/daily_deltas", "business_id string, unix_day int, n long, stars double")
+    deltas = _read_batches(spark, f"{root}/daily_deltas", _DAILY)
     daily = (deltas.groupBy("business_id", "unix_day")
              .agg(F.sum("n").cast("long").alias("n_reviews"), F.sum("stars").alias("sum_stars"))
              .where(F.col("n_reviews") > 0)
              .select("business_id", F.date_from_unix_date("unix_day").alias("day"), "n_reviews",
                      (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars")))
-    marks = _read_batches(spark, f"{root}/late",
-                          "review_id string, seq long, business_id string, late long, delay_us long")
+    marks = _read_batches(spark, f"{root}/late", _LATE)
     late = (marks.groupBy("review_id", "seq", "business_id", "delay_us").agg(F.sum("late").alias("_n"))
             .where(F.col("_n") > 0)
             .select("review_id", "seq", "business_id", (F.col("delay_us") / 3.6e9).alias("delay_hours")))
@@ -164,6 +171,8 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
                      f"{root}/late", batch_id)
         batch.unpersist()
 
+    _start_batches(spark, f"{root}/daily_deltas", _DAILY)
+    _start_batches(spark, f"{root}/late", _LATE)
     _run(deltas, handle, f"{root}/_checkpoint")
     return daily_tables(spark, root)
 
@@ -211,11 +220,7 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
 
     line = F.col("line")
     blank = feed_ops.is_blank(line)
-    probe = F.from_json(line, "x string, _corrupt_record string",
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    stripped = F.regexp_replace(line, "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+\\z", "")
-    corrupt = ~blank & (probe["_corrupt_record"].isNotNull()
-                        | ~(stripped.startswith("{") & stripped.endswith("}")))
+    corrupt = ~blank & ~feed_ops.is_object(line)
     tagged = stream.select(
         "seq", F.unix_seconds(utc_hour("ingest_ts")).alias("hour_s"), F.sha2(line, 256).alias("line_hash"),
         blank.cast("long").alias("blank"), corrupt.cast("long").alias("corrupt"))
@@ -227,6 +232,7 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
                                                ("n_lines", "n_corrupt", "n_blank", "n_redelivered")])
         _write_batch(summed, f"{root}/hourly_deltas", batch_id)
 
+    _start_batches(spark, f"{root}/hourly_deltas", _HOURLY)
     _run(counts, handle, f"{root}/_checkpoint")
     return hourly_table(spark, root)
 

@@ -78,3 +78,24 @@ def test_out_of_order_batches_give_same_table(spark, sf001, split_feed, tmp_path
         os.utime(os.path.join(staged, f"part{n}.parquet"), (1_000_000 + n, 1_000_000 + n))
     stream = feed.feed_stream(spark, staged, file_glob="part*.parquet", max_files_per_trigger=1)
     oracle.assert_same(job(spark, stream, str(tmp_path / "out")), oracle.duck(sf001), sql)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (feed.review_feed_stream_ingest, feed.REVIEW_FEED_STREAM_INGEST_SQL),
+    (feed.feed_daily_business_counts, feed.FEED_DAILY_BUSINESS_COUNTS_SQL),
+    (feed.feed_hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
+    (feed.feed_late_reviews, feed.FEED_LATE_REVIEWS_SQL),
+], ids=["ingest", "daily", "hourly", "late"])
+def test_feed_may_be_a_folder_that_grows(spark, sf001, split_feed, tmp_path, job, sql):
+    folder, out = tmp_path / "tables" / "review_feed.parquet", str(tmp_path / "out")
+    _stage(split_feed[:2], str(folder))
+    job(spark, str(folder.parent), output=out)
+    _stage(split_feed[2:], str(folder))
+    oracle.assert_same(job(spark, str(folder.parent), output=out), oracle.duck(sf001), sql)
+
+
+def test_missing_output_is_an_error_and_an_empty_feed_is_not(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        feed.latest_table(spark, str(tmp_path / "nothing")).count()
+    spark.createDataFrame([], REVIEW_FEED).write.parquet(str(tmp_path / "review_feed.parquet"))
+    assert feed.review_feed_stream_ingest(spark, str(tmp_path)).count() == 0
