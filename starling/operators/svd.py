@@ -51,46 +51,8 @@ def matrix_rows(cells: DataFrame, n_cols: int) -> IndexedRowMatrix:
     return IndexedRowMatrix(rows, numCols=n_cols)
 
 
-# Largest business count whose Gramian (n x n doubles) is formed on the driver.
-GRAM_MAX_COLS = 3000
-
-
-def _user_rows(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("user_index").agg(
-        F.collect_list("business_index").alias("cols"), F.collect_list("rating").alias("vals"))
-
-
-# Total size of the partial Gramians sent to the driver.
-GRAM_PARTIALS_BYTES = 512 * 1024 * 1024
-
-
-def _gramian(cells: DataFrame, n_cols: int) -> np.ndarray:
-    """A^T A in one distributed pass over whole user rows.
-
-    Each task adds the outer product of every row's non-zero entries into a
-    dense n x n sum and ships only its non-zero entries. The number of tasks
-    is capped so that the partial sums stay within ``GRAM_PARTIALS_BYTES``.
-    """
-    max_parts = max(1, GRAM_PARTIALS_BYTES // (8 * n_cols * n_cols))
-
-    def partial(batches):
-        acc = np.zeros((n_cols, n_cols))
-        for pdf in batches:
-            for cols, vals in zip(pdf["cols"], pdf["vals"]):
-                c = np.asarray(cols, dtype=np.int64)
-                v = np.asarray(vals, dtype=np.float64)
-                acc[np.ix_(c, c)] += np.outer(v, v)
-        i, j = np.nonzero(acc)
-        yield pd.DataFrame({"i": [i.astype(np.int32)], "j": [j.astype(np.int32)], "v": [acc[i, j]]})
-
-    rows = _user_rows(cells)
-    if rows.rdd.getNumPartitions() > max_parts:
-        rows = rows.coalesce(max_parts)
-    parts = rows.mapInPandas(partial, "i array<int>, j array<int>, v array<double>").collect()
-    total = np.zeros((n_cols, n_cols))
-    for row in parts:
-        np.add.at(total, (np.asarray(row["i"]), np.asarray(row["j"])), np.asarray(row["v"]))
-    return total
+# Share of the largest sigma below which double precision cannot tell one from zero.
+SIGMA_FLOOR = 1e-13
 
 
 def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25, rcond: float = 1e-9):
@@ -101,9 +63,9 @@ def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25, rcond: fl
     features = u * sigma)`` and ``item_factors`` ``(business_index, features =
     v)``, so a cell's approximation is their dot product.
 
-    Up to ``GRAM_MAX_COLS`` businesses the Gramian is formed in one pass and
-    decomposed on the driver; beyond that MLlib's ARPACK solver runs with
-    distributed Gramian-vector products and only V on the driver.
+    Each sigma is the norm of its column of user factors. The eigenvalues
+    behind the solver's own values lose half of the digits near zero, so a
+    matrix of lower rank than ``k`` would get small sigmas instead of zeros.
     """
     spark = cells.sparkSession
     k_eff = max(0, min(k, n_rows, n_cols))
@@ -111,25 +73,14 @@ def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25, rcond: fl
         empty_u = spark.createDataFrame([], "user_index long, features array<double>")
         empty_v = spark.createDataFrame([], "business_index long, features array<double>")
         return [], empty_u, empty_v
-    if n_cols <= GRAM_MAX_COLS:
-        evals, evecs = np.linalg.eigh(_gramian(cells, n_cols))
-        top = np.argsort(evals)[::-1][:k_eff]
-        lam = np.clip(evals[top], 0.0, None)
-        sig = np.sqrt(lam)
-        keep = sig > rcond * (sig[0] if len(sig) else 0.0)
-        sigmas = [float(x) for x in sig[keep]]
-        v = evecs[:, top][:, keep]
-    else:
-        model = matrix_rows(cells, n_cols).computeSVD(k_eff, computeU=False, rCond=rcond)
-        sigmas = [float(x) for x in model.s.toArray()]
-        v = model.V.toArray()
-    r = len(sigmas)
+    v = matrix_rows(cells, n_cols).computeSVD(k_eff, computeU=False, rCond=rcond).V.toArray()
+    r = v.shape[1]
     items = spark.createDataFrame(
-        [(int(j), [float(x) for x in v[j, :r]]) for j in range(v.shape[0])],
-        "business_index long, features array<double>")
-    users = _multiply(cells, items, "business_index", "user_index", r) if r else \
-        spark.createDataFrame([], "user_index long, features array<double>")
-    return sigmas + [0.0] * (k_eff - r), users, items
+        [(j, row.tolist()) for j, row in enumerate(v)], "business_index long, features array<double>")
+    users = _multiply(cells, items, "business_index", "user_index", r).persist()
+    squares = users.agg(*(F.sum(F.col("features")[i] ** 2).alias(f"s{i}") for i in range(r))).first()
+    sigmas = sorted((math.sqrt(x or 0.0) for x in squares), reverse=True)
+    return [x if x > SIGMA_FLOOR * sigmas[0] else 0.0 for x in sigmas] + [0.0] * (k_eff - r), users, items
 
 
 def reconstruct(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

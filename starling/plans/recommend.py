@@ -45,6 +45,46 @@ def fit_als(spark: SparkSession, tables_dir: str, output: str | None = None, **p
                                         F.col("business_id").alias("id"), "features")))
 
 
+def requested_ids(spark: SparkSession, user_ids: list[str]) -> DataFrame:
+    """The ids of a request, each once."""
+    return spark.createDataFrame([(u,) for u in dict.fromkeys(user_ids)], "user_id string")
+
+
+def businesses_for(users: DataFrame, businesses: DataFrame, asked: DataFrame, k: int,
+                   seen: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best businesses for each asked user with factors, without the pairs in ``seen``."""
+    if seen is not None:
+        seen = (seen.join(asked, "user_id", "left_semi").where(F.col("business_id").isNotNull())
+                .select("user_id", "business_id"))
+    wanted = users.join(asked, "user_id", "left_semi")
+    return factors.top_k(wanted, businesses, k, "user_id", "business_id", exclude=seen)
+
+
+def audience_for(users: DataFrame, businesses: DataFrame, rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best users for each business with factors that an asked user rated."""
+    targets = rows.join(asked, "user_id", "left_semi").select("business_id").distinct()
+    return factors.top_k(businesses.join(targets, "business_id", "left_semi"), users, k, "business_id", "user_id")
+
+
+def recommend_from_model(spark: SparkSession, tables_dir: str, model: str, user_ids: list[str], k: int = 7,
+                         unseen: bool = False) -> DataFrame:
+    """Businesses for the given users from factors that ``fit_als`` saved in ``model``.
+
+    With ``unseen``, businesses that a user reviewed are left out for them.
+    Repeated ids count once, and ids without factors give no rows.
+    """
+    users, businesses = (spark.read.parquet(f"{model}/{kind}") for kind in ("users", "businesses"))
+    seen = tables(spark, tables_dir, "reviews")[0] if unseen else None
+    return businesses_for(users, businesses, requested_ids(spark, user_ids), k, seen)
+
+
+def audience_from_model(spark: SparkSession, tables_dir: str, model: str, user_ids: list[str], k: int = 7) -> DataFrame:
+    """Users for every business that the given users rated, from factors that ``fit_als`` saved in ``model``."""
+    users, businesses = (spark.read.parquet(f"{model}/{kind}") for kind in ("users", "businesses"))
+    rows = ratings.rating_rows(tables(spark, tables_dir, "reviews")[0])
+    return audience_for(users, businesses, rows, requested_ids(spark, user_ids), k)
+
+
 def tune_als(spark: SparkSession, tables_dir: str, max_iters: tuple[int, ...] = (10, 20),
              folds: int = 3) -> DataFrame:
     """Three-fold cross-validated choice between iteration counts, by RMSE."""

@@ -3,6 +3,7 @@
 import numpy as np
 
 import oracle
+from starling.operators import svd
 from starling.plans import lowrank
 
 
@@ -40,3 +41,24 @@ def test_report_lines(spark, sf001):
     assert lines[0].startswith("Number of users: ") and lines[1].startswith("Number of businesses: ")
     assert lines[2] == "RMSE result: "
     float(lines[3])
+
+
+def test_low_rank_matrix_has_true_zero_sigmas(spark):
+    cells = spark.createDataFrame([(u, b, float((u % 3 + 1) * (b % 2 + 1))) for u in range(12) for b in range(8)],
+                                  "user_index long, business_index long, rating double")
+    sigmas, _, _ = svd.exact_svd(cells, 12, 8, k=5)
+    want = np.linalg.norm([(u % 3 + 1) * (b % 2 + 1) for u in range(12) for b in range(8)])
+    assert abs(sigmas[0] - want) < 1e-9 and sigmas[1:] == [0.0] * 4
+
+
+def test_reconstruction_and_errors_match_numpy(spark, sf001):
+    rows = lowrank.svd_reconstruct_cells(spark, sf001).toPandas()
+    at = np.unique(rows.user_id, return_inverse=True)[1], np.unique(rows.business_id, return_inverse=True)[1]
+    matrix = np.zeros((at[0].max() + 1, at[1].max() + 1))
+    matrix[at] = rows.rating
+    u, s, vt = np.linalg.svd(matrix, full_matrices=False)
+    want = ((u[:, :25] * s[:25]) @ vt[:25])[at]
+    assert np.abs(rows.prediction - want).max() < 1e-8
+    known = dict(zip(zip(rows.user_id, rows.business_id), (rows.rating - want) ** 2))
+    errors = lowrank.svd_squared_errors(spark, sf001).collect()
+    assert errors and all(abs(r.squared_error - known[r.user_id, r.business_id]) < 1e-7 for r in errors)

@@ -51,3 +51,20 @@ def test_recommendation_job_laws(spark, sf001):
         scores = [s for _, s, _ in ranked]
         assert scores == sorted(scores, reverse=True)
         assert len(ranked) == 7
+
+
+def test_requests_on_saved_factors(spark, sf001, tmp_path):
+    model = str(tmp_path / "model")
+    recommend.fit_als(spark, sf001, output=model, max_iter=2)
+    (reviews,) = tables(spark, sf001, "reviews")
+    rated = reviews.where("user_id is not null and business_id is not null and stars is not null")
+    first, second = [r.user_id for r in rated.select("user_id").distinct().orderBy("user_id").limit(2).collect()]
+    asked = [first, "no such id", first, second]
+    best = recommend.recommend_from_model(spark, sf001, model, asked, k=3).collect()
+    assert sorted((r.user_id, r["rank"]) for r in best) == [(u, n) for u in (first, second) for n in (1, 2, 3)]
+    seen = {(r.user_id, r.business_id) for r in rated.where(F.col("user_id").isin(first, second)).collect()}
+    new = recommend.recommend_from_model(spark, sf001, model, asked, k=3, unseen=True).collect()
+    assert len(new) == 6 and not seen & {(r.user_id, r.business_id) for r in new}
+    audience = recommend.audience_from_model(spark, sf001, model, asked, k=2).collect()
+    assert {r.business_id for r in audience} == {b for _, b in seen} and len(audience) == 2 * len({b for _, b in seen})
+    assert recommend.recommend_from_model(spark, sf001, model, ["no such id"]).count() == 0
