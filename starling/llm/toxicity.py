@@ -23,7 +23,7 @@ WINDOW, STRIDE = 48, 24
 BUCKETS = 1 << 14
 INPUTS = 5
 WIDTH, HIDDEN = 8, 8
-CHUNK = 4096
+CHUNK = 2048
 SCORE_BYTES = 1 << 20
 
 
@@ -150,9 +150,12 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     # A word's first coordinate starts as the shrunken log-odds of the texts that hold its bucket. One text of each kind
     # is not counted: otherwise the rare words of a toxic text would give it away and hide the telling ones.
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    held = np.concatenate([np.unique(owner * (INPUTS * BUCKETS) + column) for column in buckets.T])
-    owner, held = held // (INPUTS * BUCKETS), held % (INPUTS * BUCKETS)
-    of, positive = (np.bincount(held, x, INPUTS * BUCKETS) for x in (None, labels[owner]))
+    of, positive = np.zeros(INPUTS * BUCKETS), np.zeros(INPUTS * BUCKETS)
+    for column in buckets.T:
+        held = np.unique(owner * (INPUTS * BUCKETS) + column)
+        of += np.bincount(held % (INPUTS * BUCKETS), minlength=len(of))
+        positive += np.bincount(held % (INPUTS * BUCKETS), labels[held // (INPUTS * BUCKETS)], len(of))
+    del owner, held
     prior = labels.mean()
     negative, positive = np.maximum(0, of - positive - 1), np.maximum(0, positive - 1)
     share = (positive + 2 * prior) / (positive + negative + 2)
@@ -162,7 +165,11 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     inputs = draw.normal(0, 0.05, (INPUTS * BUCKETS, WIDTH)).astype(np.float32)
     inputs[:, 0] = odds / 2
     network = Network.fresh(inputs, seed)
-    word_odds = np.append(np.max([odds[column] for column in buckets.T], axis=0), 0)
+    odds = odds.astype(np.float32)
+    word_odds = np.zeros(len(buckets) + 1, np.float32)
+    word_odds[:-1] = odds[buckets[:, 0]]
+    for column in buckets.T[1:]:
+        np.maximum(word_odds[:-1], odds[column], out=word_odds[:-1])
     strength = np.maximum.reduceat(word_odds, np.stack([start, start + count], axis=1).ravel())[::2]
     first_moment = {k: np.zeros_like(v) for k, v in network.weights.items() if k != "inputs"}
     second_moment = {k: np.zeros_like(v) for k, v in first_moment.items()}
