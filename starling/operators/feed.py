@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.operators.ratings import distinct_reviews
-from starling.sources.schemas import FEED_RECORD, REVIEW_COLUMNS
+from starling.sources.schemas import FEED_RECORD
 
 _CORRUPT = "corrupt_record"
 FEED_FIELDS = [f.name for f in FEED_RECORD.fields]
@@ -63,6 +63,32 @@ def parse_lines(feed: DataFrame, line_col: str = "line", keep_line: bool = False
     return parsed.select(*keep, *fields, F.when(~F.col("_ok"), line).alias(_CORRUPT))
 
 
+# Types that JSON values are reported with, by the names they have as variants.
+_TYPE_NAMES = {"BIGINT": "bigint", "BOOLEAN": "boolean", "STRING": "string", "VOID": "string", "VARIANT": "string",
+               "DOUBLE": "double", r"DECIMAL\(\d+, ?\d+\)": "double", "OBJECT<": "struct<", "ARRAY<": "array<"}
+
+
+def infer_fields(feed: DataFrame, line_col: str = "line") -> DataFrame:
+    """``position``, ``column_name`` and ``data_type`` of every field in the feed's JSON objects, by name.
+
+    Names that differ in case are different fields. A field whose values share
+    no type, or are all null, is a string. Lines that are not one object count
+    as a string field ``_corrupt_record``; blank lines count as nothing. An
+    object that repeats a name within itself adds no fields.
+    """
+    line = F.col(line_col)
+    corrupt = F.create_map(F.lit("_corrupt_record"), F.parse_json(F.lit('""')))
+    fields = F.when(is_object(line), F.try_parse_json(line).cast("map<string,variant>")).otherwise(corrupt)
+    kind = F.schema_of_variant_agg("value")
+    for variant, name in _TYPE_NAMES.items():
+        kind = F.regexp_replace(kind, f"(^|<|: ){variant}", f"$1{name}")
+    found = (feed.where(~is_blank(line)).select(F.explode(fields).alias("column_name", "value"))
+             .groupBy("column_name").agg(kind.alias("data_type")))
+    compact = F.regexp_replace("data_type", "(?<=[:,]) ", "")
+    position = F.row_number().over(Window.orderBy("column_name"))
+    return found.select(position.alias("position"), "column_name", compact.alias("data_type"))
+
+
 def validity_reason(parsed: DataFrame) -> Column:
     """Null for a valid feed record, else the first failing check."""
     return (
@@ -93,26 +119,29 @@ def latest_versions(valid: DataFrame) -> DataFrame:
 def upsert_reviews(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace every review_id found in ``updates``; keep all other base rows.
 
-    ``base`` has the review columns plus ``source`` and ``seq`` (rows merged
+    ``base`` has review columns plus ``source`` and ``seq`` (rows merged
     earlier keep their origin), and ``updates`` one row per review_id. Merging
     the same updates again gives the same table.
     """
-    cols = REVIEW_COLUMNS + ["source", "seq"]
-    kept = base.join(updates.select("review_id"), "review_id", "left_anti").select(*cols)
-    fresh = updates.select(*REVIEW_COLUMNS, F.lit("feed").alias("source"), F.col("seq").cast("long"))
-    return kept.unionByName(fresh)
+    kept = base.join(updates.select("review_id"), "review_id", "left_anti").select(*base.columns)
+    fresh = updates.withColumn("source", F.lit("feed")).withColumn("seq", F.col("seq").cast("long"))
+    return kept.unionByName(fresh.select(*base.columns))
 
 
-def base_reviews(reviews: DataFrame) -> DataFrame:
+def base_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Stored reviews with a review_id, verbatim repeats once, tagged as the base."""
-    rows = distinct_reviews(reviews.where(F.col("review_id").isNotNull()))
-    return rows.select(*REVIEW_COLUMNS, F.lit("base").alias("source"), F.lit(None).cast("long").alias("seq"))
+    rows = distinct_reviews(reviews.where(F.col("review_id").isNotNull()), columns)
+    return rows.withColumn("source", F.lit("base")).withColumn("seq", F.lit(None).cast("long"))
 
 
-def merge_feed(reviews: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stored reviews with the latest valid feed version of each review_id merged in."""
+def merge_feed(reviews: DataFrame, feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Stored reviews with the latest valid feed version of each review_id merged in.
+
+    ``columns`` names the review columns to return, ``review_id`` among them; by
+    default all. Without ``text`` no review text is shuffled.
+    """
     updates = latest_versions(valid_records(parse_lines(feed)))
-    return upsert_reviews(base_reviews(reviews), updates)
+    return upsert_reviews(base_reviews(reviews, columns), updates)
 
 
 def rating_refresh(merged: DataFrame) -> DataFrame:

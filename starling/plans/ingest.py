@@ -153,19 +153,9 @@ SELECT * FROM f
 
 
 def feed_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns and types found by JSON inference over every non-blank feed line.
-
-    The lines are written once as text and read back through Spark's
-    distributed JSON inference, so no line passes through Python.
-    """
+    """Every field name of the feed's JSON objects with the type that holds all its values."""
     (feed,) = tables(spark, tables_dir, "review_feed")
-    lines_dir = new_output_dir(spark, "feed-lines")
-    feed.where(~feed_ops.is_blank(F.col("line"))).select("line").write.text(lines_dir)
-    inferred = (spark.read.option("mode", "PERMISSIVE").option("multiLine", "false")
-                .json(lines_dir).schema)
-    fields = sorted((f.name, f.dataType.simpleString()) for f in inferred.fields)
-    rows = [(i + 1, name, dtype) for i, (name, dtype) in enumerate(fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+    return feed_ops.infer_fields(feed)
 
 
 # Field names of valid objects with a type per field, plus the corrupt-record column.
@@ -218,7 +208,7 @@ SELECT * FROM m
 def business_rating_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business review count and mean stars after the feed merge."""
     reviews, feed = tables(spark, tables_dir, "reviews", "review_feed")
-    return feed_ops.rating_refresh(feed_ops.merge_feed(reviews, feed))
+    return feed_ops.rating_refresh(feed_ops.merge_feed(reviews, feed, ["review_id", "business_id", "stars"]))
 
 
 # Per-business statistics over the merged reviews.

@@ -1,27 +1,23 @@
 """Structured Streaming jobs over the review feed.
 
-Per-key state lives in Spark's state store, so each trigger costs work in
-proportion to its own lines, not to everything ingested before:
-
-- the latest version of each review is a streaming ``max_by`` aggregation;
-- the daily counts keep each review's counted version in
-  ``applyInPandasWithState`` and emit +1/-1 deltas when a newer version
-  replaces it;
-- the hourly arrivals keep the first seq of every distinct line text.
-
-Every trigger's output is written by ``foreachBatch`` to its own
-``batch=<id>`` folder in overwrite mode, so a batch replayed after a restart
-rewrites the same files. The streaming checkpoint records progress. Readers
-fold the per-batch files: the newest version per review, and sums of the
-deltas per (business, day) or hour.
+Each trigger reduces its own lines with DataFrame aggregations and writes them
+to ``changes/batch=<id>`` in overwrite mode, so a batch replayed after a restart
+rewrites the same files. The streaming checkpoint records progress.
+
+When the feed is drained, the changes since the last run are merged into a new
+copy of the table, and a row in ``compacted`` makes that copy the current one.
+Readers merge the current copy with any changes after it, so a run that stopped
+half-way is complete as far as it got. The merges give the same table for any
+order and split of the lines.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starling.functions.time import parse_utc, utc_hour
 from starling.operators import feed as feed_ops
@@ -44,28 +40,58 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "review_f
     return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
-STATE_SCHEMA = ("review_id string, user_id string, business_id string, stars double, useful bigint, "
-                "funny bigint, cool bigint, text string, date string, seq bigint, ingest_ts timestamp")
-STATE_COLUMNS = [c.split(" ")[0] for c in STATE_SCHEMA.split(", ")]
+_COMPACTED = "upto long, folder string"
+_LATEST = ("review_id string, user_id string, business_id string, stars double, useful bigint, "
+           "funny bigint, cool bigint, text string, date string, seq bigint, ingest_ts timestamp")
+_COUNTED = "review_id string, seq long, business_id string, stars double, unix_day int, late boolean, delay_us long"
+_LINES = "line_hash binary, hour_s long, first_seq long, n_lines long, n_corrupt long, n_blank long"
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _current(spark: SparkSession, root: str, schema: str) -> tuple[DataFrame | None, DataFrame, int]:
+    """The current copy of the table, the changes after it, and the last batch that the copy holds."""
+    copy = spark.read.schema(_COMPACTED).parquet(f"{root}/compacted").orderBy(F.desc("upto")).first()
+    upto = copy.upto if copy else -1
+    changes = spark.read.schema(f"{schema}, batch long").parquet(f"{root}/changes").where(F.col("batch") > upto)
+    return spark.read.schema(schema).parquet(f"{root}/{copy.folder}") if copy else None, changes, upto
+
 
+def _merged(spark: SparkSession, root: str, schema: str, merge: Merge) -> DataFrame:
+    table, changes, _ = _current(spark, root, schema)
+    rows = changes.drop("batch")
+    return merge(rows if table is None else table.unionByName(rows))
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
+def _compact(spark: SparkSession, root: str, schema: str, merge: Merge) -> DataFrame:
+    """Merge new changes into a new copy of the table, make it the current one and return it."""
+    table, changes, _ = _current(spark, root, schema)
+    newest = changes.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return _merged(spark, root, schema, merge) if table is None else table
+    folder = f"table-{uuid.uuid4().hex}"
+    _merged(spark, root, schema, merge).write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(newest, folder)], _COMPACTED).coalesce(1).write.mode("append").parquet(f"{root}/compacted")
+    return spark.read.schema(schema).parquet(f"{root}/{folder}")
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
 
+def _drain(rows: DataFrame, root: str, schema: str, merge: Merge) -> DataFrame:
+    """Merge all new rows of a stream into the table under ``root`` and return the table.
 
-def _start_batches(spark: SparkSession, path: str, schema: str) -> None:
-    """Write an empty first batch, so that a feed without lines has a table and a missing table is an error."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
+    Both folders start with an empty file: a feed without lines has a table, and
+    a missing table is an error.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/changes/batch=-1")
+    spark.createDataFrame([], _COMPACTED).write.mode("ignore").parquet(f"{root}/compacted")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id:012d}")
 
-def _run(df: DataFrame, handler, checkpoint: str) -> None:
-    query = (df.writeStream.outputMode("update").foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
+    return _compact(spark, root, schema, merge)
 
 
 def _quarantine(parsed: DataFrame, root: str):
@@ -78,8 +104,7 @@ def _quarantine(parsed: DataFrame, root: str):
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest valid version of every review written under ``root``."""
-    changes = _read_batches(spark, f"{root}/changes", STATE_SCHEMA)
-    return feed_ops.latest_versions(changes).select(*STATE_COLUMNS)
+    return _merged(spark, root, _LATEST, feed_ops.latest_versions)
 
 
 def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -89,152 +114,82 @@ def ingest_latest(spark: SparkSession, stream: DataFrame, root: str) -> DataFram
     """
     parsed = feed_ops.parse_lines(stream, keep_line=True)
     quarantine = _quarantine(parsed, root)
-    valid = feed_ops.valid_records(parsed)
-    fields = [c for c in STATE_COLUMNS if c != "review_id"]
-    _start_batches(spark, f"{root}/changes", STATE_SCHEMA)
-    newest = (valid.groupBy("review_id").agg(F.max_by(F.struct(*fields), "seq").alias("w"))
-              .select("review_id", "w.*"))
-    _run(newest, lambda batch, batch_id: _write_batch(batch, f"{root}/changes", batch_id),
-         f"{root}/_checkpoint")
+    columns = [c.split(" ")[0] for c in _LATEST.split(", ")]
+    table = _drain(feed_ops.valid_records(parsed).select(*columns), root, _LATEST, feed_ops.latest_versions)
     quarantine.awaitTermination()
-    return latest_table(spark, root)
+    return table
 
 
-_COUNTED_STATE = "seq long, business_id string, unix_day int, stars double, late boolean, delay_us long"
-_DAILY = "business_id string, unix_day int, n long, stars double"
-_LATE = "review_id string, seq long, business_id string, late long, delay_us long"
-_DAILY_DELTA = ("review_id string, seq long, business_id string, unix_day int, n long, stars double, "
-                "late long, delay_us long")
+def _split_late(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts per business and day of the reviews in time, and the late reviews."""
+    daily = (versions.where(~F.col("late")).groupBy("business_id", "unix_day")
+             .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("mean_stars"))
+             .select("business_id", F.date_from_unix_date("unix_day").alias("day"), "n_reviews", "mean_stars"))
+    late = versions.where("late").select(
+        "review_id", "seq", "business_id", (F.col("delay_us") / 3.6e9).alias("delay_hours"))
+    return daily, late
 
 
 def daily_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Fold the written deltas: ``(daily, late)``."""
-    deltas = _read_batches(spark, f"{root}/daily_deltas", _DAILY)
-    daily = (deltas.groupBy("business_id", "unix_day")
-             .agg(F.sum("n").cast("long").alias("n_reviews"), F.sum("stars").alias("sum_stars"))
-             .where(F.col("n_reviews") > 0)
-             .select("business_id", F.date_from_unix_date("unix_day").alias("day"), "n_reviews",
-                     (F.col("sum_stars") / F.col("n_reviews")).alias("mean_stars")))
-    marks = _read_batches(spark, f"{root}/late", _LATE)
-    late = (marks.groupBy("review_id", "seq", "business_id", "delay_us").agg(F.sum("late").alias("_n"))
-            .where(F.col("_n") > 0)
-            .select("review_id", "seq", "business_id", (F.col("delay_us") / 3.6e9).alias("delay_hours")))
-    return daily, late
+    """``(daily, late)`` as far as the feed was read."""
+    return _split_late(_merged(spark, root, _COUNTED, feed_ops.latest_versions))
 
 
 def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Per (business_id, event day): reviews and mean stars of the current winners, late rows aside.
 
     A row is late when it arrives more than seven days after its event time
-    or its date does not parse; late rows are kept in ``root/late`` instead.
+    or its date does not parse; every run writes the late rows to a ``late-`` folder of its own.
     Returns ``(daily, late)`` after the stream is drained.
     """
-    # Defined here so that Spark ships the function itself to the Python workers.
-    def _track_review(key, batches, state):
-        """Emit -1 for the version a review had counted and +1 for its newer version."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["seq"].idxmax()]
-        out = []
-        if state.exists:
-            seq, business, day, stars, late, delay = state.get
-            if int(best["seq"]) <= seq:
-                return
-            out.append((key[0], seq, business, day, 0 if late else -1, 0.0 if late else -stars,
-                        -1 if late else 0, delay))
-        day = None if pd.isna(best["unix_day"]) else int(best["unix_day"])
-        delay = None if pd.isna(best["delay_us"]) else int(best["delay_us"])
-        late = bool(best["late"])
-        stars = float(best["stars"])
-        state.update((int(best["seq"]), best["business_id"], day, stars, late, delay))
-        out.append((key[0], int(best["seq"]), best["business_id"], day,
-                    0 if late else 1, 0.0 if late else stars, 1 if late else 0, delay))
-        yield pd.DataFrame(out, columns=["review_id", "seq", "business_id", "unix_day", "n", "stars", "late",
-                                         "delay_us"])
-
     valid = feed_ops.valid_records(feed_ops.parse_lines(stream))
     event = F.unix_micros(parse_utc("date"))
     arrived = F.unix_micros(F.col("ingest_ts"))
-    prepared = valid.select(
+    counted = valid.select(
         "review_id", "seq", "business_id", "stars",
         F.floor(event / (86400 * 10 ** 6)).cast("int").alias("unix_day"),
         (event.isNull() | (arrived > event + F.lit(LATE_AFTER_SECONDS * 10 ** 6))).alias("late"),
         (arrived - event).alias("delay_us"))
-    deltas = prepared.groupBy("review_id").applyInPandasWithState(
-        _track_review, _DAILY_DELTA, _COUNTED_STATE, "update", GroupStateTimeout.NoTimeout)
+    daily, late = _split_late(_drain(counted, root, _COUNTED, feed_ops.latest_versions))
+    aside = f"{root}/late-{uuid.uuid4().hex}"
+    late.write.parquet(aside)
+    return daily, spark.read.parquet(aside)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        counted = (batch.where(F.col("n") != 0).groupBy("business_id", "unix_day")
-                   .agg(F.sum("n").alias("n"), F.sum("stars").alias("stars")))
-        _write_batch(counted, f"{root}/daily_deltas", batch_id)
-        _write_batch(batch.where(F.col("late") != 0).select("review_id", "seq", "business_id", "late", "delay_us"),
-                     f"{root}/late", batch_id)
-        batch.unpersist()
 
-    _start_batches(spark, f"{root}/daily_deltas", _DAILY)
-    _start_batches(spark, f"{root}/late", _LATE)
-    _run(deltas, handle, f"{root}/_checkpoint")
-    return daily_tables(spark, root)
+def _by_text_and_hour(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("line_hash", "hour_s").agg(
+        F.min("first_seq").alias("first_seq"), *(F.sum(c).alias(c) for c in ("n_lines", "n_corrupt", "n_blank")))
 
 
-_LINE_STATE = "first_seq long, first_hour long"
-_HOURLY = "hour_s long, n_lines long, n_corrupt long, n_blank long, n_redelivered long"
+def _by_hour(lines: DataFrame) -> DataFrame:
+    """Every copy of a text but the one with its lowest seq is redelivered."""
+    totals = lines.groupBy("hour_s").agg(*(F.sum(c).alias(c) for c in ("n_lines", "n_corrupt", "n_blank")))
+    new = (lines.groupBy("line_hash").agg(F.min_by("hour_s", "first_seq").alias("hour_s"))
+           .groupBy("hour_s").agg(F.count("*").alias("n_new")))
+    return totals.join(new, "hour_s", "left").select(
+        F.timestamp_seconds("hour_s").alias("hour"), "n_lines", "n_corrupt", "n_blank",
+        (F.col("n_lines") - F.coalesce("n_new", F.lit(0))).alias("n_redelivered"))
 
 
 def hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    deltas = _read_batches(spark, f"{root}/hourly_deltas", _HOURLY)
-    sums = deltas.groupBy("hour_s").agg(*[F.sum(c).cast("long").alias(c) for c in
-                                          ("n_lines", "n_corrupt", "n_blank", "n_redelivered")])
-    return sums.select(F.timestamp_seconds("hour_s").alias("hour"), "n_lines", "n_corrupt", "n_blank",
-                       "n_redelivered")
+    """The hourly counts as far as the feed was read."""
+    return _by_hour(_merged(spark, root, _LINES, _by_text_and_hour))
 
 
 def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Per ingest hour: all lines, malformed lines, blank lines and redelivered lines.
 
-    A line is redelivered when the same text arrived at a lower seq. The state
-    keeps each distinct text's SHA-256 digest with its first seq and hour.
+    A line is redelivered when the same text arrived at a lower seq. The table
+    keeps one row per hour and distinct text, by its SHA-256 digest.
     """
-    # Defined here so that Spark ships the function itself to the Python workers.
-    def _track_line(key, batches, state):
-        """Count lines per hour; every copy of a text after its lowest seq is redelivered."""
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        first_seq, first_hour = int(rows["seq"].iloc[0]), int(rows["hour_s"].iloc[0])
-        out = []
-        if state.exists:
-            seen_seq, seen_hour = state.get
-            if seen_seq < first_seq:
-                first_seq, first_hour = seen_seq, seen_hour
-            elif seen_seq > first_seq:
-                # A lower seq arrived late: the copy counted first is a redelivery after all.
-                out.append((seen_hour, 0, 0, 0, 1))
-            else:
-                first_seq, first_hour = seen_seq, seen_hour
-        state.update((first_seq, first_hour))
-        rows = rows.assign(r=(rows["seq"] != first_seq).astype("int64"), one=1)
-        grouped = rows.groupby("hour_s").agg(n_lines=("one", "sum"), n_corrupt=("corrupt", "sum"),
-                                             n_blank=("blank", "sum"), n_redelivered=("r", "sum"))
-        for hour, g in grouped.iterrows():
-            out.append((int(hour), int(g.n_lines), int(g.n_corrupt), int(g.n_blank), int(g.n_redelivered)))
-        yield pd.DataFrame(out, columns=["hour_s", "n_lines", "n_corrupt", "n_blank", "n_redelivered"])
-
     line = F.col("line")
     blank = feed_ops.is_blank(line)
     corrupt = ~blank & ~feed_ops.is_object(line)
     tagged = stream.select(
-        "seq", F.unix_seconds(utc_hour("ingest_ts")).alias("hour_s"), F.sha2(line, 256).alias("line_hash"),
-        blank.cast("long").alias("blank"), corrupt.cast("long").alias("corrupt"))
-    counts = tagged.groupBy("line_hash").applyInPandasWithState(
-        _track_line, _HOURLY, _LINE_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("hour_s").agg(*[F.sum(c).alias(c) for c in
-                                               ("n_lines", "n_corrupt", "n_blank", "n_redelivered")])
-        _write_batch(summed, f"{root}/hourly_deltas", batch_id)
-
-    _start_batches(spark, f"{root}/hourly_deltas", _HOURLY)
-    _run(counts, handle, f"{root}/_checkpoint")
-    return hourly_table(spark, root)
+        F.unhex(F.sha2(line, 256)).alias("line_hash"), F.unix_seconds(utc_hour("ingest_ts")).alias("hour_s"),
+        F.col("seq").alias("first_seq"), F.lit(1).cast("long").alias("n_lines"), corrupt.cast("long").alias("n_corrupt"),
+        blank.cast("long").alias("n_blank"))
+    return _by_hour(_drain(tagged, root, _LINES, _by_text_and_hour))
 
 
 def review_feed_stream_ingest(spark: SparkSession, tables_dir: str, output: str | None = None,

@@ -39,3 +39,14 @@ def test_invalid_records_keep_the_line_as_it_arrived(spark):
     line = '{"review_id":"a", "stars":9, "user_id":"u","business_id":"b","extra":1}'
     rows = feed.parse_lines(spark.createDataFrame([(1, line)], "seq long, line string"), keep_line=True)
     assert [tuple(r) for r in feed.invalid_records(rows).collect()] == [(1, line, "stars")]
+
+
+def test_inferred_fields_cover_every_object(spark):
+    lines = ['{"stars":5,"Stars":"x","n":1,"o":{"Kg":1},"l":[1,2],"z":null,"b":true,"m":1}', '{"n":1.5,\n"b":null,"m":"a","stars":4}',
+             "", '[{"y":4}]', '{"w":1}{"v":2}']
+    found = feed.infer_fields(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r.position for r in found] == list(range(1, len(found) + 1))
+    assert [(r.column_name, r.data_type) for r in found] == [
+        ("Stars", "string"), ("_corrupt_record", "string"), ("b", "boolean"), ("l", "array<bigint>"), ("m", "string"),
+        ("n", "double"), ("o", "struct<Kg:bigint>"), ("stars", "bigint"), ("z", "string")]
+    assert feed.infer_fields(spark.createDataFrame([("{}",)], "line string")).count() == 0
