@@ -4,11 +4,11 @@ A factor table has one row per entity: its key, an integer ``order`` that
 breaks score ties (lower first) and ``features``, an array of doubles.
 
 Top-k ranking is blocked: queries and candidates are cut into blocks of at
-most ``block_rows`` rows, every (query block, candidate block) pair meets in
+most a fixed number of rows, every (query block, candidate block) pair meets in
 one pandas task, and a matrix product scores the pair. Each task emits only
 the best rows per query, and a window keeps the final k per query. No side
 is broadcast, so the candidate table may be as large as the query table;
-memory per task is bounded by ``block_rows`` squared.
+memory per task is bounded by the sizes of one block of each side.
 """
 
 from __future__ import annotations
@@ -49,19 +49,24 @@ def rmse(scored: DataFrame, label: str = "stars", prediction: str = "prediction"
     return scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err)).alias("rmse"))
 
 
-def _block_count(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+# Queries that are scored against a block of candidates at a time.
+SCORED_ROWS = 64
+
+
+def _block_count(n: int, size: int) -> int:
+    return max(1, math.ceil(n / size))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, cand_key: str,
-          exclude: DataFrame | None = None, block_rows: int = 2048) -> DataFrame:
+          exclude: DataFrame | None = None, query_rows: int = 2048, candidate_rows: int = 1 << 16) -> DataFrame:
     """The ``k`` best candidates per query by dot product, ties by candidate ``order``.
 
     ``queries`` and ``candidates`` are factor tables keyed by ``query_key`` and
     ``cand_key``. ``exclude`` holds ``(query_key, cand_key)`` pairs that are
     not eligible. Each query first takes its top k + (its excluded count),
     which must contain the k best eligible candidates; the excluded pairs are
-    then removed by an anti-join. Returns ``(query_key, rank, cand_key, score)``.
+    then removed by an anti-join. Queries are copied to every block of
+    ``candidate_rows`` candidates, so the blocks are large. Returns ``(query_key, rank, cand_key, score)``.
     """
     q = queries.select(F.col(query_key).alias("qid"), F.col("features").alias("qf"))
     if exclude is not None:
@@ -78,8 +83,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, can
             [], f"{query_key} string, rank int, {cand_key} string, score double")
     # Enough query blocks to keep every core busy, but no block smaller than 64 rows.
     cores = q.sparkSession.sparkContext.defaultParallelism
-    qb = max(_block_count(n_q, block_rows), min(cores, _block_count(n_q, 64)))
-    cb = _block_count(n_c, block_rows)
+    qb = max(_block_count(n_q, query_rows), min(cores, _block_count(n_q, 64)))
+    cb = _block_count(n_c, candidate_rows)
     q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
              .withColumn("cb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long")))))
     c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
@@ -91,21 +96,22 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, can
         right = right.sort_values("corder", kind="stable")
         qm = np.vstack(left["qf"].to_numpy()).astype(np.float64)
         cm = np.vstack(right["cf"].to_numpy()).astype(np.float64)
-        scores = qm @ cm.T
-        # Candidates are in tie order, so a stable sort on -score breaks ties by it.
-        order = np.argsort(-scores, axis=1, kind="stable")
-        want = np.minimum(k + left["extra"].to_numpy().astype(np.int64), scores.shape[1])
-        width = int(want.max())
-        picked = order[:, :width]
-        rows = np.repeat(np.arange(len(left)), width)
-        cols = picked.reshape(-1)
-        keep = np.tile(np.arange(width), len(left)) < np.repeat(want, width)
-        rows, cols = rows[keep], cols[keep]
+        want = np.minimum(k + left["extra"].to_numpy().astype(np.int64), len(right))
+        rows, cols, best = [], [], []
+        for at in range(0, len(left), SCORED_ROWS):
+            scores = qm[at : at + SCORED_ROWS] @ cm.T
+            # Candidates are in tie order, so a stable sort on -score breaks ties by it.
+            order = np.argsort(-scores, axis=1, kind="stable")
+            row, place = np.nonzero(np.arange(len(right)) < want[at : at + SCORED_ROWS, None])
+            rows.append(row + at)
+            cols.append(order[row, place])
+            best.append(scores[row, cols[-1]])
+        rows, cols = np.concatenate(rows), np.concatenate(cols)
         return pd.DataFrame({
             "qid": left["qid"].to_numpy()[rows],
             "cid": right["cid"].to_numpy()[cols],
             "corder": right["corder"].to_numpy()[cols],
-            "score": scores[rows, cols],
+            "score": np.concatenate(best),
         })
 
     partial = (q_rep.groupBy("qb", "cb")

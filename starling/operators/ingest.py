@@ -31,8 +31,8 @@ def clean_businesses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad.distinct()
 
 
-def clean_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct valid reviews with ``review_ts``; the rest quarantined with a reason."""
+def checked_reviews(raw: DataFrame) -> DataFrame:
+    """Distinct reviews with ``review_ts`` and the ``reason`` that a row is invalid, null for valid rows."""
     rows = distinct_reviews(raw)
     ts = parse_utc("date")
     reason = (
@@ -42,8 +42,13 @@ def clean_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("stars").isNull() | ~F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit("stars"))
         .when(ts.isNull(), F.lit("date"))
     )
-    clean, bad = _split(rows.withColumn("review_ts", ts), reason)
-    return clean.drop("date"), bad.drop("review_ts")
+    return rows.withColumn("review_ts", ts).withColumn("reason", reason)
+
+
+def clean_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct valid reviews with ``review_ts``; the rest quarantined with a reason."""
+    rows = checked_reviews(raw)
+    return rows.where(F.col("reason").isNull()).drop("date", "reason"), rows.where(F.col("reason").isNotNull()).drop("review_ts")
 
 
 def _best_profile_order() -> list[Column]:

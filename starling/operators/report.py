@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Section headings and line wording of the social report, in section order.
@@ -14,6 +14,11 @@ SOCIAL_SECTIONS = [
 ]
 
 
+def _decimal(value: Column) -> Column:
+    """Six decimals at most and one at least, never with an exponent."""
+    return F.regexp_replace(F.round(value, 6).cast("decimal(38,6)").cast("string"), r"(\.\d+?)0+$", "$1")
+
+
 def _detail(metric: str):
     name = F.coalesce(F.col("name"), F.lit("null"))
     whole = F.col("value").cast("long").cast("string")
@@ -22,7 +27,7 @@ def _detail(metric: str):
     if metric == "friends":
         return F.concat(F.lit("\tUser "), name, F.lit(" has "), whole, F.lit(" friends."))
     if metric == "pagerank":
-        rounded = F.round(F.col("value"), 6).cast("string")
+        rounded = _decimal(F.col("value"))
         return F.concat(F.lit("\tUser "), name, F.lit(" has rank "), rounded, F.lit(";"))
     return F.concat(F.lit("\tUser "), name, F.lit(" has triangle count "), whole, F.lit(";"))
 
@@ -47,7 +52,7 @@ def social_report_lines(rows: DataFrame) -> DataFrame:
 
 def svd_report_lines(evaluation: DataFrame) -> DataFrame:
     """The four lines of the SVD evaluation report."""
-    rmse = F.coalesce(F.round(F.col("rmse"), 6).cast("string"), F.lit("null"))
+    rmse = F.coalesce(_decimal(F.col("rmse")), F.lit("null"))
     lines = evaluation.select(F.explode(F.array(
         F.struct(F.lit(1).alias("line_no"),
                  F.concat(F.lit("Number of users: "), F.col("n_users").cast("string")).alias("line")),

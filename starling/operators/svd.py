@@ -119,10 +119,8 @@ def _multiply(cells: DataFrame, factors: DataFrame, by: str, out: str, width: in
     key holding many cells costs one partial row per map task.
     """
     joined = cells.join(factors.select(by, F.col("features").alias("_f")), by)
-    parts = joined.select(out, F.posexplode("_f").alias("pos", "x"), "rating")
-    summed = parts.groupBy(out, "pos").agg(F.sum(F.col("x") * F.col("rating")).alias("v"))
-    return (summed.groupBy(out).agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_l"))
-            .select(out, F.transform("_l", lambda s: s["v"]).alias("features")))
+    sums = [F.sum(F.col("_f")[i] * F.col("rating")) for i in range(width)]
+    return joined.groupBy(out).agg(F.array(*sums).alias("features"))
 
 
 def _gram(block: DataFrame, width: int) -> np.ndarray:

@@ -35,10 +35,15 @@ WHERE business_id IS NOT NULL AND NOT regexp_full_match(business_id, '[ \\t\\n\\
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Validated reviews with ``review_ts``; invalid rows quarantined with a reason."""
+    """Validated reviews with ``review_ts``; invalid rows quarantined with a reason.
+
+    Both go to one table in one pass, partitioned by ``valid``.
+    """
     (raw,) = tables(spark, tables_dir, "reviews")
-    clean, bad = ingest.clean_reviews(raw)
-    return _save_pair(spark, "reviews", clean, bad, output)
+    checked = ingest.checked_reviews(raw).withColumn("valid", F.col("reason").isNull())
+    root = output or new_output_dir(spark, "reviews")
+    checked.write.partitionBy("valid").parquet(root)
+    return spark.read.schema(checked.schema).parquet(root).where("valid").drop("date", "reason", "valid")
 
 
 # Distinct valid reviews with a parsed UTC timestamp.

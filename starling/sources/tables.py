@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -13,12 +14,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet table with its declared schema.
+    """Read one raw table with its declared schema: ``<name>.parquet`` or, without that, JSON lines in ``<name>.json``.
 
     Only the declared columns are read, and Catalyst pushes later filters and
     projections into the scan.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(schemas.TABLES[name])
+    try:
+        return reader.parquet(table_path(tables_dir, name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return reader.json(f"{tables_dir.rstrip('/')}/{name}.json")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None,

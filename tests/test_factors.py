@@ -38,7 +38,7 @@ def _as_lists(df):
 @pytest.mark.parametrize("block_rows", [1000, 7])
 def test_top_k_matches_brute_force(spark, block_rows):
     q, c, qdf, cdf = _tables(spark, 23, 31, seed=1)
-    got = _as_lists(factors.top_k(qdf, cdf, 5, "qk", "ck", block_rows=block_rows))
+    got = _as_lists(factors.top_k(qdf, cdf, 5, "qk", "ck", query_rows=block_rows, candidate_rows=block_rows))
     assert got == _brute(q, c, 5, 31)
 
 
@@ -46,7 +46,7 @@ def test_top_k_excludes_seen(spark):
     q, c, qdf, cdf = _tables(spark, 9, 12, seed=2)
     banned = {(i, j) for i in range(9) for j in range(12) if (i + j) % 3 == 0}
     seen = spark.createDataFrame([(f"q{i}", f"c{j}") for i, j in banned], "qk string, ck string")
-    got = _as_lists(factors.top_k(qdf, cdf, 4, "qk", "ck", exclude=seen, block_rows=5))
+    got = _as_lists(factors.top_k(qdf, cdf, 4, "qk", "ck", exclude=seen, query_rows=5, candidate_rows=5))
     assert got == _brute(q, c, 4, 12, banned)
 
 

@@ -1,6 +1,9 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-from starling.operators import graph, search
+import re
+
+from starling.operators import feed, graph, search
+from starling.plans import ingest
 from starling.plans.common import tables
 
 
@@ -31,3 +34,18 @@ def test_category_counts_read_two_columns(spark, sf001):
     (businesses,) = tables(spark, sf001, "businesses")
     plan = _plan(search.category_counts(businesses))
     assert "ReadSchema: struct<business_id:string,categories:string>" in plan
+
+
+def test_rating_refresh_shuffles_no_text(spark, sf001):
+    reviews, lines = tables(spark, sf001, "reviews", "review_feed")
+    plan = _plan(feed.rating_refresh(feed.merge_feed(reviews, lines, ["review_id", "business_id", "stars"])))
+    shuffled = [line for line in plan.splitlines() if "Window [" in line or "HashAggregate(keys" in line or "Sort [" in line]
+    assert shuffled and not any(re.search(r"\btext#", line) for line in shuffled)
+
+
+def test_review_ingestion_writes_every_distinct_row_once(spark, sf001, tmp_path):
+    clean = ingest.ingest_reviews(spark, sf001, output=str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    (raw,) = tables(spark, sf001, "reviews")
+    assert stored.count() == raw.distinct().count() and clean.count() == stored.where("valid = 'true'").count()
+    assert stored.where("(valid = 'true') = (reason is not null)").count() == 0
