@@ -1,50 +1,58 @@
-"""Line deduplication: documents that share lines are aligned, and common blocks go from the later one.
+"""Line deduplication: documents that share a passage are aligned, and common blocks go from the later one.
 
-Long paragraphs are wrapped at points that their own words choose, so a passage
-falls into the same lines wherever it stands.
+Line breaks do not matter: a passage is a number of consecutive words, however
+they are wrapped.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import Words, filled_slots, in_slots, mix, text_slices, words_of
+from starling.llm.words import Words, filled_slots, in_slots, span_hashes, text_slices, words_of
 from starling.session import scratch_root
 
-REACH = 4
-LINE_WORDS = 4
-SHARED_WORDS = 14
-NEWLINE = 10
+MARK_PART = 3
 BLANKS = np.zeros(256, bool)
 BLANKS[[9, 10, 11, 12, 13, 32]] = True
 
 
-def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each line's first word (and the word count at the end), and the line's hash.
+class Passages(NamedTuple):
+    """``first`` word and ``stretch`` of each passage; ``mark`` and the words from ``start`` to ``end`` of each stretch."""
 
-    Lines end at line breaks, and before a word whose hash is the least among
-    its ``REACH`` neighbours on both sides.
+    first: np.ndarray
+    stretch: np.ndarray
+    mark: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+def passages_of(words: Words, size: int) -> Passages:
+    """All passages of ``size`` words, in stretches of neighbours with the same mark.
+
+    The mark of a passage is the least hash of its shorter word sequences, so
+    equal passages have equal marks wherever they stand and however they are wrapped.
     """
-    count = len(words.hash)
-    if not count:
-        return np.zeros(1, np.int64), np.zeros(0, np.uint64)
-    breaks = np.searchsorted(np.flatnonzero(words.data == NEWLINE), words.start)
-    cut = np.ones(count, bool)
-    cut[1:] = (breaks[1:] != breaks[:-1]) | (words.row[1:] != words.row[:-1])
-    least = np.ones(count, bool)
-    for step in range(1, REACH + 1):
-        least[step:] &= words.hash[step:] < words.hash[:-step]
-        least[:-step] &= words.hash[:-step] <= words.hash[step:]
-    first = np.append(np.flatnonzero(cut | least), count)
-    place = np.arange(count) - np.repeat(first[:-1], np.diff(first))
-    spread = mix(words.hash + mix(place.astype(np.uint64) + np.uint64(1)))
-    return first, mix(np.add.reduceat(spread, first[:-1]))
+    first = np.flatnonzero(words.row[: max(0, len(words.row) - size + 1)] == words.row[size - 1 :])
+    if not len(first):
+        return Passages(first, first, np.zeros(0, np.uint64), first, first)
+    short = max(1, size // MARK_PART)
+    at = np.arange(len(words.hash) - short + 1)
+    least, reach, wanted = span_hashes(words.hash, at, at + short), 1, size - short + 1
+    while reach < wanted:
+        step = min(reach, wanted - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    mark = least[first]
+    row = words.row[first]
+    new = np.append(True, (mark[1:] != mark[:-1]) | (row[1:] != row[:-1]))
+    start = np.flatnonzero(new)
+    return Passages(first, np.cumsum(new) - 1, mark[start], first[start], first[np.append(start[1:], len(first)) - 1] + size)
 
 
 def _runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -63,38 +71,38 @@ def _runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def common_blocks(later: np.ndarray, later_lines: tuple[np.ndarray, np.ndarray], first: np.ndarray,
-                  first_lines: tuple[np.ndarray, np.ndarray], least: int) -> list[tuple[int, int]]:
+def common_blocks(later: np.ndarray, first: np.ndarray, least: int) -> list[tuple[int, int]]:
     """Word spans of ``later`` that stand in ``first`` too, ``least`` words or longer.
 
-    A patience diff: lines that both texts hold anchor the alignment, the
-    longest ascending chain of anchors is kept, and each grows word by word
-    until the texts differ. What is left is aligned again, so blocks that moved
-    or repeat are found as well.
+    A patience diff: passages of ``least`` words that both texts hold anchor the
+    alignment, the longest ascending chain of anchors is kept, and each grows
+    word by word until the texts differ. Common passages off the chain are
+    blocks too, so what moved, repeats or overlaps is found as well.
     """
-    _, where_first = np.unique(first_lines[1], return_index=True)
-    known = dict(zip(first_lines[1][where_first].tolist(), first_lines[0][where_first].tolist()))
-    open_lines = [(int(s), known[h]) for s, h in zip(later_lines[0][:-1].tolist(), later_lines[1].tolist()) if h in known]
+    if min(len(later), len(first)) < least:
+        return []
+    ours, theirs = (span_hashes(x, np.arange(len(x) - least + 1), np.arange(least, len(x) + 1)) for x in (later, first))
+    known, where = np.unique(theirs, return_index=True)
+    found = np.minimum(np.searchsorted(known, ours), len(known) - 1)
+    left, place = known[found] == ours, where[found]
     blocks: list[tuple[int, int]] = []
-    while open_lines:
-        once: dict[int, int] = {}
-        for a, b in open_lines:
-            once.setdefault(b, a)
-        upto, tried = -1, set()
-        for a, b in _runs(sorted((a, b) for b, a in once.items())):
-            tried.add(a)
-            if a < upto:
-                continue
-            back = min(a, b)
-            differ = np.flatnonzero(later[a - back : a][::-1] != first[b - back : b][::-1])
-            start = a - (int(differ[0]) if len(differ) else back)
-            ahead = min(len(later) - a, len(first) - b)
-            differ = np.flatnonzero(later[a : a + ahead] != first[b : b + ahead])
-            upto = a + (int(differ[0]) if len(differ) else ahead)
-            if upto - start >= least:
-                blocks.append((start, upto))
-        open_lines = [(a, b) for a, b in open_lines if a not in tried and not any(s <= a < e for s, e in blocks)]
-    return blocks
+    at = np.flatnonzero(left)
+    at = at[np.append(True, (np.diff(at) != 1) | (np.diff(place[at]) != 1))[: len(at)]]
+    upto = -1
+    for a, b in _runs(list(zip(at.tolist(), place[at].tolist()))):
+        if a + least <= upto:
+            continue
+        back = min(a, b)
+        differ = np.flatnonzero(later[a - back : a][::-1] != first[b - back : b][::-1])
+        start = a - (int(differ[0]) if len(differ) else back)
+        ahead = min(len(later) - a, len(first) - b)
+        differ = np.flatnonzero(later[a : a + ahead] != first[b : b + ahead])
+        upto = a + (int(differ[0]) if len(differ) else ahead)
+        if upto - start >= least:
+            blocks.append((start, upto))
+            left[start : upto - least + 1] = False
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], left, [False]]).astype(np.int8))).reshape(-1, 2)
+    return blocks + [(start, end + least - 1) for start, end in edges.tolist()]
 
 
 def _without(words: Words, gone: np.ndarray, text: bytes) -> str:
@@ -120,11 +128,16 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
                          removed: str = "removed_words") -> DataFrame:
     """``docs`` with repeated blocks cut from ``text``, and the number of words cut in ``removed``.
 
-    Every line is tied to the document with the smallest key that holds it, so a
-    line in very many documents gives each of them one partner. Documents that
-    share enough with a partner are aligned with it, and common blocks of
-    ``min_words`` words or more are deleted from the document with the larger
-    key. Shorter repeats stay: set phrases belong to clean text.
+    Every passage of ``min_words`` words is tied to the document with the
+    smallest key that holds it, so a passage in very many documents gives each
+    of them one partner, and no repeat is without one. Documents are aligned
+    with their partners, and common blocks of ``min_words`` words or more are
+    deleted from the document with the larger key. Shorter repeats stay: set
+    phrases belong to clean text.
+
+    Passages are told apart only where that matters. Neighbours with the same
+    mark form a stretch, and a mark that always has the same stretch around it
+    ties the stretch as a whole.
 
     A text that was cut entirely is empty. Null texts and rows with a null key
     stay as they are; rows with equal keys are one document to others and are
@@ -135,20 +148,34 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     side = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("body"))
     kind = side.schema["doc"].dataType.simpleString()
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "body"):
+            words = words_of(batch.column("body"))
+            found = passages_of(words, min_words)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.mark.view(np.int64)), pa.array(span_hashes(words.hash, found.start, found.end).view(np.int64)),
+                batch.column("doc").take(pa.array(words.row[found.start]))], names=["mark", "whole", "doc"])
+
+    marks = (side.mapInArrow(stretches, f"mark long, whole long, doc {kind}").groupBy("mark")
+             .agg((F.min("doc") < F.max("doc")).alias("shared"), (F.min("whole") < F.max("whole")).alias("mixed"))
+             .where("shared").select("mark", "mixed").checkpoint())
+    shared, mixed = filled_slots(marks, "mark"), filled_slots(marks.where("mixed"), "mark")
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
             words = words_of(batch.column("body"))
-            first, found = lines_of(words)
-            size = np.diff(first)
-            long = size >= LINE_WORDS
+            found = passages_of(words, min_words)
+            apart = in_slots(mixed, found.mark)
+            whole = in_slots(shared, found.mark) & ~apart
+            single = found.first[apart[found.stretch]]
+            start, end = np.append(found.start[whole], single), np.append(found.end[whole], single + min_words)
             yield pa.RecordBatch.from_arrays([
-                pa.array(found[long].view(np.int64)), batch.column("doc").take(pa.array(words.row[first[:-1][long]])),
-                pa.array(size[long].astype(np.int32))], names=["line", "doc", "size"])
+                pa.array(span_hashes(words.hash, start, end).view(np.int64)),
+                batch.column("doc").take(pa.array(words.row[start]))], names=["passage", "doc"])
 
-    held = side.mapInArrow(lines, f"line long, doc {kind}, size int")
-    shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    pairs = (held.join(shared, "line").where("doc > first").groupBy("doc", "first").agg(F.sum("size").alias("size"))
-             .where(F.col("size") >= min(SHARED_WORDS, min_words)).select("doc", "first").checkpoint())
+    held = side.mapInArrow(passages, f"passage long, doc {kind}").checkpoint()
+    repeated = held.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    pairs = held.join(repeated, "passage").where("doc > first").select("doc", "first").distinct().checkpoint()
     firsts, laters = (_among(filled_slots(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
 
     partners = side.where(firsts(F.xxhash64("doc"))).select(F.col("doc").alias("first"), "body").join(pairs, "first")
@@ -172,9 +199,8 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
                 if role == 0:
                     current.append(_Open(doc, batch.slice(i, 1), body))
                 else:
-                    partner = lines_of(words_of(batch.column("body").slice(i, 1)))
                     for one in current:
-                        one.compare(body, partner, min_words)
+                        one.compare(body, min_words)
             if done:
                 yield _closed(done)
         if current:
@@ -203,13 +229,11 @@ class _Open:
     def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray):
         self.doc, self.row, self.body = doc, row, body
         self.gone: np.ndarray | None = None
-        self.lines: tuple[np.ndarray, np.ndarray] | None = None
 
-    def compare(self, partner: np.ndarray, partner_lines: tuple[np.ndarray, np.ndarray], least: int) -> None:
+    def compare(self, partner: np.ndarray, least: int) -> None:
         if self.gone is None:
             self.gone = np.zeros(len(self.body), bool)
-            self.lines = lines_of(words_of(self.row.column("body")))
-        for start, end in common_blocks(self.body, self.lines, partner, partner_lines, least):
+        for start, end in common_blocks(self.body, partner, least):
             self.gone[start:end] = True
 
     def text(self) -> str | None:

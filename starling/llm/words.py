@@ -116,6 +116,14 @@ def gram_hashes(hashes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.nd
     return gram[at], at
 
 
+def span_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the word sequences from ``start`` to ``end``; equal sequences have equal hashes at every position."""
+    powers, inverse = _power_table(len(hashes))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``limit`` bytes of text, one row at least."""
     for batch in batches:

@@ -13,7 +13,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from starling.llm.contamination import align, find_contamination
 from starling.llm.licenses import PHRASE, scan_licenses
-from starling.llm.linededup import drop_repeated_blocks
+from starling.llm.linededup import common_blocks, drop_repeated_blocks
 from starling.llm.packing import best_fit, pack_tokens
 from starling.llm.personal import find_personal_data
 from starling.llm.queries import PIECE_MODEL, RANKS, vocabulary
@@ -126,6 +126,23 @@ def test_repeated_blocks_go_from_later_documents_only(docs):
     assert all(rows[i + 1].text == texts[i] for i in [*range(at), at + 3, at + 4])
 
 
+def test_repeats_go_though_an_earlier_document_holds_an_edited_copy(docs):
+    for seed in range(40, 60, 2):
+        words = prose(seed, 52).split()
+        passage, edited = " ".join(words), " ".join([*words[:26], "changed", *words[27:]])
+        texts = [f"{prose(seed + 100, 20)} {edited}", f"{passage} {prose(seed + 101, 20)}", f"{prose(seed + 102, 20)} {passage}"]
+        assert [r.removed_words for r in drop_repeated_blocks(docs(*texts)).orderBy("doc_id").collect()] == [0, 0, 52]
+
+
+def test_common_blocks_are_all_repeated_passages():
+    draw = np.random.default_rng(6)
+    for _ in range(200):
+        later, first = (draw.integers(0, 3, draw.integers(0, 60)).astype(np.uint64) for _ in range(2))
+        known = {tuple(first[i : i + 4]) for i in range(len(first) - 3)}
+        wanted = {i + j for i in range(len(later) - 3) if tuple(later[i : i + 4]) in known for j in range(4)}
+        assert {i for start, end in common_blocks(later, first, 4) for i in range(start, end)} == wanted
+
+
 def test_license_places_and_notices(docs):
     texts = [*ODD, "MIT License, mit-license and the General Public License", "mit\nlicense apache", "licensed under CC-BY-NC 4.0 today"]
     rows = {r.doc_id: r for r in scan_licenses(docs(*texts)).collect()}
