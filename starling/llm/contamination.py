@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare word n-grams seed candidates, and local alignment scores them."""
+"""Benchmark decontamination: shared word n-grams seed candidates, and local alignment scores them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from starling.llm.words import filled_slots, gram_hashes, in_slots, text_slices,
 from starling.session import scratch_root
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-RARE_SHARE, RARE_COUNT, RARE_RATIO = 0.001, 10, 4
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -44,12 +43,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
                        text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row (``key``, ``item``, ``score``, ``start``, ``end``) for each document that holds a benchmark item or an edited copy.
 
-    An n-gram of an item is a seed if it is rare in the corpus: in a small share
-    of all documents, or not much more common than most n-grams of the item, as
-    a passage that leaked into very many documents is. Every document that
-    shares a seed is aligned with the item around the seed's diagonal. The score
-    is the alignment's share of a perfect copy's; ``start`` and ``end`` are word
-    positions in the text.
+    Every n-gram of an item is a seed, however common it is: a copy that leaked
+    into very many documents makes its own n-grams common. Every document that
+    shares a seed is aligned with the item around the seed's diagonal, unless
+    too few of the item's words stand there. The score is the alignment's share
+    of a perfect copy's; ``start`` and ``end`` are word positions in the text.
 
     Items with fewer words than ``gram`` are too short to tell a copy from
     chance and are left out, as are null ids and texts on both sides. Rows that
@@ -91,13 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
                 pa.array((at[once] - words.first()[row[once]]).astype(np.int64))], names=["doc", "gram", "at"])
 
     hits = side.mapInArrow(shared, f"doc {doc_kind}, gram long, at long").checkpoint()
-    common = hits.groupBy("gram").count()
-    counted = grams.join(common, "gram", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    usual = counted.groupBy("item").agg(F.median("count").alias("usual"))
-    most = max(RARE_COUNT, RARE_SHARE * side.count())
-    seeds = (counted.join(usual, "item").where(F.col("count") <= F.greatest(F.lit(most), RARE_RATIO * F.col("usual")))
-             .select("gram", "item", "place"))
-    pairs = (hits.join(seeds, "gram").groupBy("doc", "item")
+    pairs = (hits.join(grams.select("gram", "item", "place"), "gram").groupBy("doc", "item")
              .agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts")))
     words = grams.groupBy("item").agg(F.max("words").alias("words"))
     wanted = pairs.join(words, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "shifts", "words")).alias("tests"))

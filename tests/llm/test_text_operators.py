@@ -114,6 +114,14 @@ def test_contamination_finds_copies_and_edits_only(docs, spark):
     assert rows[len(ODD) + 1, 7].score == 1 and rows[len(ODD) + 1, 7].start == 300 and rows[len(ODD) + 1, 7].end == 340
 
 
+def test_an_edited_copy_in_many_documents_is_found_in_all(docs, spark):
+    item = prose(60, 40)
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(item.split()))
+    texts = [f"{prose(200 + i, 20)} {edited} {prose(300 + i, 20)}" for i in range(15)] + [prose(61, 80)]
+    found = find_contamination(docs(*texts), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 16))
+
+
 def test_repeated_blocks_go_from_later_documents_only(docs):
     passage, short = prose(20, 60), prose(21, 12)
     texts = [*ODD, f"{prose(22, 80)} {passage}. {prose(23, 80)}", f"{prose(24, 5)}\n{passage}, {prose(25, 40)}", passage,
