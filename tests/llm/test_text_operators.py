@@ -142,6 +142,13 @@ def test_repeats_go_though_an_earlier_document_holds_an_edited_copy(docs):
         assert [r.removed_words for r in drop_repeated_blocks(docs(*texts)).orderBy("doc_id").collect()] == [0, 0, 52]
 
 
+def test_repeats_go_from_texts_with_short_lines(docs):
+    words = prose(70, 90).split()
+    listed = "\n".join(" ".join(words[i : i + 2]) for i in range(0, 90, 2))
+    texts = [f"{prose(71, 20)}\n{listed}", f"{listed}\n{prose(72, 20)}", f"{prose(73, 20)} {' '.join(words)}"]
+    assert [r.removed_words for r in drop_repeated_blocks(docs(*texts)).orderBy("doc_id").collect()] == [0, 90, 90]
+
+
 def test_common_blocks_are_all_repeated_passages():
     draw = np.random.default_rng(6)
     for _ in range(200):
