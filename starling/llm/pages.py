@@ -21,6 +21,11 @@ from starling.llm.words import text_slices
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript title svg math iframe object select button textarea canvas audio video datalist".split())
+IN_HEAD = set("head html base basefont bgsound link meta noframes noscript script style template title".split())
+DRAWN = {"svg", "math"}
+IN_DRAWN = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+NOT_DRAWN = set("""blockquote body center dd div dl dt h1 h2 h3 h4 h5 h6 hr img li menu ol p pre table ul
+    b big br code em i s small span strike strong sub sup tt u var""".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr br input""".split())
 CLOSES = {
@@ -80,23 +85,38 @@ class Page(HTMLParser):
             if tag in stop:
                 return
 
+    def _end_hidden(self, tag: str) -> None:
+        """End hidden elements that were left open, if ``tag`` cannot start inside them."""
+        if tag == "body" or (self.hidden == ["head"] and tag not in IN_HEAD):
+            self.hidden = []
+        elif tag in ("button", "select") and tag in self.hidden:
+            del self.hidden[self.hidden.index(tag) :]
+        elif tag in NOT_DRAWN:
+            at = next((i for i in range(len(self.hidden) - 1, -1, -1) if self.hidden[i] in DRAWN | IN_DRAWN), None)
+            if at is not None and self.hidden[at] in DRAWN:
+                del self.hidden[at:]
+        if self.hidden and tag in CLOSES and not SCOPES.union(CLOSES).intersection(self.hidden):
+            around = next((self.tag[i] for i in reversed(self.open) if self.tag[i] in CLOSES[tag] | SCOPES), None)
+            if around in CLOSES[tag]:
+                self.hidden = []
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if tag in HIDDEN:
+            self._end_hidden(tag)
+        if self.hidden:
+            if tag not in VOID and tag not in INLINE:
                 self.hidden.append(tag)
-            elif tag == "body":
-                self.hidden = []
-            else:
-                return
-        elif tag in HIDDEN:
+            return
+        if tag in HIDDEN:
             self.hidden.append(tag)
-        elif tag in INLINE:
+            return
+        if tag in INLINE:
             if tag == "a":
                 self.links += 1
             elif tag == "br":
                 self.parts.append(" ")
             return
-        if self.hidden or tag in VOID:
+        if tag in VOID:
             return
         self._end_run()
         self.links = 0
@@ -111,20 +131,27 @@ class Page(HTMLParser):
         if tag in VOID or tag in INLINE:
             self.handle_starttag(tag, attrs)
             if tag == "a":
-                self.links -= 1
-        elif tag not in HIDDEN:
+                self.links = max(0, self.links - 1)
+        elif tag not in HIDDEN and not DRAWN.intersection(self.hidden):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.hidden:
+            del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag) :]
+            return
         if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag) :]
-        elif tag == "a":
+            # The block around a hidden element closes, so the element was left open.
+            if tag in INLINE or all(self.tag[i] != tag for i in self.open[1:]):
+                return
+            self.hidden = []
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
             self._leave({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.parts.append(data)
             if self.links:

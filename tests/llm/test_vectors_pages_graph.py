@@ -52,3 +52,13 @@ def test_pages_without_their_surroundings(spark):
     body = text.strip()
     assert found[0] == f"A & B {body} xy z {body}" and found[1] == f"{body} {body}"
     assert [found[i] for i in range(2, 6)] == [""] * 4
+
+
+def test_text_after_hidden_elements_that_were_left_open(spark):
+    body = ("One sentence of the story, long enough to read. " * 4).strip()
+    pages = [f"<html><head><title>T</title><article><p>{body}</p></article>", f"<head><meta charset=utf-8><title>T</title><article><p>{body}</article>"]
+    pages += [f"<body><article><div><{tag}>Menu</div><p>{body}</p></article>" for tag in ("button", "object", "svg", "select", "video")]
+    pages += [f"<article><svg><path d=x /><p>{body}</p></article>", f"<article><p><button><div>a</div>b</button>{body}</p></article>",
+              f"<article><svg><svg></svg><text>no</text></svg><p>{body}</p></article>"]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    assert [r.text for r in extract_pages(table).orderBy("page_id").collect()] == [body] * len(pages)
