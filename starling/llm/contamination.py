@@ -80,19 +80,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
             words = words_of(batch.column("text"))
             found, at = gram_hashes(words.hash, words.row, gram)
             hit = in_slots(slots, found)
-            found, at = found[hit], at[hit]
-            row = words.row[at]
-            order = np.lexsort((at, found, row))
+            found, row = found[hit], words.row[at[hit]]
+            order = np.lexsort((found, row))
             once = order[np.append(True, (row[order][1:] != row[order][:-1]) | (found[order][1:] != found[order][:-1]))[: len(order)]]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc").take(pa.array(row[once])), pa.array(found[once].view(np.int64)),
-                pa.array((at[once] - words.first()[row[once]]).astype(np.int64))], names=["doc", "gram", "at"])
+                batch.column("doc").take(pa.array(row[once])), pa.array(found[once].view(np.int64))], names=["doc", "gram"])
 
-    hits = side.mapInArrow(shared, f"doc {doc_kind}, gram long, at long").checkpoint()
-    pairs = (hits.join(grams.select("gram", "item", "place"), "gram").groupBy("doc", "item")
-             .agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts")))
+    hits = side.mapInArrow(shared, f"doc {doc_kind}, gram long")
+    pairs = hits.join(grams.select("gram", "item").distinct(), "gram").select("doc", "item").distinct()
     words = grams.groupBy("item").agg(F.max("words").alias("words"))
-    wanted = pairs.join(words, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "shifts", "words")).alias("tests"))
+    wanted = pairs.join(words, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "words")).alias("tests"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -102,9 +99,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
             tests = batch.column("tests")
             for row in range(batch.num_rows):
                 body = words.hash[first[row] : first[row + 1]]
+                seeds = _sorted_grams(body, gram)
                 for test in tests[row].as_py():
                     copy = np.array(test["words"], np.int64).view(np.uint64)
-                    best = max(_around(body, copy, sorted(test["shifts"]), threshold), default=(0, 0, 0))
+                    best = max(_around(body, copy, _shifts(*seeds, copy, gram), threshold), default=(0, 0, 0))
                     if best[0] >= threshold * MATCH * len(copy):
                         found.append((row, test["item"], best[0] / (MATCH * len(copy)), best[1], best[2]))
             rows, items, scores, starts, ends = zip(*found) if found else ([],) * 5
@@ -118,6 +116,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
     return best.select(F.col("doc").alias(key), F.col("item").alias(item), "best.*")
 
 
+def _sorted_grams(body: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one text in order of their hashes, and the place of each."""
+    grams, at = gram_hashes(body, np.zeros(len(body), np.int64), gram)
+    order = np.argsort(grams)
+    return grams[order], at[order]
+
+
+def _shifts(grams: np.ndarray, at: np.ndarray, copy: np.ndarray, gram: int) -> list[int]:
+    """Diagonals of all places where the text holds an n-gram of ``copy``, ascending."""
+    wanted, place = gram_hashes(copy, np.zeros(len(copy), np.int64), gram)
+    low, high = np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, side="right")
+    return np.unique(np.concatenate([at[a:b] - p for a, b, p in zip(low, high, place) if a < b] or [at[:0]])).tolist()
+
+
 def _around(body: np.ndarray, copy: np.ndarray, shifts: list[int], threshold: float) -> Iterator[tuple[int, int, int]]:
     """Alignments in the stretches of ``body`` around the diagonals; stretches without enough common words are passed over."""
     slack = len(copy) // 2 + 2

@@ -122,6 +122,15 @@ def test_an_edited_copy_in_many_documents_is_found_in_all(docs, spark):
     assert sorted(r.doc_id for r in found) == list(range(1, 16))
 
 
+def test_a_copy_is_found_after_fragments_of_the_item(docs, spark):
+    words = prose(80, 40).split()
+    edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(words))
+    fragments = f" {prose(81, 90)} ".join(" ".join(words[i : i + 10]) for i in range(0, 40, 10))
+    tests = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = find_contamination(docs(f"{fragments} {prose(82, 90)} {edited}", fragments), tests).collect()
+    assert [(r.doc_id, r.start) for r in found] == [(1, 400)]
+
+
 def test_repeated_blocks_go_from_later_documents_only(docs):
     passage, short = prose(20, 60), prose(21, 12)
     texts = [*ODD, f"{prose(22, 80)} {passage}. {prose(23, 80)}", f"{prose(24, 5)}\n{passage}, {prose(25, 40)}", passage,
