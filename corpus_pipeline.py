@@ -33,10 +33,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group; rows without an id stay."""
-    groups = simhash_groups(docs.where("doc_id is not null"), shingle=3, distance=2)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each SimHash group; rows without an id stay.
+
+    Different texts that share an id are documents of their own: each stays
+    unless its group has another that comes first.
+    """
+    row = F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    named = docs.where("doc_id is not null").withColumn("__row", row)
+    groups = simhash_groups(named, shingle=3, distance=2, key="__row")
+    others = groups.where("__row <> component_id").select("__row").distinct()
+    named = named.join(others, "__row", "left_anti").dropDuplicates(["__row"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))
 
 
