@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import sqrt
 
 import numpy as np
@@ -69,27 +70,8 @@ def _in_order(a: np.ndarray, b: np.ndarray, reach: float) -> Iterator[tuple[slic
             stack += [(a0, a1, b0, middle), (a0, a1, middle, b1)]
 
 
-def embedding_links(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """One row per input row: ``key``, ``n_links``, ``component_id`` and ``kept``.
-
-    Two rows are linked if the cosine of their vectors, in double precision, is
-    ``threshold`` or more. ``n_links`` counts the other rows linked directly;
-    the component is the smallest key reachable, and ``kept`` marks it. Null and
-    zero vectors, vectors with null or non-finite components and vectors of
-    another length than most link with nothing. Rows with equal vectors form one
-    class, which is compared once. Only the two named columns are read.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be over 0 and at most 1")
-    scratch_root(vectors.sparkSession)
-    picked = vectors.select(F.col(key).alias("__key"), F.col(vector).alias("value"))
-    finite = F.forall("value", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    usable = picked.where(finite & F.exists("value", lambda x: x != 0))
-    common = usable.groupBy(F.size("value").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
-    usable = usable.where(F.size("value") == size)
-    classes = (usable.groupBy("value").agg(F.min("__key").alias("least"), F.count("*").alias("weight"))
-               .withColumn("id", F.xxhash64("value")).checkpoint())
+def _links(classes: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links between classes of vectors that all have ``size`` components."""
     directions = _principal(classes, size)
     reach = sqrt(max(0.0, 2 - 2 * threshold)) + 1e-7
 
@@ -120,7 +102,31 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, key: str = "vec
     offsets = sorted(c for c in (x + y * CELL_BASE for x, y in near) if c > 0)
     kind = classes.schema["value"].dataType.simpleString()
     placed = classes.mapInArrow(place, f"cell long, id long, weight long, value {kind}")
-    links = near_links(placed, offsets, compare).checkpoint()
+    return near_links(placed, offsets, compare)
+
+
+def embedding_links(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """One row per input row: ``key``, ``n_links``, ``component_id`` and ``kept``.
+
+    Two rows are linked if the cosine of their vectors, in double precision, is
+    ``threshold`` or more. ``n_links`` counts the other rows linked directly;
+    the component is the smallest key reachable, and ``kept`` marks it. Null and
+    zero vectors and vectors with null or non-finite components link with
+    nothing. Vectors of different lengths are never linked, and each length is
+    joined by itself. Rows with equal vectors form one class, which is compared
+    once. Only the two named columns are read.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be over 0 and at most 1")
+    scratch_root(vectors.sparkSession)
+    picked = vectors.select(F.col(key).alias("__key"), F.col(vector).alias("value"))
+    finite = F.forall("value", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    usable = picked.where(finite & F.exists("value", lambda x: x != 0))
+    classes = (usable.groupBy("value").agg(F.min("__key").alias("least"), F.count("*").alias("weight"))
+               .withColumn("id", F.xxhash64("value")).checkpoint())
+    lengths = classes.groupBy(F.size("value").alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = [_links(classes.where(F.size("value") == x["size"]), x["size"], threshold).checkpoint() for x in lengths]
+    links = reduce(DataFrame.union, found) if found else classes.sparkSession.createDataFrame([], "id long, link long, n long")
     nodes = components(links.select(F.col("id").alias("a"), F.col("link").alias("b"))).withColumnRenamed("node", "id")
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     known = (classes.join(counts, "id", "left").join(nodes, "id", "left")

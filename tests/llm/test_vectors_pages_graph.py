@@ -62,3 +62,10 @@ def test_text_after_hidden_elements_that_were_left_open(spark):
               f"<article><svg><svg></svg><text>no</text></svg><p>{body}</p></article>"]
     table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     assert [r.text for r in extract_pages(table).orderBy("page_id").collect()] == [body] * len(pages)
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.01], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [2.0], [3.0], [-1.0]]
+    found = embedding_links(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
+    assert [r.component_id for r in found] == [0, 0, 2, 2, 4, 4, 6, 7, 7, 9]
+    assert [r.n_links for r in found] == [1, 1, 1, 1, 1, 1, 0, 1, 1, 0]
