@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.contamination import find_contamination
+from starling.llm.dialogue import audit_conversations, repair_conversations
 from starling.llm.licenses import PHRASE, scan_licenses
 from starling.llm.linededup import drop_repeated_blocks
 from starling.llm.packing import pack_tokens
@@ -98,3 +102,35 @@ def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(_table(spark, sf_dir, "documents"), shingle=3, distance=2).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each ``conv_id`` of ``conversations``, with turns or without."""
+    kind = turns.schema["conv_id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_id, open_hash = None, None
+        for batch in batches:
+            ids, hashes = [], []
+            for conv, position, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "position", "role", "text"))):
+                if position == 0:
+                    if open_hash:
+                        ids.append(open_id)
+                        hashes.append(open_hash.hexdigest())
+                    open_id, open_hash = conv, hashlib.sha256()
+                else:
+                    open_hash.update(b"\n")
+                open_hash.update(f"{role}:{text}".encode())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("conv_id").type), pa.array(hashes, pa.string())], names=["conv_id", "digest"])
+            last = batch.schema.field("conv_id").type
+        if open_hash:
+            yield pa.RecordBatch.from_arrays([pa.array([open_id], last), pa.array([open_hash.hexdigest()])], names=["conv_id", "digest"])
+
+    audits = audit_conversations(turns).checkpoint()
+    digests = repair_conversations(turns, audits).mapInArrow(digest, f"conv_id {kind}, digest string")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    every = conversations.select(F.col("conv_id").alias("id")).distinct()
+    reported = every.join(audits, F.col("id").eqNullSafe(F.col("conv_id")), "left").drop("conv_id")
+    return (reported.join(digests, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+            .select(F.col("id").alias("conv_id"), *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts),
+                    F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
