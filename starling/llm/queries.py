@@ -14,6 +14,7 @@ from starling.llm.contamination import find_contamination
 from starling.llm.dialogue import audit_conversations, repair_conversations
 from starling.llm.licenses import PHRASE, scan_licenses
 from starling.llm.linededup import drop_repeated_blocks
+from starling.llm.multiset import fingerprint_texts, likeness, written
 from starling.llm.packing import pack_tokens
 from starling.llm.pages import extract_pages
 from starling.llm.personal import BASE_KINDS, find_personal_data
@@ -134,3 +135,17 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
     return (reported.join(digests, F.col("id").eqNullSafe(F.col("conv_id")), "left")
             .select(F.col("id").alias("conv_id"), *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts),
                     F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
+
+
+def fingerprint_versions(docs: DataFrame) -> DataFrame:
+    """Fingerprints of each document's ``text`` and ``edited`` text, and how alike they and the document ``next_id`` look."""
+    version = lambda number, text: F.struct(F.struct("doc_id", F.lit(number).alias("version")).alias("key"), F.col(text).alias("text"))
+    texts = docs.select(F.inline(F.array(version(0, "text"), version(1, "edited"))))
+    prints = fingerprint_texts(texts, key="key").select("key.*", "fingerprint").checkpoint()
+    own, edited = (prints.where(f"version = {v}").select("doc_id", F.col("fingerprint").alias(n)) for v, n in ((0, "own"), (1, "changed")))
+    after = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("after"))
+    facts = docs.select("doc_id", "next_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                        F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"))
+    return facts.join(own, "doc_id").join(edited, "doc_id").join(after, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"))
