@@ -14,11 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_HASHES = 4  # two lanes each
-SIGN_HASHES = 2  # 64 lanes each
-EXACT_LANES, SIGN_LANES = 2 * EXACT_HASHES, 64 * SIGN_HASHES
+EXACT_HASHES = 2  # two lanes each
+EXACT_LANES, SIGN_LANES = 2 * EXACT_HASHES, 64
 EXACT_BITS, SIGN_BITS = 32, 16
-WORD = r"\S{1,16}"  # longer words are cut, so a text without blanks has parts too
+LONG_WORD = 32  # longer words are cut, so a text without blanks has parts too
 HALF = (1 << 32) - 1
 ENDS = (1 << 32) + 1
 
@@ -30,28 +29,25 @@ def _long(value: int) -> Column:
 def fingerprint_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """One row (``key``, ``fingerprint`` array of long) for each distinct ``key``.
 
-    Paragraphs end at line feeds; empty ones count. A null text is empty. Rows
-    with the same key are paragraphs of one document. Word sequences near the
-    end of a paragraph are shorter than ``shingle``, so short texts have some too.
+    Paragraphs end at line feeds and words at spaces; empty ones count. A null
+    text is empty. Rows with the same key are paragraphs of one document. The
+    last word sequences of a paragraph are shorter than ``shingle``, so short
+    texts have some too.
     """
-    body = F.coalesce(docs[text], F.lit(""))
-    lines = docs.select(docs[key].alias("key"), F.explode(F.split(body, "\n")).alias("line"))
-    words = F.regexp_extract_all("line", F.lit(f"({WORD})"), F.lit(1))
-    lines = lines.select("key", words.alias("words"), *(F.xxhash64(F.lit(i), "line").alias(f"h{i}") for i in range(EXACT_HASHES)))
-    starts = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
-    later = [F.slice("words", i + 1, F.size("words")) for i in range(1, shingle)]
+    lines = docs.select(docs[key].alias("key"), F.explode(F.split(F.coalesce(docs[text], F.lit("")), "\n")).alias("line"))
+    cut = F.regexp_replace("line", f"([^ ]{{{LONG_WORD}}})(?=[^ ])", "$1 ")
+    words = F.split(F.when(F.col("line").rlike(f"[^ ]{{{LONG_WORD + 1}}}"), cut).otherwise(F.col("line")), " ")
+    lines = lines.select("key", "line", words.alias("words"))
     names = [f"w{i}" for i in range(shingle)]
-    sequences = F.transform(F.arrays_zip(starts, *later), lambda z, i: F.struct(i.alias("at"), z))
-    parts = lines.select("key", *(f"h{i}" for i in range(EXACT_HASHES)), F.inline(sequences).alias("at", "z"))
-    fields = parts.schema["z"].dataType.names
-    parts = parts.select("key", "at", *(f"h{i}" for i in range(EXACT_HASHES)), *(F.col("z")[f].alias(n) for f, n in zip(fields, names)))
-    signs = [F.xxhash64(F.lit(-1 - i), *names).alias(f"s{i}") for i in range(SIGN_HASHES)]
-    parts = parts.select("key", "at", *(f"h{i}" for i in range(EXACT_HASHES)), *signs)
+    later = (F.slice("words", i + 1, F.size("words")) for i in range(1, shingle))
+    # The paragraph itself goes with its first word sequence.
+    parts = lines.select("key", F.inline(F.arrays_zip("words", *later, F.array("line"))).alias(*names, "whole"))
+    parts = parts.select("key", F.xxhash64(*names).alias("signs"), *(
+        F.when(F.col("whole").isNotNull(), F.xxhash64(F.lit(i), "whole")).alias(f"h{i}") for i in range(EXACT_HASHES)))
 
     # Two lanes fit a sum: one in its lower and one in its upper half.
-    whole = lambda part: F.sum(F.when(F.col("at") == 0, part).otherwise(_long(0)))
-    exact = [whole(p) for i in range(EXACT_HASHES) for p in (F.col(f"h{i}").bitwiseAND(_long(HALF)), F.shiftrightunsigned(f"h{i}", 32))]
-    ones = [F.sum(F.shiftrightunsigned(f"s{i}", j).bitwiseAND(_long(ENDS))) for i in range(SIGN_HASHES) for j in range(32)]
+    exact = [F.sum(p) for i in range(EXACT_HASHES) for p in (F.col(f"h{i}").bitwiseAND(_long(HALF)), F.shiftrightunsigned(f"h{i}", 32))]
+    ones = [F.sum(F.shiftrightunsigned("signs", j).bitwiseAND(_long(ENDS))) for j in range(SIGN_LANES // 2)]
     sums = parts.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.array(*exact).alias("exact"), F.array(*ones).alias("ones"))
     signed = lambda count: (2 * count - F.col("n")).bitwiseAND(_long((1 << SIGN_BITS) - 1))
     lanes = F.concat(F.transform("exact", lambda x: x.bitwiseAND(_long(HALF))),
@@ -85,7 +81,8 @@ def _square(lanes: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of word sequences that two fingerprinted texts have in common, from 0 to 1; 1 for equal fingerprints.
 
-    The standard error is about 0.09 for unrelated texts and falls as texts grow alike.
+    A sequence that occurs n times weighs n squared. The standard error is about
+    0.12 for unrelated texts and falls as texts grow alike.
     """
     apart = _square(F.zip_with(a, b, lambda x, y: x - y))
     both = _square(a) + _square(b)
