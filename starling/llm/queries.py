@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm.collocations import mine_phrases
 from starling.llm.contamination import find_contamination
 from starling.llm.dialogue import audit_conversations, repair_conversations
 from starling.llm.licenses import PHRASE, scan_licenses
@@ -149,3 +150,8 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     return facts.join(own, "doc_id").join(edited, "doc_id").join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, to merge them or to spot boilerplate."""
+    return mine_phrases(_table(spark, sf_dir, "documents"))

@@ -83,11 +83,11 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """All words of a text array."""
+def words_of(texts: pa.Array, letters: np.ndarray = IS_WORD) -> Words:
+    """All words of a text array; ``letters`` tells for each byte whether it belongs to a word."""
     data, offsets = text_buffers(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1] = letters[data]
     edge = inside[1:] != inside[:-1]
     # A word also ends where its row ends, though the next row may go on with a letter.
     inner = offsets[1:-1]
@@ -157,3 +157,27 @@ def filled_slots(rows: DataFrame, column: str) -> np.ndarray:
 
 def in_slots(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
     return slots[(values & np.uint64(SLOTS - 1)).astype(np.int64)]
+
+
+MAX_FILTER_BITS = 1 << 27
+
+
+class Filter:
+    """A set of 64-bit values as one bit per hash slot: no value of the set is missed, and few others pass.
+
+    It has at least eight bits per value up to ``MAX_FILTER_BITS`` (16 MB). Beyond
+    that more strangers pass, so what follows must tell them apart itself.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        size = min(MAX_FILTER_BITS, 1 << max(10, int(8 * rows.count()).bit_length()))
+        self.mask = np.uint64(size - 1)
+        slot = F.col(column).bitwiseAND(F.lit(size - 1).cast("long"))
+        words = (rows.select(slot.alias("slot")).select(F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 as int))").alias("bit"))
+                 .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+        self.bits = np.zeros(size >> 6, np.uint64)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def passes(self, values: np.ndarray) -> np.ndarray:
+        slot = values & self.mask
+        return (self.bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
