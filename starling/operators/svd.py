@@ -1,61 +1,78 @@
 """Low-rank approximation of the users x businesses mean-rating matrix.
 
 Cells are ``(user_index, business_index, rating)``; unrated cells are zero
-and nothing is centred. Two solvers:
+and nothing is centred. All vectors are tables with one row per user or
+business, and only matrices of some hundred rows reach the driver. Two solvers:
 
-- :func:`exact_svd` calls MLlib's ``IndexedRowMatrix.computeSVD``: ARPACK
-  on the Gramian, with each Gramian-vector product a distributed pass over the
-  sparse rows. Only V (businesses x k) and the singular values live on the
-  driver; U stays distributed.
+- :func:`exact_svd` is block Lanczos iteration with full reorthogonalisation
+  (Golub and Underwood, 1977). It goes on until the wanted triplets are exact.
 - :func:`randomized_singular_values` is randomised subspace iteration
-  (Halko, Martinsson and Tropp, 2011) written as joins and aggregations over
-  the cells. Only k+p by k+p matrices reach the driver, so it suits matrices
-  whose business count is too large for V to fit there.
+  (Halko, Martinsson and Tropp, 2011): a fixed number of passes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.mllib.linalg import SparseVector, VectorUDT
-from pyspark.mllib.linalg.distributed import IndexedRowMatrix
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starling.operators.factors import dot
 from starling.session import bucketed_table, scratch_root
 
+USER, ITEM = "user_index", "business_index"
 
-def matrix_rows(cells: DataFrame, n_cols: int) -> IndexedRowMatrix:
-    """One sparse row per user, cached on the JVM side for the solver's repeated passes.
 
-    A row holds at most one entry per business, so its size is bounded by the
-    business count, the same bound as V on the driver.
-    """
-    spark = cells.sparkSession
-    grouped = cells.groupBy("user_index").agg(
-        F.sort_array(F.collect_list(F.struct("business_index", "rating"))).alias("entries"))
+class RatingMatrix:
+    """The cells, written once bucketed by business and once by user, for products that read them in place.
 
-    def to_row(r):
-        idx = [int(e[0]) for e in r["entries"]]
-        val = [float(e[1]) for e in r["entries"]]
-        return (int(r["user_index"]), SparseVector(n_cols, idx, val))
+    A key with more than one bucket's share of the cells is split into parts by
+    the other index, and its factors go to every part. There are fewer such keys
+    than buckets, so their list is always small.
+    """
 
-    schema = T.StructType([T.StructField("index", T.LongType(), False),
-                           T.StructField("vector", VectorUDT(), False)])
-    rows = spark.createDataFrame(grouped.rdd.map(to_row), schema).persist()
-    rows.count()
-    return IndexedRowMatrix(rows, numCols=n_cols)
+    def __init__(self, cells: DataFrame):
+        self.buckets = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cells = cells.select(USER, ITEM, "rating").where("rating <> 0")
+        share = max(1, math.ceil(cells.count() / self.buckets))
+        self.heavy, self.cells = {}, {}
+        for key, other in ((ITEM, USER), (USER, ITEM)):
+            parts = F.ceil(F.col("count") / share).cast("int").alias("parts")
+            heavy = cells.groupBy(key).count().where(F.col("count") > share).select(key, parts).collect()
+            self.heavy[key] = F.broadcast(cells.sparkSession.createDataFrame(heavy, f"{key} long, parts int"))
+            part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+            split = cells.join(self.heavy[key], key, "left").select(USER, ITEM, part, "rating")
+            self.cells[key] = bucketed_table(split, [key, "part"], self.buckets, f"svd_cells_by_{key}")
+
+    def times(self, factors: DataFrame, by: str, width: int) -> DataFrame:
+        """Sparse product: for each index other than ``by``, the sum over its cells of rating x factors[by].
+
+        Partial sums are combined before the shuffle, so a key with many cells
+        costs one row per task.
+        """
+        out = USER if by == ITEM else ITEM
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+        spread = factors.join(self.heavy[by], by, "left").select(by, parts, F.col("features").alias("_f"))
+        joined = self.cells[by].join(spread, [by, "part"])
+        return joined.groupBy(out).agg(F.array(*(F.sum(F.col("_f")[i] * F.col("rating")) for i in range(width))).alias("features"))
 
 
 # Share of the largest sigma below which double precision cannot tell one from zero.
 SIGMA_FLOOR = 1e-13
+# Lanczos stops when no wanted eigenpair is off by more than this share of the largest eigenvalue.
+RESIDUAL = 1e-10
+EXTRA = 25
+MAX_STEPS = 60
+
 
+class NotConvergedError(RuntimeError):
+    """The iteration reached its last step before its result was exact."""
 
-def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25, rcond: float = 1e-9):
+
+def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25):
     """Top singular triplets: ``(sigmas, user_factors, item_factors)``.
 
     ``k`` is reduced to min(k, n_rows, n_cols) and the returned sigmas are
@@ -63,24 +80,77 @@ def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25, rcond: fl
     features = u * sigma)`` and ``item_factors`` ``(business_index, features =
     v)``, so a cell's approximation is their dot product.
 
-    Each sigma is the norm of its column of user factors. The eigenvalues
-    behind the solver's own values lose half of the digits near zero, so a
-    matrix of lower rank than ``k`` would get small sigmas instead of zeros.
+    Each step multiplies the newest block of vectors by the matrix and its
+    transpose, makes the result orthogonal to all earlier blocks and adds it to
+    them. The wanted vectors are combinations of these blocks.
     """
     spark = cells.sparkSession
+    scratch_root(spark)
     k_eff = max(0, min(k, n_rows, n_cols))
-    if k_eff == 0:
-        empty_u = spark.createDataFrame([], "user_index long, features array<double>")
-        empty_v = spark.createDataFrame([], "business_index long, features array<double>")
-        return [], empty_u, empty_v
-    v = matrix_rows(cells, n_cols).computeSVD(k_eff, computeU=False, rCond=rcond).V.toArray()
-    r = v.shape[1]
-    items = spark.createDataFrame(
-        [(j, row.tolist()) for j, row in enumerate(v)], "business_index long, features array<double>")
-    users = _multiply(cells, items, "business_index", "user_index", r).persist()
-    squares = users.agg(*(F.sum(F.col("features")[i] ** 2).alias(f"s{i}") for i in range(r))).first()
+    matrix = RatingMatrix(cells) if k_eff else None
+    businesses = matrix.cells[ITEM].select(ITEM).distinct() if k_eff else None
+    if k_eff == 0 or businesses.isEmpty():
+        none = (spark.createDataFrame([], f"{key} long, features array<double>") for key in (USER, ITEM))
+        return [0.0] * k_eff, *none
+    width = min(k_eff + EXTRA, businesses.count())
+    start = businesses.select(ITEM, _gaussian(1, ITEM, width).alias("features"))
+    basis, _ = _extend(None, start, 0, width)
+    sizes, columns = [width], []
+    for _ in range(MAX_STEPS):
+        done, width = sum(sizes), sizes[-1]
+        newest = basis.select(ITEM, F.slice("features", done - width + 1, width).alias("features"))
+        product = matrix.times(matrix.times(newest, ITEM, width), USER, width)
+        basis, column = _extend(basis, product, done, width)
+        columns.append(column)
+        small = np.zeros((done, done))
+        for at, (size, c) in enumerate(zip(sizes, columns)):
+            first = sum(sizes[:at])
+            rows = min(len(c), done)
+            small[:rows, first : first + size] = c[:rows]
+        values, vectors = np.linalg.eigh((small + small.T) / 2)
+        top = np.argsort(values)[::-1][:k_eff]
+        off = np.linalg.norm(column[done:] @ vectors[done - width :, top], axis=0)
+        if len(column) == done or off.max() <= RESIDUAL * values[-1]:
+            break
+        sizes.append(len(column) - done)
+    else:
+        raise NotConvergedError(f"singular vectors are not exact after {MAX_STEPS} steps")
+    own = basis.select(ITEM, F.slice("features", 1, done).alias("features"))
+    items = _times_matrices(own, ITEM, [vectors[:, top]]).checkpoint()
+    users = matrix.times(items, ITEM, len(top)).checkpoint()
+    # The norms of the user factors keep digits near zero that the eigenvalues lose.
+    squares = users.agg(*(F.sum(F.col("features")[i] ** 2).alias(f"s{i}") for i in range(len(top)))).first()
     sigmas = sorted((math.sqrt(x or 0.0) for x in squares), reverse=True)
-    return [x if x > SIGMA_FLOOR * sigmas[0] else 0.0 for x in sigmas] + [0.0] * (k_eff - r), users, items
+    return [x if x > SIGMA_FLOOR * sigmas[0] else 0.0 for x in sigmas] + [0.0] * (k_eff - len(top)), users, items
+
+
+def _extend(basis: DataFrame | None, block: DataFrame, done: int, width: int) -> tuple[DataFrame, np.ndarray]:
+    """Append ``block`` to an orthonormal ``basis`` of ``done`` columns, made orthonormal itself.
+
+    Also returns the old block's coefficients in the new basis. Directions that
+    the basis holds already are left out, so the new one may have few columns
+    more, or none. The second pass removes what rounding left over in the first.
+    """
+    if basis is not None:
+        filled = F.coalesce(block["features"], F.array_repeat(F.lit(0.0), width))
+        block = basis.join(block, ITEM, "left").select(basis[ITEM], F.concat(basis["features"], filled).alias("features"))
+    block = block.checkpoint()
+    coefficients, changes = np.eye(done + width)[:, done:], []
+    for turn in range(2):
+        cross = _cross(_times_matrices(block, ITEM, changes), done + width, width)
+        inner, own = cross[:done], cross[done:]
+        values, vectors = np.linalg.eigh(own - inner.T @ inner)
+        # The first pass cannot see below the rounding of the block's own size; the second works on unit vectors.
+        kept = values > (max(1e-14 * np.trace(own), 1e-300) if turn == 0 else 0.25)
+        root = np.sqrt(values[kept])
+        change = np.vstack([-inner @ vectors[:, kept] / root, vectors[:, kept] / root])
+        back = (vectors[:, kept] * root).T
+        coefficients = np.vstack([coefficients[:done] + inner @ coefficients[done:], back @ coefficients[done:]])
+        changes.append(np.hstack([np.eye(done + width)[:, :done], change]))
+        width = int(kept.sum())
+        if not width:
+            break
+    return _times_matrices(block, ITEM, changes), coefficients
 
 
 def reconstruct(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,62 +182,55 @@ def _gaussian(seed: int, key: str, width: int) -> F.Column:
     )
 
 
-def _multiply(cells: DataFrame, factors: DataFrame, by: str, out: str, width: int) -> DataFrame:
-    """Sparse product: rows of ``out`` = sum over cells of rating x factors[by].
-
-    Each cell emits ``width`` partial sums, combined map-side per key, so a
-    key holding many cells costs one partial row per map task.
-    """
-    joined = cells.join(factors.select(by, F.col("features").alias("_f")), by)
-    sums = [F.sum(F.col("_f")[i] * F.col("rating")) for i in range(width)]
-    return joined.groupBy(out).agg(F.array(*sums).alias("features"))
-
+def _rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
-def _gram(block: DataFrame, width: int) -> np.ndarray:
-    """X^T X of a tall array-column table, one partial product per partition."""
-    def partial(batches):
-        acc = np.zeros((width, width))
-        for pdf in batches:
-            if len(pdf):
-                x = np.vstack(pdf["features"].to_numpy())
-                acc += x.T @ x
-        yield pd.DataFrame({"g": [acc.reshape(-1).tolist()]})
 
-    parts = block.select("features").mapInPandas(partial, "g array<double>").collect()
-    total = np.zeros((width, width))
-    for row in parts:
-        total += np.asarray(row["g"]).reshape(width, width)
-    return total
+def _cross(block: DataFrame, width: int, last: int) -> np.ndarray:
+    """X^T Y of a tall array-column table X and its ``last`` columns Y; partial products are summed by Spark."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, last))
+        for batch in batches:
+            if batch.num_rows:
+                x = _rows(batch.column("features"))
+                total += x.T @ x[:, width - last :]
+        cells = np.arange(total.size)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.reshape(-1))], names=["cell", "value"])
 
+    parts = block.select("features").mapInArrow(partial, "cell long, value double")
+    found = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(width * last)
+    total[found["cell"].to_numpy()] = found["value"].to_numpy()
+    return total.reshape(width, last)
 
-def _times_matrix(block: DataFrame, key: str, m: np.ndarray) -> DataFrame:
-    """Rows of ``block`` multiplied by a small driver-side matrix ``m``."""
-    flat = m.reshape(-1).tolist()
-    rows, cols = m.shape
 
-    def apply(batches):
-        mat = np.asarray(flat).reshape(rows, cols)
-        for pdf in batches:
-            if len(pdf):
-                x = np.vstack(pdf["features"].to_numpy()) @ mat
-                yield pd.DataFrame({key: pdf[key].to_numpy(), "features": list(x)})
+def _times_matrices(block: DataFrame, key: str, matrices: list[np.ndarray]) -> DataFrame:
+    """Rows of ``block`` multiplied by small matrices from the driver, one after the other."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _rows(batch.column("features"))
+                for m in matrices:
+                    x = x @ m
+                offsets = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
+                yield pa.RecordBatch.from_arrays([batch.column(key), pa.ListArray.from_arrays(offsets, x.reshape(-1))], names=[key, "features"])
 
-    return block.mapInPandas(apply, f"{key} long, features array<double>")
+    return block.select(key, "features").mapInArrow(apply, f"{key} long, features array<double>")
 
 
 def _orthonormal(block: DataFrame, key: str, width: int, passes: int = 1) -> DataFrame:
     """Orthonormalise the columns of a tall block by CholeskyQR (twice gives full accuracy)."""
     for _ in range(passes):
-        g = _gram(block, width)
+        g = _cross(block, width, width)
         g += np.eye(width) * 1e-300
         try:
             r = np.linalg.cholesky(g).T
         except np.linalg.LinAlgError:
             w, vecs = np.linalg.eigh(g)
             w = np.where(w > w.max() * 1e-14, w, np.inf)
-            block = _times_matrix(block, key, vecs / np.sqrt(w)).checkpoint()
+            block = _times_matrices(block, key, [vecs / np.sqrt(w)]).checkpoint()
             continue
-        block = _times_matrix(block, key, np.linalg.inv(r)).checkpoint()
+        block = _times_matrices(block, key, [np.linalg.inv(r)]).checkpoint()
     return block
 
 
@@ -183,25 +246,15 @@ def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: in
     if k_eff == 0:
         return []
     width = min(k_eff + oversample, n_rows, n_cols)
-    # The matrix is read 2 x (power_iters + 1) times, alternately joined on
-    # its row and its column index: one copy bucketed by each avoids
-    # reshuffling the cells on every product.
-    cells = cells.select("user_index", "business_index", "rating")
-    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_item = bucketed_table(cells, "business_index", parts, "svd_cells_by_business")
-    by_user = bucketed_table(cells, "user_index", parts, "svd_cells_by_user")
-    omega = (by_item.select("business_index").distinct()
-             .select("business_index", _gaussian(seed, "business_index", width).alias("features")))
-    q = _orthonormal(_multiply(by_item, omega, "business_index", "user_index", width).checkpoint(),
-                     "user_index", width)
+    matrix = RatingMatrix(cells)
+    omega = matrix.cells[ITEM].select(ITEM).distinct().select(ITEM, _gaussian(seed, ITEM, width).alias("features"))
+    q = _orthonormal(matrix.times(omega, ITEM, width).checkpoint(), USER, width)
     for _ in range(power_iters):
-        z = _orthonormal(_multiply(by_user, q, "user_index", "business_index", width).checkpoint(),
-                         "business_index", width)
-        q = _orthonormal(_multiply(by_item, z, "business_index", "user_index", width).checkpoint(),
-                         "user_index", width)
-    q = _orthonormal(q, "user_index", width, passes=2)
-    b_t = _multiply(by_user, q, "user_index", "business_index", width)
-    eig = np.linalg.eigvalsh(_gram(b_t, width))
+        z = _orthonormal(matrix.times(q, USER, width).checkpoint(), ITEM, width)
+        q = _orthonormal(matrix.times(z, ITEM, width).checkpoint(), USER, width)
+    q = _orthonormal(q, USER, width, passes=2)
+    b_t = matrix.times(q, USER, width)
+    eig = np.linalg.eigvalsh(_cross(b_t, width, width))
     sig = np.sqrt(np.clip(eig[::-1], 0.0, None))[:k_eff]
     values = [float(x) for x in sig] + [0.0] * (k_eff - len(sig))
     return [float(f"{x:.12g}") for x in values]

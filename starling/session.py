@@ -36,8 +36,8 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def bucketed_table(df: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
-    """Write ``df`` bucketed by ``key`` under the scratch root and read it back as a table.
+def bucketed_table(df: DataFrame, key: str | list[str], buckets: int, label: str) -> DataFrame:
+    """Write ``df`` bucketed by ``key`` under the scratch root and read it back.
 
     Joins and aggregations on ``key`` then read the buckets in place instead
     of shuffling the table again, which matters for loop-invariant inputs of
@@ -46,8 +46,12 @@ def bucketed_table(df: DataFrame, key: str, buckets: int, label: str) -> DataFra
     spark = df.sparkSession
     path = new_output_dir(spark, label)
     name = f"{label}_{uuid.uuid4().hex}".replace("-", "_")
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
-    return spark.table(name)
+    keys = [key] if isinstance(key, str) else key
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # The catalog entry has served its purpose; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starling") -> SparkSession:

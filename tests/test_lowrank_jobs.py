@@ -62,3 +62,21 @@ def test_reconstruction_and_errors_match_numpy(spark, sf001):
     known = dict(zip(zip(rows.user_id, rows.business_id), (rows.rating - want) ** 2))
     errors = lowrank.svd_squared_errors(spark, sf001).collect()
     assert errors and all(abs(r.squared_error - known[r.user_id, r.business_id]) < 1e-7 for r in errors)
+
+
+def test_a_hot_business_is_split_over_buckets(spark):
+    cells = spark.createDataFrame([(u, 0 if u % 2 else u, 1.0 + u % 5) for u in range(400)], "user_index long, business_index long, rating double")
+    matrix = svd.RatingMatrix(cells)
+    sizes = [r["count"] for r in matrix.cells["business_index"].where("business_index = 0").groupBy("part").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 80
+    found, _, _ = svd.exact_svd(cells, 400, 400, k=5)
+    dense = np.zeros((400, 400))
+    for u, b, r in cells.collect():
+        dense[u, b] = r
+    assert np.allclose(found, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-10)
+
+
+def test_matrix_without_cells(spark):
+    cells = spark.createDataFrame([], "user_index long, business_index long, rating double")
+    sigmas, users, items = svd.exact_svd(cells, 3, 4, k=5)
+    assert sigmas == [0.0] * 3 and users.isEmpty() and items.isEmpty()
