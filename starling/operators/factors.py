@@ -4,11 +4,12 @@ A factor table has one row per entity: its key, an integer ``order`` that
 breaks score ties (lower first) and ``features``, an array of doubles.
 
 Top-k ranking is blocked: queries and candidates are cut into blocks of at
-most a fixed number of rows, every (query block, candidate block) pair meets in
-one pandas task, and a matrix product scores the pair. Each task emits only
-the best rows per query, and a window keeps the final k per query. No side
-is broadcast, so the candidate table may be as large as the query table;
-memory per task is bounded by the sizes of one block of each side.
+most a fixed number of rows, a query block and a candidate block meet in one
+pandas task, and a matrix product scores the pair. Blocks whose vectors are too
+short to matter are skipped. Each task emits only the best rows per query, and
+a window keeps the final k per query. No side is broadcast, so the candidate
+table may be as large as the query table; memory per task is bounded by the
+sizes of one block of each side.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.operators.indexing import number_rows
+from starling.session import scratch_root
+
 
 def dot(a: Column | str, b: Column | str) -> Column:
     """Dot product of two equal-length double arrays, as a JVM expression."""
@@ -57,38 +61,8 @@ def _block_count(n: int, size: int) -> int:
     return max(1, math.ceil(n / size))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, cand_key: str,
-          exclude: DataFrame | None = None, query_rows: int = 2048, candidate_rows: int = 1 << 16) -> DataFrame:
-    """The ``k`` best candidates per query by dot product, ties by candidate ``order``.
-
-    ``queries`` and ``candidates`` are factor tables keyed by ``query_key`` and
-    ``cand_key``. ``exclude`` holds ``(query_key, cand_key)`` pairs that are
-    not eligible. Each query first takes its top k + (its excluded count),
-    which must contain the k best eligible candidates; the excluded pairs are
-    then removed by an anti-join. Queries are copied to every block of
-    ``candidate_rows`` candidates, so the blocks are large. Returns ``(query_key, rank, cand_key, score)``.
-    """
-    q = queries.select(F.col(query_key).alias("qid"), F.col("features").alias("qf"))
-    if exclude is not None:
-        extra = (exclude.select(F.col(query_key).alias("qid"), F.col(cand_key).alias("cid")).distinct()
-                 .groupBy("qid").agg(F.count(F.lit(1)).alias("extra")))
-        q = q.join(extra, "qid", "left").withColumn("extra", F.coalesce("extra", F.lit(0)))
-    else:
-        q = q.withColumn("extra", F.lit(0).cast("long"))
-    c = candidates.select(F.col(cand_key).alias("cid"), F.col("order").cast("long").alias("corder"),
-                          F.col("features").alias("cf"))
-    n_q, n_c = q.count(), c.count()
-    if n_q == 0 or n_c == 0:
-        return q.sparkSession.createDataFrame(
-            [], f"{query_key} string, rank int, {cand_key} string, score double")
-    # Enough query blocks to keep every core busy, but no block smaller than 64 rows.
-    cores = q.sparkSession.sparkContext.defaultParallelism
-    qb = max(_block_count(n_q, query_rows), min(cores, _block_count(n_q, 64)))
-    cb = _block_count(n_c, candidate_rows)
-    q_rep = (q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
-             .withColumn("cb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(cb - 1).cast("long")))))
-    c_rep = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(cb)))
-             .withColumn("qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long")))))
+def _top_in_blocks(queries: DataFrame, candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The best k + ``extra`` candidates of each query within every block, a block being equal in ``keys``."""
 
     def best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -114,9 +88,82 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, can
             "score": np.concatenate(best),
         })
 
-    partial = (q_rep.groupBy("qb", "cb")
-               .cogroup(c_rep.groupBy("qb", "cb"))
-               .applyInPandas(best_in_block, "qid string, cid string, corder long, score double"))
+    return (queries.groupBy(*keys).cogroup(candidates.groupBy(*keys))
+            .applyInPandas(best_in_block, "qid string, cid string, corder long, score double"))
+
+
+def _length(features: str) -> Column:
+    return F.sqrt(dot(features, features))
+
+
+def longest_first(candidates: DataFrame, rows: int) -> tuple[DataFrame, list[float]]:
+    """Candidates in blocks ``cb`` of ``rows`` by descending vector length, and each block's greatest length."""
+    measured = candidates.withColumn("length", _length("cf"))
+    placed = number_rows(measured, [F.col("length").desc(), F.col("cid").asc()], "place")
+    placed = placed.withColumn("cb", F.floor(F.col("place") / rows).cast("long")).drop("place").checkpoint()
+    lengths = placed.groupBy("cb").agg(F.max("length").alias("length")).orderBy("cb").collect()
+    return placed.drop("length"), [r.length for r in lengths]
+
+
+def blocks_in_reach(queries: DataFrame, first: DataFrame, lengths: list[float], k: int) -> DataFrame:
+    """``queries`` with ``reach``: how many blocks after the first may hold a better candidate.
+
+    No score exceeds the product of both vectors' lengths. Blocks are sorted by
+    length, so all blocks from the first one whose bound is below a query's
+    last wanted score can be skipped.
+    """
+    last = first.groupBy("qid").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("last"))
+    bounds = F.array(*(F.lit(x * (1 + 1e-9)) for x in lengths[1:]))
+    better = F.size(F.filter(bounds, lambda x: x * F.col("ql") >= F.col("last")))
+    short = F.col("found").isNull() | (F.col("found") < k + F.col("extra"))
+    return (queries.join(last, "qid", "left").withColumn("ql", _length("qf"))
+            .withColumn("reach", F.when(short, len(lengths) - 1).otherwise(better)).drop("found", "last", "ql"))
+
+
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, cand_key: str,
+          exclude: DataFrame | None = None, query_rows: int = 1 << 16, candidate_rows: int = 1 << 16) -> DataFrame:
+    """The ``k`` best candidates per query by dot product, ties by candidate ``order``.
+
+    ``queries`` and ``candidates`` are factor tables keyed by ``query_key`` and
+    ``cand_key``. ``exclude`` holds ``(query_key, cand_key)`` pairs that are
+    not eligible. Each query first takes its top k + (its excluded count),
+    which must contain the k best eligible candidates; the excluded pairs are
+    then removed by an anti-join. Returns ``(query_key, rank, cand_key, score)``.
+
+    All queries meet the block of the longest candidate vectors. Later blocks
+    are compared only with queries whose last place a candidate there could
+    still take; these are grouped by how many blocks they need, so a few
+    demanding queries don't pull all candidates into every group.
+    """
+    scratch_root(queries.sparkSession)
+    q = queries.select(F.col(query_key).alias("qid"), F.col("features").alias("qf"))
+    if exclude is not None:
+        extra = (exclude.select(F.col(query_key).alias("qid"), F.col(cand_key).alias("cid")).distinct()
+                 .groupBy("qid").agg(F.count(F.lit(1)).alias("extra")))
+        q = q.join(extra, "qid", "left").withColumn("extra", F.coalesce("extra", F.lit(0)))
+    else:
+        q = q.withColumn("extra", F.lit(0).cast("long"))
+    c = candidates.select(F.col(cand_key).alias("cid"), F.col("order").cast("long").alias("corder"),
+                          F.col("features").alias("cf"))
+    n_q, n_c = q.count(), c.count()
+    if n_q == 0 or n_c == 0:
+        return q.sparkSession.createDataFrame(
+            [], f"{query_key} string, rank int, {cand_key} string, score double")
+    # Enough query blocks to keep every core busy, but no block smaller than 64 rows.
+    cores = q.sparkSession.sparkContext.defaultParallelism
+    qb = max(_block_count(n_q, query_rows), min(cores, _block_count(n_q, 64)))
+    q = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(qb)))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long")))
+    if n_c <= candidate_rows:
+        partial = _top_in_blocks(q, c.withColumn("qb", everywhere), ["qb"], k)
+    else:
+        blocks, lengths = longest_first(c, candidate_rows)
+        first = _top_in_blocks(q, blocks.where("cb = 0").withColumn("qb", everywhere), ["qb"], k).checkpoint()
+        rest = blocks_in_reach(q, first, lengths, k).where("reach > 0").withColumn("tier", F.ceil(F.log2("reach")))
+        rest = rest.withColumn("cb", F.explode(F.sequence(F.lit(1).cast("long"), F.col("reach").cast("long")))).checkpoint()
+        met = rest.select(*(F.col(c).alias(c) for c in ("tier", "qb", "cb"))).distinct()
+        wanted = blocks.join(met, "cb")
+        partial = first.union(_top_in_blocks(rest, wanted, ["tier", "qb", "cb"], k))
     if exclude is not None:
         banned = exclude.select(F.col(query_key).alias("qid"), F.col(cand_key).alias("cid"))
         partial = partial.join(banned, ["qid", "cid"], "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.lists import split_list
-from starling.session import bucketed_table, scratch_root
+from starling.session import bucketed_table, new_output_dir, scratch_root
 
 
 class NotConvergedError(RuntimeError):
@@ -166,11 +166,12 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
-                                  max_rounds: int = 10000, trim_passes: int = 2) -> DataFrame:
+                                  max_rounds: int = 10000) -> DataFrame:
     """Component of every vertex, labelled by the smallest user_id in it.
 
     Repeats three steps until no vertex is left: trim vertices with no
-    incoming or no outgoing edge (each is its own component); colour every
+    incoming or no outgoing edge (each is its own component) until none is
+    left, which takes half as many rounds as the longest path has vertices; colour every
     vertex with the smallest id that reaches it; and collect, for each colour,
     the vertices that reach the colour's root backwards within the colour.
     Those form the root's component, and the root is its smallest id. Edges
@@ -192,9 +193,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     found: list[DataFrame] = []
     n_nodes = nodes.count()
     while n_nodes:
-        # Trim sources and sinks; a couple of passes peel most of them, the
-        # colouring below handles whatever is left.
-        for _ in range(trim_passes):
+        while n_nodes:
             tick()
             has_in = links.select(F.col("dst").alias("id"))
             has_out = links.select(F.col("src").alias("id"))
@@ -226,17 +225,20 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
                 .join(colour.withColumnRenamed("id", "dst").withColumnRenamed("colour", "c_dst"), "dst")
                 .where(F.col("c_src") == F.col("c_dst"))
                 .select("src", "dst", F.col("c_src").alias("colour")).persist())
-        reached = colour.where(F.col("id") == F.col("colour")).checkpoint()
-        frontier = reached
+        # Every round writes the vertices it found; what is reached so far is read back as one table.
+        pieces, piece = new_output_dir(spark, "components-reached"), 0
+        step = colour.where(F.col("id") == F.col("colour"))
         while True:
             tick()
+            step.write.parquet(f"{pieces}/piece={piece}")
+            frontier = spark.read.schema("id string, colour string").parquet(f"{pieces}/piece={piece}")
+            reached = spark.read.schema("id string, colour string, piece int").parquet(pieces).drop("piece")
+            if frontier.isEmpty():
+                break
             step = (same.join(frontier.withColumnRenamed("id", "dst"), ["dst", "colour"])
                     .select(F.col("src").alias("id"), "colour").distinct()
-                    .join(reached.select("id"), "id", "left_anti").checkpoint())
-            if step.isEmpty():
-                break
-            reached = reached.unionByName(step).checkpoint()
-            frontier = step
+                    .join(reached.select("id"), "id", "left_anti"))
+            piece += 1
         component = reached.select("id", F.col("colour").alias("component"))
         found.append(component)
         nodes = nodes.join(component, "id", "left_anti").checkpoint()

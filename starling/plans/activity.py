@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.time import utc_hour_of_day, utc_iso_weekday
 from starling.operators import ingest
+from starling.operators.search import one_per_business
 from starling.plans.common import tables
 
 
@@ -35,6 +36,33 @@ FROM t GROUP BY 1, 2, 3
 """
 
 
+def business_open_hours_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins per city and hour of day with each hour's share, to compare busy hours across cities."""
+    raw, businesses = tables(spark, tables_dir, "checkins", "businesses")
+    times, _ = ingest.explode_checkins(raw)
+    # One row per business and hour is left before the join, however busy a business is.
+    hourly = times.groupBy("business_id", utc_hour_of_day("checkin_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    cities = one_per_business(businesses.select("business_id", "city")).where("city is not null")
+    counted = hourly.join(cities, "business_id").groupBy("city").agg(
+        F.sum("n").alias("total"), *(F.coalesce(F.sum(F.when(F.col("hour") == h, F.col("n"))), F.lit(0)).alias(f"h{h}") for h in range(24)))
+    spread = counted.select("city", "total", F.posexplode(F.array(*(f"h{h}" for h in range(24)))).alias("hour", "n_checkins"))
+    return spread.select("city", "hour", "n_checkins", (F.col("n_checkins") / F.col("total")).alias("share"))
+
+
+# Check-ins per city and hour, with 24 rows for every city that has any.
+BUSINESS_OPEN_HOURS_PROFILE_SQL = """
+WITH t AS (SELECT business_id, CAST(hour(try_strptime(item, '%Y-%m-%d %H:%M:%S')) AS INTEGER) AS hour
+           FROM (SELECT business_id, unnest(string_split(date, ', ')) AS item FROM checkins)
+           WHERE try_strptime(item, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+b AS (SELECT business_id, any_value(city) AS city FROM businesses GROUP BY 1),
+c AS (SELECT city, hour FROM t JOIN b USING (business_id) WHERE city IS NOT NULL),
+h AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)),
+n AS (SELECT city, hour, count(*) AS n FROM c GROUP BY 1, 2)
+SELECT a.city, h.hour, coalesce(n.n, 0) AS n_checkins, coalesce(n.n, 0) / a.total AS share
+FROM (SELECT city, count(*) AS total FROM c GROUP BY 1) a CROSS JOIN h LEFT JOIN n ON n.city = a.city AND n.hour = h.hour
+"""
+
+
 def tip_business_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business: distinct tips by known users, distinct tippers, compliments, last tip time."""
     (raw,) = tables(spark, tables_dir, "tips")

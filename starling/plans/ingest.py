@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import feed as feed_ops
 from starling.operators import ingest
-from starling.plans.common import save_table, tables
+from starling.plans.common import save_table, save_version, tables
 from starling.session import new_output_dir
 
 
@@ -185,9 +185,12 @@ SELECT CAST(row_number() OVER (ORDER BY column_name) AS INTEGER) AS position, co
 
 
 def review_upsert_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Stored reviews with the latest valid feed version of each review_id merged in."""
+    """Stored reviews with the latest valid feed version of each review_id merged in.
+
+    A further run into the same ``output`` writes a new version of the table there.
+    """
     reviews, feed = tables(spark, tables_dir, "reviews", "review_feed")
-    return save_table(feed_ops.merge_feed(reviews, feed), spark, "reviews-merged", output)
+    return save_version(feed_ops.merge_feed(reviews, feed), spark, output or new_output_dir(spark, "reviews-merged"))
 
 
 # Latest valid feed versions replace stored reviews with the same id.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, tokenize
 from starling.operators import indexing, ratings
-from starling.plans.common import tables
+from starling.plans.common import save_table, tables
 
 # Rating rows in DuckDB: usable reviews with verbatim repeats removed.
 _RATING_ROWS_CTE = """
@@ -216,6 +216,24 @@ FROM c JOIN u USING (user_id) JOIN b USING (business_id)
 """
 
 
+def sorted_rating_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The matrix cells written in order of user and business, within and across files, with their ``position``.
+
+    Readers of a range of users open only the files that hold it.
+    """
+    cells = indexing.number_rows(rating_matrix_cells(spark, tables_dir), [F.col("user_index"), F.col("business_index")], "position")
+    # Numbering leaves the rows in ranges of the order, one after the other; the files keep them.
+    ordered = cells.select("position", "user_index", "business_index", "rating").sortWithinPartitions("position")
+    return save_table(ordered, spark, "ratings-sorted", output)
+
+
+# Mean-rating cells numbered in order of user and business.
+SORTED_RATING_TABLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY user_index, business_index) - 1 AS position, user_index, business_index, rating
+FROM ({RATING_MATRIX_CELLS_SQL})
+"""
+
+
 def _rated_1_to_5(reviews: DataFrame) -> DataFrame:
     return ratings.rating_rows(reviews.where(F.col("stars").between(1, 5)),
                                ["user_id", "business_id", "stars", "date"])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.operators import als, factors, ratings
+from starling.operators.search import one_per_business
 from starling.plans.common import save_table, tables
 from starling.plans.prep import business_frequency, user_frequency
 from starling.session import new_output_dir
@@ -85,6 +86,37 @@ def audience_from_model(spark: SparkSession, tables_dir: str, model: str, user_i
     return audience_for(users, businesses, rows, requested_ids(spark, user_ids), k)
 
 
+def trained_business_audiences(spark: SparkSession, tables_dir: str, k: int = 10, output: str | None = None, **params) -> DataFrame:
+    """Train, save the factors, and rank the ``k`` best users for every business from what was saved."""
+    model = output or new_output_dir(spark, "als-factors")
+    fit_als(spark, tables_dir, output=model, **params)
+    users, businesses = (spark.read.parquet(f"{model}/{kind}") for kind in ("users", "businesses"))
+    return factors.top_k(businesses, users, k, "business_id", "user_id")
+
+
+def city_popular_fallback(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most reviewed businesses of each city, to recommend to users without factors."""
+    reviews, businesses = tables(spark, tables_dir, "reviews", "businesses")
+    counts = ratings.rating_rows(reviews).groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    listed = one_per_business(businesses.select("business_id", "name", "city")).where("city is not null")
+    order = Window.partitionBy("city").orderBy(F.col("n_reviews").desc(), "business_id")
+    ranked = listed.join(counts, "business_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("city", F.col("rank").cast("int").alias("rank"), "business_id", "name", "n_reviews")
+
+
+# Businesses by number of distinct rating rows within their city.
+CITY_POPULAR_FALLBACK_SQL = """
+WITH n AS (SELECT business_id, count(*) AS n_reviews
+           FROM (SELECT DISTINCT * FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL)
+           GROUP BY 1),
+b AS (SELECT business_id, any_value(name) AS name, any_value(city) AS city FROM businesses GROUP BY 1)
+SELECT * FROM (SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY n_reviews DESC, business_id) AS INTEGER) AS rank,
+                      business_id, name, n_reviews
+               FROM b JOIN n USING (business_id) WHERE city IS NOT NULL)
+WHERE rank <= 10
+"""
+
+
 def tune_als(spark: SparkSession, tables_dir: str, max_iters: tuple[int, ...] = (10, 20),
              folds: int = 3) -> DataFrame:
     """Three-fold cross-validated choice between iteration counts, by RMSE."""

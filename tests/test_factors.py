@@ -121,3 +121,21 @@ def test_similar_items_are_cosine_neighbours(spark):
         assert -1.0 - 1e-12 <= r.cosine <= 1.0 + 1e-12
     assert got["b0"] == {"b1", "b2"} and got["b3"] == {"b4", "b5"}
     assert "b6" not in got and all(k not in v for k, v in got.items())
+
+
+def test_blocks_of_short_vectors_are_skipped_without_losing_rows(spark):
+    draw = np.random.default_rng(7)
+    users = [(f"u{i}", i, draw.normal(size=4).tolist()) for i in range(60)] + [("zero", 60, [0.0] * 4)]
+    items = [(f"b{i}", i, (draw.normal(size=4) * 0.98**i).tolist()) for i in range(400)]
+    users, items = (spark.createDataFrame(rows, f"{key} string, order long, features array<double>")
+                    for rows, key in ((users, "user_id"), (items, "business_id")))
+    seen = users.limit(20).crossJoin(items.where("order < 9")).select("user_id", "business_id")
+    for banned in (None, seen):
+        cut, whole = (sorted(map(tuple, factors.top_k(users, items, 5, "user_id", "business_id", exclude=banned, candidate_rows=n).collect())) for n in (20, 400))
+        assert [r[:3] for r in cut] == [r[:3] for r in whole] and len(cut) == 61 * 5
+    blocks, lengths = factors.longest_first(items.selectExpr("business_id cid", "order corder", "features cf"), 20)
+    assert len(lengths) == 20 and lengths == sorted(lengths, reverse=True)
+    asked = users.where("order < 60").selectExpr("user_id qid", "features qf", "0L extra", "0L qb")
+    first = factors._top_in_blocks(asked, blocks.where("cb = 0").selectExpr("*", "0L qb"), ["qb"], 5)
+    reach = [r.reach for r in factors.blocks_in_reach(asked, first, lengths, 5).collect()]
+    assert len(reach) == 60 and sum(reach) < 60 * 19 / 3

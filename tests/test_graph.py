@@ -114,3 +114,13 @@ def test_user_lookup_ids_are_unique_and_stable(spark, odd):
     assert len(set(first.values())) == len(first)
     members = spark.read.parquet(f"{odd}/members.parquet").where("user_id IS NOT NULL")
     assert len(first) == members.select("user_id", "name", "fans").distinct().count()
+
+
+def test_components_of_long_paths_and_cycles(spark):
+    names = [f"v{i:02d}" for i in range(40)]
+    path = [(names[i], names[i + 1]) for i in range(24)]
+    ring = [(names[25 + i], names[25 + (i + 1) % 12]) for i in range(12)]
+    edges = spark.createDataFrame([*path, *ring, ("v24", "v30"), ("v30", "v37"), ("v05", "v05")], "src string, dst string")
+    vertices = spark.createDataFrame([(n,) for n in names], "user_id string")
+    found = dict(graph.strongly_connected_components(vertices, edges).collect())
+    assert found == {n: "v25" if "v25" <= n <= "v36" else n for n in names}

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from starling.plans import activity, export, ingest, prep, search, social
+from starling.plans import activity, export, ingest, prep, recommend, search, social
 from starling.streaming import feed
 
 CASES = [
@@ -22,6 +22,7 @@ CASES = [
     (prep.mean_ratings, prep.MEAN_RATINGS_SQL),
     (prep.ratings_by_user, prep.RATINGS_BY_USER_SQL),
     (prep.rating_matrix_cells, prep.RATING_MATRIX_CELLS_SQL),
+    (prep.sorted_rating_table, prep.SORTED_RATING_TABLE_SQL),
     (prep.business_rating_summary, prep.BUSINESS_RATING_SUMMARY_SQL),
     (prep.member_review_activity, prep.MEMBER_REVIEW_ACTIVITY_SQL),
     (prep.keyed_review_sample, prep.KEYED_REVIEW_SAMPLE_SQL),
@@ -55,6 +56,8 @@ CASES = [
     (feed.feed_daily_business_counts, feed.FEED_DAILY_BUSINESS_COUNTS_SQL),
     (feed.feed_hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
     (activity.checkin_hourly_profile, activity.CHECKIN_HOURLY_PROFILE_SQL),
+    (activity.business_open_hours_profile, activity.BUSINESS_OPEN_HOURS_PROFILE_SQL),
+    (recommend.city_popular_fallback, recommend.CITY_POPULAR_FALLBACK_SQL),
     (activity.tip_business_summary, activity.TIP_BUSINESS_SUMMARY_SQL),
     (activity.photo_label_counts, activity.PHOTO_LABEL_COUNTS_SQL),
     (feed.feed_late_reviews, feed.FEED_LATE_REVIEWS_SQL),
@@ -67,7 +70,7 @@ ODD = {"business_search", "category_business_counts", "user_frequency_index", "m
        "pagerank", "triangle_counts", "review_feed_stream_ingest", "feed_hourly_arrivals",
        "checkin_hourly_profile", "tip_business_summary", "photo_label_counts", "feed_late_reviews",
        "review_filtered_tokens", "prepare_reviews", "feed_schema_inference",
-       "feed_daily_business_counts"}
+       "feed_daily_business_counts", "sorted_rating_table", "business_open_hours_profile", "city_popular_fallback"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

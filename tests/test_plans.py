@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from starling.operators import feed, graph, search
-from starling.plans import ingest
-from starling.plans.common import tables
+from starling.plans import ingest, prep
+from starling.plans.common import current_version, tables
 
 
 def _plan(df) -> str:
@@ -49,3 +51,18 @@ def test_review_ingestion_writes_every_distinct_row_once(spark, sf001, tmp_path)
     (raw,) = tables(spark, sf001, "reviews")
     assert stored.count() == raw.distinct().count() and clean.count() == stored.where("valid = 'true'").count()
     assert stored.where("(valid = 'true') = (reason is not null)").count() == 0
+
+
+def test_sorted_table_is_in_order_across_files(spark, sf001, tmp_path):
+    prep.sorted_rating_table(spark, sf001, output=str(tmp_path / "sorted"))
+    files = sorted((tmp_path / "sorted").glob("*.parquet"))
+    rows = [r for f in files for r in pq.read_table(f, columns=["user_index", "business_index", "position"]).to_pylist()]
+    order = [(r["user_index"], r["business_index"]) for r in rows]
+    assert len(files) > 1 and order == sorted(order) and [r["position"] for r in rows] == list(range(len(rows)))
+
+
+def test_merging_twice_into_one_folder_changes_nothing(spark, sf001, tmp_path):
+    first, again = (ingest.review_upsert_merge(spark, sf001, output=str(tmp_path / "merged")) for _ in range(2))
+    current = current_version(spark, str(tmp_path / "merged"))
+    assert current.inputFiles() == again.inputFiles() != first.inputFiles()
+    assert first.exceptAll(current).isEmpty() and current.exceptAll(first).isEmpty()

@@ -1,5 +1,6 @@
 """Training, tuning and the end-to-end recommendation job: invariants that must hold."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starling.operators import als, ratings
@@ -68,3 +69,14 @@ def test_requests_on_saved_factors(spark, sf001, tmp_path):
     audience = recommend.audience_from_model(spark, sf001, model, asked, k=2).collect()
     assert {r.business_id for r in audience} == {b for _, b in seen} and len(audience) == 2 * len({b for _, b in seen})
     assert recommend.recommend_from_model(spark, sf001, model, ["no such id"]).count() == 0
+
+
+def test_every_business_gets_an_audience_from_saved_factors(spark, sf001, tmp_path):
+    model = str(tmp_path / "model")
+    rows = recommend.trained_business_audiences(spark, sf001, k=4, output=model, max_iter=3).collect()
+    users, businesses = ({r[0]: np.array(r.features) for r in spark.read.parquet(f"{model}/{kind}").collect()} for kind in ("users", "businesses"))
+    assert len(rows) == 4 * len(businesses) == 4 * len({r.business_id for r in rows})
+    matrix = np.stack(list(users.values()))
+    for row in rows:
+        scores = np.sort(matrix @ businesses[row.business_id])[::-1]
+        assert abs(row.score - scores[row["rank"] - 1]) < 1e-9 and abs(row.score - users[row.user_id] @ businesses[row.business_id]) < 1e-9
