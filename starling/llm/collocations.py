@@ -24,8 +24,7 @@ from starling.session import scratch_root
 RANKED = 8192  # words or pairs with a rank of their own
 TILE = 1024  # ranks along each side of a tile
 CROWDED = TILE * TILE // 16
-HELD_PAIRS = 1 << 22
-SLICE_BYTES = 1 << 22
+HELD_PAIRS = 1 << 21
 MILLION = 1_000_000
 UNKNOWN = "und"
 
@@ -103,7 +102,7 @@ def _neighbours(docs: DataFrame, levels: list[_Level], least: int) -> DataFrame:
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(n)], names=["first", "second", "n"])
 
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             _, ids, joined = _word_ids(batch)
             good = levels[0].frequent.passes(ids)
             joined = joined & good[1:] & good[:-1]
@@ -152,7 +151,7 @@ def mine_phrases(docs: DataFrame, least: int = 10, covered: int = 50, top: int =
     docs = docs.select(F.coalesce(docs[lang], F.lit(UNKNOWN)).alias("lang"), docs[text].alias("text")).where("text is not null")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             words, ids, _ = _word_ids(batch)
             found, where, count = np.unique(ids, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([
