@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT_HASHES = 2  # two lanes each
-EXACT_LANES, SIGN_LANES = 2 * EXACT_HASHES, 64
+SIGN_HASHES = 2  # 64 lanes each
+EXACT_LANES, SIGN_LANES = 2 * EXACT_HASHES, 64 * SIGN_HASHES
 EXACT_BITS, SIGN_BITS = 32, 16
 LONG_WORD = 32  # longer words are cut, so a text without blanks has parts too
 HALF = (1 << 32) - 1
@@ -42,12 +43,12 @@ def fingerprint_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     later = (F.slice("words", i + 1, F.size("words")) for i in range(1, shingle))
     # The paragraph itself goes with its first word sequence.
     parts = lines.select("key", F.inline(F.arrays_zip("words", *later, F.array("line"))).alias(*names, "whole"))
-    parts = parts.select("key", F.xxhash64(*names).alias("signs"), *(
+    parts = parts.select("key", *(F.xxhash64(F.lit(-1 - i), *names).alias(f"s{i}") for i in range(SIGN_HASHES)), *(
         F.when(F.col("whole").isNotNull(), F.xxhash64(F.lit(i), "whole")).alias(f"h{i}") for i in range(EXACT_HASHES)))
 
     # Two lanes fit a sum: one in its lower and one in its upper half.
     exact = [F.sum(p) for i in range(EXACT_HASHES) for p in (F.col(f"h{i}").bitwiseAND(_long(HALF)), F.shiftrightunsigned(f"h{i}", 32))]
-    ones = [F.sum(F.shiftrightunsigned("signs", j).bitwiseAND(_long(ENDS))) for j in range(SIGN_LANES // 2)]
+    ones = [F.sum(F.shiftrightunsigned(f"s{i}", j).bitwiseAND(_long(ENDS))) for i in range(SIGN_HASHES) for j in range(32)]
     sums = parts.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.array(*exact).alias("exact"), F.array(*ones).alias("ones"))
     signed = lambda count: (2 * count - F.col("n")).bitwiseAND(_long((1 << SIGN_BITS) - 1))
     lanes = F.concat(F.transform("exact", lambda x: x.bitwiseAND(_long(HALF))),
@@ -82,7 +83,7 @@ def likeness(a: Column, b: Column) -> Column:
     """Estimated share of word sequences that two fingerprinted texts have in common, from 0 to 1; 1 for equal fingerprints.
 
     A sequence that occurs n times weighs n squared. The standard error is about
-    0.12 for unrelated texts and falls as texts grow alike.
+    0.09 for unrelated texts and falls as texts grow alike.
     """
     apart = _square(F.zip_with(a, b, lambda x, y: x - y))
     both = _square(a) + _square(b)

@@ -140,16 +140,21 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
 
 def fingerprint_versions(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document's ``text`` and ``edited`` text, and how alike they and the document ``next_id`` look."""
-    version = lambda number, text: F.struct(F.struct("doc_id", F.lit(number).alias("version")).alias("key"), F.col(text).alias("text"))
-    texts = docs.select(F.inline(F.array(version(0, "text"), version(1, "edited"))))
-    prints = fingerprint_texts(texts, key="key").select("key.*", "fingerprint").checkpoint()
-    own, edited = (prints.where(f"version = {v}").select("doc_id", F.col("fingerprint").alias(n)) for v, n in ((0, "own"), (1, "changed")))
+    length = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
+    digest = F.unhex(F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256)).alias("digest")
+    # What else is reported goes with the edited version's key, so texts are read once.
+    nothing = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    key = F.col("doc_id"), F.col("next_id").alias("next_id")
+    next_kind = docs.schema["next_id"].dataType.simpleString()
+    own = F.struct(F.struct(key[0], nothing(next_kind, "next_id"), nothing("long", "n_chars"), nothing("binary", "digest")).alias("key"), F.col("text").alias("text"))
+    edited = F.struct(F.struct(*key, length, digest).alias("key"), F.col("edited").alias("text"))
+    prints = fingerprint_texts(docs.select(F.inline(F.array(own, edited))), key="key").select("key.*", "fingerprint").checkpoint()
+    own = prints.where("digest is null").select("doc_id", F.col("fingerprint").alias("own"))
     after = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("after"))
-    facts = docs.select("doc_id", "next_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-                        F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"))
-    return facts.join(own, "doc_id").join(edited, "doc_id").join(after, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("after")).alias("near_next"))
+    return prints.where("digest is not null").join(own, "doc_id").join(after, "next_id").select(
+        "doc_id", "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"), written(F.col("own")).alias("fingerprint"),
+        written(F.col("fingerprint")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("fingerprint")).alias("near_edited"),
+        likeness(F.col("own"), F.col("after")).alias("near_next"))
 
 
 def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
