@@ -1,7 +1,7 @@
 """Line deduplication: documents that share a passage are aligned, and common blocks go from the later one.
 
-Line breaks do not matter: a passage is a number of consecutive words, however
-they are wrapped.
+A passage is a number of consecutive words, however they are wrapped. Lines
+that are too short for a passage count as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import Words, filled_slots, in_slots, span_hashes, text_slices, words_of
+from starling.llm.words import Filter, Words, span_hashes, text_slices, words_of
 from starling.session import scratch_root
 
 MARK_PART = 3
@@ -55,6 +55,35 @@ def passages_of(words: Words, size: int) -> Passages:
     return Passages(first, np.cumsum(new) - 1, mark[start], first[start], first[np.append(start[1:], len(first)) - 1] + size)
 
 
+class Lines(NamedTuple):
+    """``row``, first word, word after the last, and ``hash`` of lines."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+
+
+def short_lines(words: Words, least: int, below: int) -> Lines:
+    """Lines of at least ``least`` and fewer than ``below`` words."""
+    line = np.cumsum(words.data == ord("\n"))[words.start]
+    new = np.append(True, (line[1:] != line[:-1]) | (words.row[1:] != words.row[:-1]))[: len(line)]
+    start = np.flatnonzero(new)
+    end = np.append(start[1:], len(line))[: len(start)]
+    fit = (end - start >= least) & (end - start < below)
+    start, end = start[fit], end[fit]
+    return Lines(words.row[start], start, end, span_hashes(words.hash, start, end))
+
+
+def _surroundings(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Byte ranges within their text of the lines that the words from ``start`` to ``end`` touch, as (from << 32) + to."""
+    breaks = np.concatenate([[-1], np.flatnonzero(words.data == ord("\n")), [len(words.data)]])
+    low, high = words.offsets[words.row[start]], words.offsets[words.row[start] + 1]
+    first = breaks[np.searchsorted(breaks, words.start[start]) - 1] + 1
+    last = breaks[np.searchsorted(breaks, words.end[end - 1])]
+    return (np.maximum(first, low) - low << 32) + np.minimum(last, high) - low
+
+
 def _runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs`` that ascends on both sides; the first side ascends already."""
     tails: list[int] = []
@@ -125,15 +154,17 @@ def _without(words: Words, gone: np.ndarray, text: bytes) -> str:
 
 
 def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_id", text: str = "text",
-                         removed: str = "removed_words") -> DataFrame:
+                         removed: str = "removed_words", line_words: int | None = None) -> DataFrame:
     """``docs`` with repeated blocks cut from ``text``, and the number of words cut in ``removed``.
 
     Every passage of ``min_words`` words is tied to the document with the
     smallest key that holds it, so a passage in very many documents gives each
     of them one partner, and no repeat is without one. Documents are aligned
-    with their partners, and common blocks of ``min_words`` words or more are
-    deleted from the document with the larger key. Shorter repeats stay: set
-    phrases belong to clean text.
+    with the parts of their partners that hold such passages, and common blocks
+    of ``min_words`` words or more are deleted from the document with the larger
+    key. Shorter repeats stay, as set phrases belong to clean text. With
+    ``line_words``, whole lines of that many words or more go too if they are a
+    line of a document with a smaller key.
 
     Passages are told apart only where that matters. Neighbours with the same
     mark form a stretch, and a mark that always has the same stretch around it
@@ -141,44 +172,55 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
 
     A text that was cut entirely is empty. Null texts and rows with a null key
     stay as they are; rows with equal keys are one document to others and are
-    not compared with each other. A column named ``removed`` is replaced.
+    not compared with each other. Keys should be unique: if texts with one key
+    differ, some repeats of them may stay. A column named ``removed`` is replaced.
     """
     scratch_root(docs.sparkSession)
     docs = docs.drop(removed)
     side = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("body"))
     kind = side.schema["doc"].dataType.simpleString()
+    lines = lambda words: short_lines(words, line_words or min_words, min_words)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
             words = words_of(batch.column("body"))
-            found = passages_of(words, min_words)
+            found, short = passages_of(words, min_words), lines(words)
+            mark = np.append(found.mark, short.hash)
+            whole = np.append(span_hashes(words.hash, found.start, found.end), short.hash)
+            row = np.append(words.row[found.start], short.row)
             yield pa.RecordBatch.from_arrays([
-                pa.array(found.mark.view(np.int64)), pa.array(span_hashes(words.hash, found.start, found.end).view(np.int64)),
-                batch.column("doc").take(pa.array(words.row[found.start]))], names=["mark", "whole", "doc"])
+                pa.array(mark.view(np.int64)), pa.array(whole.view(np.int64)), batch.column("doc").take(pa.array(row))], names=["mark", "whole", "doc"])
 
     marks = (side.mapInArrow(stretches, f"mark long, whole long, doc {kind}").groupBy("mark")
              .agg((F.min("doc") < F.max("doc")).alias("shared"), (F.min("whole") < F.max("whole")).alias("mixed"))
              .where("shared").select("mark", "mixed").checkpoint())
-    shared, mixed = filled_slots(marks, "mark"), filled_slots(marks.where("mixed"), "mark")
+    shared, mixed = Filter(marks, "mark"), Filter(marks.where("mixed"), "mark")
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
             words = words_of(batch.column("body"))
-            found = passages_of(words, min_words)
-            apart = in_slots(mixed, found.mark)
-            whole = in_slots(shared, found.mark) & ~apart
+            found, short = passages_of(words, min_words), lines(words)
+            apart = mixed.passes(found.mark)
+            whole, known = shared.passes(found.mark) & ~apart, shared.passes(short.hash)
             single = found.first[apart[found.stretch]]
-            start, end = np.append(found.start[whole], single), np.append(found.end[whole], single + min_words)
+            start = np.concatenate([found.start[whole], single, short.start[known]])
+            end = np.concatenate([found.end[whole], single + min_words, short.end[known]])
             yield pa.RecordBatch.from_arrays([
-                pa.array(span_hashes(words.hash, start, end).view(np.int64)),
-                batch.column("doc").take(pa.array(words.row[start]))], names=["passage", "doc"])
-
-    held = side.mapInArrow(passages, f"passage long, doc {kind}").checkpoint()
-    repeated = held.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    pairs = held.join(repeated, "passage").where("doc > first").select("doc", "first").distinct().checkpoint()
-    firsts, laters = (_among(filled_slots(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
-
-    partners = side.where(firsts(F.xxhash64("doc"))).select(F.col("doc").alias("first"), "body").join(pairs, "first")
+                pa.array(span_hashes(words.hash, start, end).view(np.int64)), batch.column("doc").take(pa.array(words.row[start])),
+                pa.array(_surroundings(words, start, end))], names=["passage", "doc", "place"])
+
+    held = side.mapInArrow(passages, f"passage long, doc {kind}, place long")
+    # Written before the join, so that a passage in very many documents can be split over tasks.
+    repeated = (held.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by("place", "doc").alias("place"))
+                .where("first < last").drop("last").checkpoint())
+    again = _among(Filter(repeated, "passage"))
+    pairs = (held.drop("place").where(again("passage")).join(repeated, "passage").where("doc > first").groupBy("doc", "first")
+             .agg(F.min(F.shiftright("place", 32)).alias("low"), F.max(F.col("place").bitwiseAND(F.lit((1 << 32) - 1))).alias("high")).checkpoint())
+    firsts, laters = (_among(Filter(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
+
+    part = F.substring(F.col("body").cast("binary"), F.col("low").cast("int") + 1, (F.col("high") - F.col("low")).cast("int"))
+    partners = (side.where(firsts(F.xxhash64("doc"))).select(F.col("doc").alias("first"), "body").join(pairs, "first")
+                .select("doc", part.cast("string").alias("body")))
     others = [c for c in docs.columns if c != text]
     row = F.struct(*(F.col(f"`{c}`") for c in others))
     partnered = F.col(key).isNotNull() & laters(F.xxhash64(key))
@@ -190,17 +232,21 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
         current: list[_Open] = []
         for batch in text_slices(batches, "body"):
             words = words_of(batch.column("body"))
+            short = lines(words)
+            line_at = np.searchsorted(short.row, np.arange(batch.num_rows + 1))
             word_at, done = words.first(), []
             for i, (doc, role) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("role").to_pylist())):
                 if current and current[0].doc != doc:
                     done += current
                     current = []
                 body = words.hash[word_at[i] : word_at[i + 1]]
+                own = slice(line_at[i], line_at[i + 1])
+                own = Lines(short.row[own], short.start[own] - word_at[i], short.end[own] - word_at[i], short.hash[own])
                 if role == 0:
-                    current.append(_Open(doc, batch.slice(i, 1), body))
+                    current.append(_Open(doc, batch.slice(i, 1), body, own))
                 else:
                     for one in current:
-                        one.compare(body, min_words)
+                        one.compare(body, own, min_words)
             if done:
                 yield _closed(done)
         if current:
@@ -213,12 +259,12 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     return cleaned.select(*columns, F.col("gone").alias(removed)).union(rest)
 
 
-def _among(slots: np.ndarray) -> Callable[[Column], Column]:
-    """A condition that a hash falls in a filled slot; only hashes go to Python."""
+def _among(known: Filter) -> Callable[[Column], Column]:
+    """A condition that a hash passes a filter; only hashes go to Python."""
 
     @F.arrow_udf("boolean")
     def among(hashes: pa.Array) -> pa.Array:
-        return pa.array(in_slots(slots, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+        return pa.array(known.passes(hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return among
 
@@ -226,15 +272,18 @@ def _among(slots: np.ndarray) -> Callable[[Column], Column]:
 class _Open:
     """A document whose partners are still to come."""
 
-    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray):
-        self.doc, self.row, self.body = doc, row, body
+    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray, lines: Lines):
+        self.doc, self.row, self.body, self.lines = doc, row, body, lines
         self.gone: np.ndarray | None = None
 
-    def compare(self, partner: np.ndarray, least: int) -> None:
+    def compare(self, partner: np.ndarray, lines: Lines, least: int) -> None:
         if self.gone is None:
             self.gone = np.zeros(len(self.body), bool)
         for start, end in common_blocks(self.body, partner, least):
             self.gone[start:end] = True
+        same = np.isin(self.lines.hash, lines.hash)
+        for start, end in zip(self.lines.start[same], self.lines.end[same]):
+            self.gone[start:end] = True
 
     def text(self) -> str | None:
         body = self.row.column("body")[0].as_py()

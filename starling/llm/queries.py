@@ -25,6 +25,7 @@ from starling.llm.toxicity import fit_toxicity, score_toxicity
 from starling.llm.vectors import embedding_links
 
 TOXIC_FROM = 0.7
+LINE_WORDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -76,8 +77,8 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_blocks_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier document holds, and how many words went."""
-    return drop_repeated_blocks(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every document without the passages and lines that an earlier document holds, and how many words went."""
+    return drop_repeated_blocks(_table(spark, sf_dir, "documents").select("doc_id", "text"), line_words=LINE_WORDS)
 
 
 def packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,6 +158,31 @@ def test_repeats_go_from_texts_with_short_lines(docs):
     assert [r.removed_words for r in drop_repeated_blocks(docs(*texts)).orderBy("doc_id").collect()] == [0, 90, 90]
 
 
+@pytest.mark.parametrize("line_words", [None, 5])
+def test_deleted_words_equal_a_comparison_of_all_documents(docs, line_words):
+    draw = np.random.default_rng(8)
+    pool = [prose(200 + i, int(draw.integers(3, 50))) for i in range(14)]
+    texts = []
+    for i in range(60):
+        parts = [pool[j] for j in draw.integers(0, len(pool), 4)] + [prose(300 + i, 25)]
+        texts.append("".join(p + draw.choice([" ", "\n", ", "]) for p in draw.permutation(parts)))
+    texts += ["", None, "\n\n"]
+    words = [[line.replace(",", "").split() for line in (t or "").split("\n")] for t in texts]
+    wanted = []
+    for i, lines in enumerate(words):
+        own = sum(lines, [])
+        runs = {tuple(w[j : j + 30]) for earlier in words[:i] for w in [sum(earlier, [])] for j in range(len(w) - 29)}
+        gone = {j + k for j in range(len(own) - 29) if tuple(own[j : j + 30]) in runs for k in range(30)}
+        known, at = {tuple(line) for earlier in words[:i] for line in earlier}, 0
+        for line in lines:
+            if line_words and line_words <= len(line) < 30 and tuple(line) in known:
+                gone |= set(range(at, at + len(line)))
+            at += len(line)
+        wanted.append((len(gone), [w for j, w in enumerate(own) if j not in gone]))
+    found = drop_repeated_blocks(docs(*texts).repartition(5), line_words=line_words).orderBy("doc_id").collect()
+    assert [(r.removed_words, (r.text or "").replace(",", "").split()) for r in found] == wanted
+
+
 def test_common_blocks_are_all_repeated_passages():
     draw = np.random.default_rng(6)
     for _ in range(200):
