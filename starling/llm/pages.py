@@ -61,6 +61,13 @@ class Page(HTMLParser):
         self.close()
         self._end_run()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of an unknown kind end at the next ``>``, as browsers read them."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def _add(self, tag: str, tokens: tuple, text: str | None, linked: int) -> None:
         self.parent.append(self.open[-1])
         self.tag.append(tag)

@@ -69,3 +69,11 @@ def test_vectors_of_every_length_are_linked(spark):
     found = embedding_links(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
     assert [r.component_id for r in found] == [0, 0, 2, 2, 4, 4, 6, 7, 7, 9]
     assert [r.n_links for r in found] == [1, 1, 1, 1, 1, 1, 0, 1, 1, 0]
+
+
+def test_sections_of_unknown_kinds_do_not_matter(spark):
+    body = " ".join(f"Sentence {i} of the story goes on for a while." for i in range(12))
+    sections = ["<![foo[ x ]]>", "<![if !IE]>", "<![CDATA[ x ]]>", "<![", "<![foo", "<!["]
+    pages = [f"<html><body>{s if s.endswith('>') else ''}<article><p>{body}</p></article>{s}" for s in sections]
+    found = extract_pages(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert len(found) == len(pages) and all(body in r.text for r in found)
