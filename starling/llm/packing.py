@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,6 +16,7 @@ from starling.llm.words import text_slices
 
 # The split pattern that belongs to the byte-level BPE rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile(r"\s{10000}(?=\s\s)")
 BUFFER_TOKENS = 2 << 20
 
 
@@ -71,6 +73,12 @@ def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
 
 
+def _without_long_blanks(text: str) -> list[str]:
+    """``text`` in pieces, cut inside runs of blanks that the tokenizer's split pattern is too long for."""
+    cuts = [0, *(m.end() for m in LONG_BLANKS.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def pack_tokens(docs: DataFrame, ranks: bytes, length: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of a packed id matrix that together hold every token of every text once.
 
@@ -83,7 +91,7 @@ def pack_tokens(docs: DataFrame, ranks: bytes, length: int = 2048, key: str = "d
     of its first token in the document.
 
     Tasks pack the documents of their own input in buffers of bounded size, so
-    nothing is shuffled. A null text is empty and has only its end mark; keys
+    nothing is shuffled. Runs of over 10,000 blanks are encoded in parts. A null text is empty and has only its end mark; keys
     may be null or repeat.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -95,7 +103,8 @@ def pack_tokens(docs: DataFrame, ranks: bytes, length: int = 2048, key: str = "d
         held = 0
         for batch in text_slices(batches, "__text"):
             for owner, body in zip(batch.column("__key").to_pylist(), batch.column("__text").to_pylist()):
-                ids = np.append(np.array(tokenizer.encode_ordinary(body or ""), "<u4"), np.uint32(end))
+                pieces = [np.array(tokenizer.encode_ordinary(piece), "<u4") for piece in _without_long_blanks(body or "")]
+                ids = np.append(np.concatenate(pieces), np.uint32(end))
                 for at in range(0, len(ids), length):
                     parts.append((ids[at : at + length], owner, at))
                     held += len(parts[-1][0])

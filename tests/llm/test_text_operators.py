@@ -241,6 +241,14 @@ def test_packing_is_lossless_and_best_fit(docs):
         assert _tokenizer(vocabulary(RANKS)).decode(ids[:-1]) == (text or "") and ids[-1] == 50256
 
 
+def test_packing_of_very_long_runs_of_blanks(docs):
+    text = f"a{' ' * 1_000_000}b"
+    rows = pack_tokens(docs(text), vocabulary(RANKS), length=1 << 16).collect()
+    from starling.llm.packing import _tokenizer
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4")[: r.n_tokens] for r in sorted(rows, key=lambda r: r.offsets[0])])
+    assert _tokenizer(vocabulary(RANKS)).decode(ids[:-1].tolist()) == text
+
+
 def test_network_gradients_equal_differences():
     draw = np.random.default_rng(0)
     network = Network.fresh(draw.normal(0, 0.5, (INPUTS * BUCKETS, WIDTH)))
