@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,32 @@ def _templates(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:
     return rows
 
 
+def in_order(at: np.ndarray, place: np.ndarray, length: int, slack: int, cover: float) -> list[tuple[int, int, float]]:
+    """Spans (start, end, share) of one text that hold a share ``cover`` or more of a notice's words in the notice's order.
+
+    ``at`` and ``place`` say where k-grams stand in the text and in the notice.
+    A span is a chain of them that ascends in both, and whose neighbours lie at
+    most ``slack`` diagonals apart. Of spans that overlap, the fullest stays.
+    """
+    order = np.lexsort((place, at))
+    at, place = at[order], place[order]
+    covered, start = np.full(len(at), GRAM), at.copy()
+    for i, low in enumerate(np.searchsorted(at, at - length - slack)):
+        ahead, down = at[i] - at[low:i], place[i] - place[low:i]
+        gain = np.where((ahead > 0) & (down > 0) & (abs(ahead - down) <= slack), np.minimum(np.minimum(ahead, down), GRAM) + covered[low:i], 0)
+        if len(gain) and gain.max() > GRAM:
+            covered[i], start[i] = gain.max(), start[low + len(gain) - 1 - gain[::-1].argmax()]
+    full = np.flatnonzero(covered >= cover * length)
+    taken = np.zeros(int(at[-1] - at[0]) + GRAM if len(at) else 0, bool)
+    spans = []
+    for i in full[np.lexsort((start[full], -covered[full]))]:
+        words = taken[start[i] - at[0] : at[i] - at[0] + GRAM]
+        if not words.any():
+            words[:] = True
+            spans.append((int(start[i]), int(at[i]) + GRAM, float(covered[i] / length)))
+    return sorted(spans)
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None,
                   notices: dict[str, str] | None = None, slack: int = 3, cover: float = 0.6) -> DataFrame:
     """One row per input row: ``key``, ``n_words``, ``spans`` and ``score``.
@@ -62,8 +89,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     positions. Matches vote for the diagonal text position minus template
     position; diagonals of one notice at most ``slack`` words apart merge, so
     inserted and dropped words do not break a notice. A phrase counts where all
-    its words stand in a row; a notice where its matched words cover a share
-    ``cover`` of it or more. ``spans`` are structs (``kind`` 0 for phrases and 1
+    its words stand in a row; a notice where words that match it in order cover
+    a share ``cover`` of it or more. ``spans`` are structs (``kind`` 0 for phrases and 1
     for notices, ``label``, ``start``, ``end`` in words, ``share``) in order, and
     ``score`` is the largest share of any template found.
 
@@ -98,18 +125,28 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     votes = (scanned.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
              .join(F.broadcast(templates), "gram")
              .select("row", "template", "kind", "label", "length", "at", "place", (F.col("at") - F.col("place")).alias("diagonal")))
-    diagonals = votes.groupBy("row", "template", "kind", "label", "length", "diagonal").agg(
-        F.min("at").alias("start"), (F.max("at") + GRAM).alias("end"), F.collect_set("place").alias("places"))
+    template = ["row", "template", "kind", "label", "length"]
+    diagonals = votes.groupBy(*template, "diagonal").agg(F.collect_list("at").alias("at"))
+    exact = diagonals.where((F.col("kind") == PHRASE) & (F.size("at") == F.col("length") - GRAM + 1)).select(
+        "row", "kind", F.array_min("at").alias("start"), (F.array_max("at") + GRAM).alias("end"), "label", F.lit(1.0).alias("share"))
+
     near = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = (F.col("kind") == PHRASE) | (F.col("diagonal") - F.lag("diagonal").over(near) > slack)
-    merged = (diagonals.withColumn("band", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(near))
-              .groupBy("row", "template", "kind", "label", "length", "band")
-              .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                   F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1)))))
-    spans = (merged.withColumn("share", covered / F.col("length"))
-             .where(F.when(F.col("kind") == PHRASE, F.size("places") == F.col("length") - GRAM + 1).otherwise(F.col("share") >= cover))
-             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "label", "share"))).alias("spans")))
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > slack, F.lit(True))
+    bands = (diagonals.where(F.col("kind") == NOTICE).withColumn("band", F.sum(apart.cast("int")).over(near))
+             .groupBy(*template, "band").agg(
+                 F.flatten(F.collect_list("at")).alias("at"),
+                 F.flatten(F.collect_list(F.transform("at", lambda a: a - F.col("diagonal")))).alias("place")))
+    matched = F.size(F.array_distinct(F.flatten(F.transform("place", lambda p: F.sequence(p, p + GRAM - 1)))))
+
+    @F.pandas_udf("array<struct<start:long,end:long,share:double>>")
+    def verified(at: pd.Series, place: pd.Series, length: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("start", "end", "share"), span)) for span in in_order(*band, slack, cover)] for band in zip(at, place, length)])
+
+    notices_found = (bands.where(matched >= cover * F.col("length"))
+                     .select("row", "kind", "label", F.explode(verified("at", "place", "length")).alias("span"))
+                     .select("row", "kind", "span.start", "span.end", "label", "span.share"))
+    spans = exact.union(notices_found).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("kind", "start", "end", "label", "share"))).alias("spans"))
     return (scanned.select("row", "__key", "n_words").join(spans, "row", "left")
             .select(F.col("__key").alias(key), "n_words",
                     F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))

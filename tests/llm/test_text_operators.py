@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ import xxhash
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from starling.llm.contamination import align, find_contamination
-from starling.llm.licenses import PHRASE, scan_licenses
+from starling.llm.licenses import NOTICES, PHRASE, PHRASES, scan_licenses
 from starling.llm.linededup import common_blocks, drop_repeated_blocks
 from starling.llm.packing import best_fit, pack_tokens
 from starling.llm.personal import find_personal_data
@@ -201,6 +202,28 @@ def test_license_places_and_notices(docs):
     assert all(rows[i + 1].spans == [] and rows[i + 1].score == 0 for i in range(len(ODD)))
 
 
+def test_license_notices_need_their_words_in_order(docs):
+    words = " ".join(NOTICES["bsd"].split()).split()
+    pairs = [words[i : i + 2] for i in range(0, len(words), 2)]
+    backwards = " ".join(w for pair in reversed(pairs) for w in pair)
+    edited = " ".join("changed" if i % 11 == 5 else w for i, w in enumerate(words) if i % 17 != 9)
+    texts = [backwards, edited, " ".join(words), f"{' '.join(words)} {prose(90, 400)} {' '.join(words)}"]
+    rows = {r.doc_id: r for r in scan_licenses(docs(*texts)).collect()}
+    assert rows[1].spans == [] and [s.label for s in rows[2].spans] == ["bsd"]
+    count = len(words_of(pa.array([texts[2]])).hash)
+    assert [(s.start, s.end, s.share) for s in rows[3].spans] == [(0, count, 1)]
+    assert [(s.start, s.end, s.share) for s in rows[4].spans] == [(0, count, 1), (count + 400, 2 * count + 400, 1)]
+
+
+def test_license_phrases_equal_a_plain_scan(docs):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice("MIT license general Public apache the".split()) for _ in range(200)) for _ in range(20)]
+    for row in scan_licenses(docs(*texts)).collect():
+        words = texts[row.doc_id - 1].lower().split()
+        expected = [(i, i + len(p.split()), label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        assert sorted((s.start, s.end, s.label) for s in row.spans if s.kind == PHRASE) == sorted(expected)
+
+
 def _base_spans(text):
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
