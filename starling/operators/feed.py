@@ -73,12 +73,13 @@ def infer_fields(feed: DataFrame, line_col: str = "line") -> DataFrame:
 
     Names that differ in case are different fields. A field whose values share
     no type, or are all null, is a string. Lines that are not one object count
-    as a string field ``_corrupt_record``; blank lines count as nothing. An
-    object that repeats a name within itself adds no fields.
+    as a string field ``_corrupt_record``; blank lines count as nothing. Where an
+    object repeats a name, all its values count; where an object inside a value
+    does, the line adds no fields.
     """
     line = F.col(line_col)
     corrupt = F.create_map(F.lit("_corrupt_record"), F.parse_json(F.lit('""')))
-    fields = F.when(is_object(line), F.try_parse_json(line).cast("map<string,variant>")).otherwise(corrupt)
+    fields = F.when(is_object(line), F.from_json(line, "map<string,variant>", _STRICT)).otherwise(corrupt)
     kind = F.schema_of_variant_agg("value")
     for variant, name in _TYPE_NAMES.items():
         kind = F.regexp_replace(kind, f"(^|<|: ){variant}", f"$1{name}")

@@ -50,3 +50,9 @@ def test_inferred_fields_cover_every_object(spark):
         ("Stars", "string"), ("_corrupt_record", "string"), ("b", "boolean"), ("l", "array<bigint>"), ("m", "string"),
         ("n", "double"), ("o", "struct<Kg:bigint>"), ("stars", "bigint"), ("z", "string")]
     assert feed.infer_fields(spark.createDataFrame([("{}",)], "line string")).count() == 0
+
+
+def test_inferred_fields_cover_repeated_names(spark):
+    lines = ['{"a":1,"b":"x","a":1.5}', '{"b":"y","c":true,"c":null}']
+    found = feed.infer_fields(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r.column_name, r.data_type) for r in found] == [("a", "double"), ("b", "string"), ("c", "boolean")]
