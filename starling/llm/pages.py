@@ -42,6 +42,7 @@ ASIDE_WORDS = set("""ad ads advert advertisement adverts alert banner breadcrumb
     sponsor sponsored subscribe tags toolbar topbar widget""".split())
 MAIN_WORDS = set("article articlebody blog body content entry main page post story text".split())
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+UNFINISHED = re.compile("</?[A-Za-z]")
 MARK = "\x01"
 
 
@@ -54,10 +55,13 @@ class Page(HTMLParser):
         self.text: list[str | None] = [None]
         self.linked = [0]
         self.open = [0]
+        self.depths: dict[str, list[int]] = {}
         self.hidden: list[str] = []
         self.parts: list[str] = []
         self.link_chars = self.links = 0
         self.feed(html)
+        if UNFINISHED.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         self._end_run()
 
@@ -82,15 +86,16 @@ class Page(HTMLParser):
                 self._add(self.tag[self.open[-1]], (), text, min(self.link_chars, len(text)))
             self.parts, self.link_chars = [], 0
 
+    def _innermost(self, tags: set[str]) -> int:
+        """Depth of the last opened element with one of the tags; 0 if none is open."""
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
     def _leave(self, tags: set[str], stop: set[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tag[self.open[at]]
-            if tag in tags:
-                self._end_run()
-                del self.open[at:]
-                return
-            if tag in stop:
-                return
+        at = self._innermost(tags)
+        if at and at >= self._innermost(stop):
+            self._end_run()
+            while len(self.open) > at:
+                self.depths[self.tag[self.open.pop()]].pop()
 
     def _end_hidden(self, tag: str) -> None:
         """End hidden elements that were left open, if ``tag`` cannot start inside them."""
@@ -103,8 +108,7 @@ class Page(HTMLParser):
             if at is not None and self.hidden[at] in DRAWN:
                 del self.hidden[at:]
         if self.hidden and tag in CLOSES and not SCOPES.union(CLOSES).intersection(self.hidden):
-            around = next((self.tag[i] for i in reversed(self.open) if self.tag[i] in CLOSES[tag] | SCOPES), None)
-            if around in CLOSES[tag]:
+            if self._innermost(CLOSES[tag]) > self._innermost(SCOPES):
                 self.hidden = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,6 +136,7 @@ class Page(HTMLParser):
             self._leave(CLOSES[tag], SCOPES - {tag})
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label", "itemprop"))
         self._add(tag, tuple(x.lower() for x in TOKEN.findall(named)), None, 0)
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.tag) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -148,7 +153,7 @@ class Page(HTMLParser):
             return
         if self.hidden:
             # The block around a hidden element closes, so the element was left open.
-            if tag in INLINE or all(self.tag[i] != tag for i in self.open[1:]):
+            if tag in INLINE or not self.depths.get(tag):
                 return
             self.hidden = []
         if tag == "a":
@@ -218,7 +223,7 @@ def _layout(draw: np.random.Generator) -> str:
     words = lambda n: " ".join("x" * int(k) + pick("", "", "", "", "", ",", ".") for k in draw.integers(1, 11, max(1, n)))
     blind = draw.random() < 0.25
     name = lambda *options: "" if blind or draw.random() < 0.1 else f' {pick("class", "class", "id")}="{pick(*options)}"'
-    items = lambda n, k: "".join(f'<li><a href="#">{words(int(draw.integers(1, k)))}</a></li>' for _ in range(n))
+    items = lambda n, k, mark="": "".join(f'<li><a href="#">{mark}{words(int(draw.integers(1, k)))}</a></li>' for _ in range(n))
     prose = lambda n, mark="": "".join(f"<p>{mark}{words(int(draw.integers(4, 120)))}.</p>" for _ in range(n))
 
     def aside() -> str:
@@ -246,6 +251,7 @@ def _layout(draw: np.random.Generator) -> str:
             parts.append(pick(
                 lambda: prose(int(draw.integers(1, 4)), MARK), lambda: prose(1, MARK), lambda: f"<h2>{MARK}{words(4)}</h2>{prose(1, MARK)}",
                 lambda: f"<ul>{''.join(f'<li>{MARK}{words(int(draw.integers(2, 25)))}</li>' for _ in range(4))}</ul>",
+                lambda: f"<ul>{items(int(draw.integers(2, 9)), 12, MARK)}</ul>",
                 lambda: f"<blockquote>{prose(1, MARK)}</blockquote>", lambda: f"<div>{MARK}{words(int(draw.integers(3, 90)))}.</div>",
                 lambda: f"<table><tr><td>{MARK}{words(2)}</td><td>{MARK}{words(3)}</td></tr></table>")())
             if draw.random() < 0.12:
@@ -254,6 +260,15 @@ def _layout(draw: np.random.Generator) -> str:
         named = name("content", "post", "entry-content", "article-body", "story", "main") if tag in ("div", "section") else name("post", "page", "x")
         return f"<{tag}{named}>{''.join(parts)}</{tag}>"
 
+    def bare() -> str:
+        """A page of text alone, of any length."""
+        text = lambda: f"{MARK}{words(int(draw.integers(1, pick(6, 30, 120))))}"
+        return "".join(pick(
+            lambda: f"<p>{text()}</p>", lambda: f"<h1>{text()}</h1><p>{text()}</p>", lambda: f"<div>{text()}</div>",
+            lambda: text() if plain else f"<p>{text()}</p>", lambda: f"<article><p>{text()}</p></article>")() for plain in [True] + [False] * int(draw.integers(0, 4)))
+
+    if draw.random() < 0.15:
+        return f"<html><body>{bare()}</body></html>"
     top = pick("", f"<header{name('header', 'masthead')}><a>{words(2)}</a><p>{words(int(draw.integers(1, 9)))}</p></header>")
     end = pick(f"<footer>{words(int(draw.integers(2, 40)))}</footer>", f'<div class="footer">{words(int(draw.integers(2, 40)))}</div>', "")
     body = top + "".join(aside() for _ in range(int(draw.integers(0, 4)))) + main() + "".join(aside() for _ in range(int(draw.integers(0, 3)))) + end

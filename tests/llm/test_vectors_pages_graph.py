@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starling.llm.graph import components
-from starling.llm.pages import choose, extract_pages
+from starling.llm.pages import Page, choose, extract_pages
 from starling.llm.vectors import embedding_links
 
 
@@ -77,3 +77,21 @@ def test_sections_of_unknown_kinds_do_not_matter(spark):
     pages = [f"<html><body>{s if s.endswith('>') else ''}<article><p>{body}</p></article>{s}" for s in sections]
     found = extract_pages(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
     assert len(found) == len(pages) and all(body in r.text for r in found)
+
+
+def test_short_pages_and_link_lists_inside_articles(spark):
+    body = ("One sentence of the story, long enough to read. " * 4).strip()
+    links = "<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>"
+    pages = {
+        "<html><body><p>Short text</p></body></html>": "Short text", "Hi": "Hi", "<h1>A title</h1><p>Short.</p>": "A title Short.",
+        "<nav><ul><li><a>Home</a></li><li><a>About</a></li></ul></nav><p>Short text</p><footer>Copyright</footer>": "Short text",
+        f"<nav><a>Home</a></nav><article><p>{body}</p>{links}<p>{body}</p></article><footer>End</footer>": f"{body} First source Second source {body}",
+        f"<article><p>{body}</p><div class=related>{links}</div></article>": body,
+    }
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    assert [r.text for r in extract_pages(table).orderBy("page_id").collect()] == list(pages.values())
+
+
+def test_deeply_nested_pages_are_read_in_one_pass():
+    page = Page("<x-box>" * 50_000 + "deep" + "</x-box>" * 50_000 + "<p>after")
+    assert page.text[-3] == "deep" and page.text[-1] == "after" and page.parent[-2] == 0
