@@ -1,4 +1,4 @@
-"""Benchmark decontamination: shared word n-grams seed candidates, and local alignment scores them."""
+"""Benchmark decontamination: rare word n-grams seed candidates, and local alignment scores them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.llm.words import filled_slots, gram_hashes, in_slots, text_slices, words_of
@@ -43,11 +43,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
                        text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row (``key``, ``item``, ``score``, ``start``, ``end``) for each document that holds a benchmark item or an edited copy.
 
-    Every n-gram of an item is a seed, however common it is: a copy that leaked
-    into very many documents makes its own n-grams common. Every document that
-    shares a seed is aligned with the item around the seed's diagonal, unless
-    too few of the item's words stand there. The score is the alignment's share
-    of a perfect copy's; ``start`` and ``end`` are word positions in the text.
+    The seeds of an item are the rarer half of its n-grams among those that any
+    document holds, by the number of documents. A document that shares a seed
+    with an item is aligned with it. So is one that shares two n-grams however
+    common they are: a copy that leaked into very many documents makes its own
+    n-grams common. The alignment runs around the diagonals of all shared
+    n-grams, unless too few of the item's words stand there. The score is its
+    share of a perfect copy's; ``start`` and ``end`` are word positions.
 
     Items with fewer words than ``gram`` are too short to tell a copy from
     chance and are left out, as are null ids and texts on both sides. Rows that
@@ -86,8 +88,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 3, thr
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc").take(pa.array(row[once])), pa.array(found[once].view(np.int64))], names=["doc", "gram"])
 
-    hits = side.mapInArrow(shared, f"doc {doc_kind}, gram long")
-    pairs = hits.join(grams.select("gram", "item").distinct(), "gram").select("doc", "item").distinct()
+    hits = side.mapInArrow(shared, f"doc {doc_kind}, gram long").checkpoint()
+    rarest = Window.partitionBy("item").orderBy("held")
+    seeds = (grams.select("gram", "item").distinct().join(hits.groupBy("gram").agg(F.count("*").alias("held")), "gram")
+             .select("gram", "item", (F.percent_rank().over(rarest) <= 0.5).alias("rare")))
+    pairs = (hits.join(seeds, "gram").groupBy("doc", "item").agg(F.bool_or("rare").alias("rare"), F.count("*").alias("shared"))
+             .where("rare or shared > 1").select("doc", "item"))
     words = grams.groupBy("item").agg(F.max("words").alias("words"))
     wanted = pairs.join(words, "item").groupBy("doc").agg(F.collect_list(F.struct("item", "words")).alias("tests"))
 

@@ -123,6 +123,21 @@ def test_an_edited_copy_in_many_documents_is_found_in_all(docs, spark):
     assert sorted(r.doc_id for r in found) == list(range(1, 16))
 
 
+def test_contamination_equals_alignment_of_all_pairs(docs, spark):
+    draw = random.Random(8)
+    common = prose(70, 12).split()
+    items = [" ".join(draw.choice(common) if draw.random() < 0.4 else w for w in prose(400 + i, 15 + 3 * i).split()) for i in range(8)]
+    texts = [" ".join(draw.choices(common, k=120)) for _ in range(30)]
+    for i in range(60):
+        copy = [draw.choice(common) if draw.random() < draw.choice([0, 0.1, 0.2, 0.3]) else w for w in items[i % 8].split()]
+        texts.append(f"{' '.join(draw.choices(common, k=30))} {' '.join(copy)} {prose(500 + i, 20)}")
+    hashes = lambda text: words_of(pa.array([text])).hash
+    expected = {(d, i) for d, t in enumerate(texts, 1) for i, x in enumerate(items) if align(hashes(t), hashes(x))[0] >= len(x.split())}
+    found = find_contamination(docs(*texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    found = {(r.doc_id, r.item_id) for r in found}
+    assert found <= expected and len(expected) > 40 and len(found) >= 0.95 * len(expected)
+
+
 def test_a_copy_is_found_after_fragments_of_the_item(docs, spark):
     words = prose(80, 40).split()
     edited = " ".join("changed" if i % 5 == 4 else w for i, w in enumerate(words))
