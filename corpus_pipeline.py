@@ -47,9 +47,13 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or an edited copy of one."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item or an edited copy of one.
+
+    Each text is judged by itself, whether its id is null or shared with others.
+    """
+    named = docs.withColumn("__digest", F.md5("text"))
+    leaks = find_contamination(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="__digest").select("__digest").distinct()
+    return named.join(leaks, "__digest", "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
