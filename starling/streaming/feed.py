@@ -9,6 +9,9 @@ copy of the table, and a row in ``compacted`` makes that copy the current one.
 Readers merge the current copy with any changes after it, so a run that stopped
 half-way is complete as far as it got. The merges give the same table for any
 order and split of the lines.
+
+Counts by day and by hour are tables of their own beside it. Each run writes
+them anew, and a row in ``stored`` makes them the current ones.
 """
 
 from __future__ import annotations
@@ -94,6 +97,28 @@ def _drain(rows: DataFrame, root: str, schema: str, merge: Merge) -> DataFrame:
     return _compact(spark, root, schema, merge)
 
 
+_STORED = "name string, version long, folder string"
+
+
+def _store(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Write the next version of a derived table under ``root``, make it the current one and return it."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], _STORED).write.mode("ignore").parquet(f"{root}/stored")
+    last = spark.read.schema(_STORED).parquet(f"{root}/stored").where(F.col("name") == name).agg(F.max("version")).first()[0]
+    folder = f"{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(name, (last or 0) + 1, folder)], _STORED).coalesce(1).write.mode("append").parquet(f"{root}/stored")
+    return spark.read.schema(rows.schema).parquet(f"{root}/{folder}")
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current ``daily``, ``late`` or ``hourly`` table under ``root``, as the last complete run wrote it."""
+    newest = spark.read.schema(_STORED).parquet(f"{root}/stored").where(F.col("name") == name).orderBy(F.desc("version")).first()
+    if newest is None:
+        raise ValueError(f"no {name} table under {root}")
+    return spark.read.parquet(f"{root}/{newest.folder}")
+
+
 def _quarantine(parsed: DataFrame, root: str):
     """Malformed and invalid lines, appended by Spark's exactly-once file sink."""
     return (feed_ops.invalid_records(parsed).writeStream.format("parquet")
@@ -139,7 +164,7 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
     """Per (business_id, event day): reviews and mean stars of the current winners, late rows aside.
 
     A row is late when it arrives more than seven days after its event time
-    or its date does not parse; every run writes the late rows to a ``late-`` folder of its own.
+    or its date does not parse. Every run writes both tables.
     Returns ``(daily, late)`` after the stream is drained.
     """
     valid = feed_ops.valid_records(feed_ops.parse_lines(stream))
@@ -151,9 +176,7 @@ def daily_business_counts(spark: SparkSession, stream: DataFrame, root: str) ->
         (event.isNull() | (arrived > event + F.lit(LATE_AFTER_SECONDS * 10 ** 6))).alias("late"),
         (arrived - event).alias("delay_us"))
     daily, late = _split_late(_drain(counted, root, _COUNTED, feed_ops.latest_versions))
-    aside = f"{root}/late-{uuid.uuid4().hex}"
-    late.write.parquet(aside)
-    return daily, spark.read.parquet(aside)
+    return _store(daily, root, "daily"), _store(late, root, "late")
 
 
 def _by_text_and_hour(lines: DataFrame) -> DataFrame:
@@ -179,8 +202,9 @@ def hourly_table(spark: SparkSession, root: str) -> DataFrame:
 def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Per ingest hour: all lines, malformed lines, blank lines and redelivered lines.
 
-    A line is redelivered when the same text arrived at a lower seq. The table
-    keeps one row per hour and distinct text, by its SHA-256 digest.
+    A line is redelivered when the same text arrived at a lower seq. One row per
+    hour and distinct text, by its SHA-256 digest, is kept to tell; every run
+    writes the hourly table from them.
     """
     line = F.col("line")
     blank = feed_ops.is_blank(line)
@@ -189,7 +213,7 @@ def hourly_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
         F.unhex(F.sha2(line, 256)).alias("line_hash"), F.unix_seconds(utc_hour("ingest_ts")).alias("hour_s"),
         F.col("seq").alias("first_seq"), F.lit(1).cast("long").alias("n_lines"), corrupt.cast("long").alias("n_corrupt"),
         blank.cast("long").alias("n_blank"))
-    return _by_hour(_drain(tagged, root, _LINES, _by_text_and_hour))
+    return _store(_by_hour(_drain(tagged, root, _LINES, _by_text_and_hour)), root, "hourly")
 
 
 def review_feed_stream_ingest(spark: SparkSession, tables_dir: str, output: str | None = None,

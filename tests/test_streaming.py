@@ -94,6 +94,20 @@ def test_feed_may_be_a_folder_that_grows(spark, sf001, split_feed, tmp_path, job
     oracle.assert_same(job(spark, str(folder.parent), output=out), oracle.duck(sf001), sql)
 
 
+def test_counts_are_stored_as_tables(spark, sf001, split_feed, tmp_path):
+    folder, out = tmp_path / "tables" / "review_feed.parquet", str(tmp_path / "out")
+    for upto in (2, 4):
+        _stage(split_feed[:upto], str(folder))
+        feed.feed_hourly_arrivals(spark, str(folder.parent), output=f"{out}/hours")
+        feed.feed_daily_business_counts(spark, str(folder.parent), output=f"{out}/days")
+    con = oracle.duck(sf001)
+    oracle.assert_same(feed.stored_table(spark, f"{out}/hours", "hourly"), con, feed.FEED_HOURLY_ARRIVALS_SQL)
+    oracle.assert_same(feed.stored_table(spark, f"{out}/days", "daily"), con, feed.FEED_DAILY_BUSINESS_COUNTS_SQL)
+    oracle.assert_same(feed.stored_table(spark, f"{out}/days", "late"), con, feed.FEED_LATE_REVIEWS_SQL)
+    with pytest.raises(ValueError, match="no hourly table"):
+        feed.stored_table(spark, f"{out}/days", "hourly")
+
+
 def test_missing_output_is_an_error_and_an_empty_feed_is_not(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         feed.latest_table(spark, str(tmp_path / "nothing")).count()
