@@ -10,12 +10,17 @@ is reached.
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.lists import split_list
 from starling.session import bucketed_table, new_output_dir, scratch_root
 
+# Deltas below this are zero at the precision that PageRank compares them with.
+ROUNDED_TO_ZERO = 5e-13
+
 
 class NotConvergedError(RuntimeError):
     """An iterative graph job hit its round cap before converging."""
@@ -41,8 +46,6 @@ def friend_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     everyone lists is a hot join key; adaptive execution splits that skewed
     partition instead of sending it to a single task.
     """
-    # Both edge ends read the chosen profiles; persisting them runs the
-    # profile window once instead of once per side.
     profiles = chosen_profiles(members).select(
         "user_id", "name", F.coalesce(F.col("fans"), F.lit(0)).alias("fans"), "friends")
     vertices = profiles.select("user_id", "name", "fans")
@@ -79,13 +82,16 @@ def most_friends(vertices: DataFrame, edges: DataFrame, k: int = 10) -> DataFram
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.1, reset: float = 0.15,
-             max_rounds: int = 200) -> DataFrame:
+             max_rounds: int | None = None) -> DataFrame:
     """Tolerance-stopped PageRank, as a delta-propagating loop of joins.
 
     Every vertex starts with rank = delta = ``reset``. Each round, vertices
     whose delta (rounded to 12 decimals) exceeds ``tol`` send delta/out-degree
     along each edge copy; receivers set delta to (1 - reset) x the sum and add
     it to their rank. Ranks are finally rescaled to sum to the vertex count.
+    All deltas together shrink by 1 - reset or more in a round, which bounds
+    the rounds needed; ``max_rounds`` sets a tighter limit, and reaching it is
+    an error.
     The weighted link table does not change between rounds: it is written
     once as a table bucketed by source, so no round shuffles the links again;
     each round shuffles only the active deltas, the messages and the
@@ -103,6 +109,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 0.1, reset: flo
     state = (vertices.select(F.col("user_id").alias("id"), F.lit(reset).alias("rank"),
                              F.lit(reset).alias("delta"))
              .repartition(parts, "id").checkpoint())
+    if max_rounds is None:
+        excess = state.count() * reset / max(tol, ROUNDED_TO_ZERO)
+        max_rounds = 2 + (ceil(log(excess) / -log(damping)) if excess > 1 and damping > 0 else 0)
     for _ in range(max_rounds):
         senders = state.where(F.round("delta", 12) > F.lit(tol)).select(F.col("id").alias("src"), "delta")
         if senders.isEmpty():

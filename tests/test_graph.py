@@ -57,6 +57,13 @@ def test_pagerank(small, tol, expected):
     assert abs(sum(got.values()) - len(got)) < 1e-9
 
 
+def test_pagerank_ends_within_its_own_limit(spark):
+    vertices = spark.createDataFrame([(x,) for x in "ab"], "user_id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    for reset, tol in ((0.3, 1e-4), (1.0, 0.1), (0.5, 0.5)):
+        assert {r.pagerank for r in graph.pagerank(vertices, edges, tol=tol, reset=reset).collect()} == {1.0}
+
+
 def test_pagerank_round_cap(small):
     vertices, edges = small
     with pytest.raises(graph.NotConvergedError):
