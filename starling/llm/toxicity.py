@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.words import text_slices, words_of
@@ -25,6 +25,7 @@ INPUTS = 5
 WIDTH, HIDDEN = 8, 8
 CHUNK = 2048
 SCORE_BYTES = 1 << 20
+EXCERPT = 1024
 
 
 def word_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,18 +206,26 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 2, epochs: int = 6,
     return network
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2500, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic") -> Network | None:
-    """Train on at most ``sample`` texts of each label, drawn by a hash of the key.
+def excerpts(text: Column, longest: int) -> Column:
+    """Texts of up to ``longest`` characters as they are; of longer ones, evenly spaced excerpts of about that length in all."""
+    count = max(2, longest // EXCERPT)
+    step = (F.length(text) - EXCERPT) / (count - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(EXCERPT)))
+    return F.when(F.length(text) > max(longest, EXCERPT), F.array_join(parts, " ")).otherwise(text)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2500, longest: int = 16 * EXCERPT, key: str = "doc_id",
+                 text: str = "text", label: str = "toxic") -> Network | None:
+    """Train on at most ``sample`` texts of each label, drawn by a hash of the key, and about ``longest`` characters of each.
 
     ``labels`` has ``key`` and ``label``; rows with a null in either are left
-    out, and a key with both labels counts as toxic. The bound keeps training on
-    one machine; scoring covers every row.
+    out, and a key with both labels counts as toxic. The bounds keep training on
+    one machine; scoring covers every row and whole texts.
     """
     marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(
         F.max(label).alias("__label"))
     drawn = [marked.where(F.col("__label") == x).orderBy(F.xxhash64("__key"), "__key").limit(sample) for x in (0, 1)]
-    picked = docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
+    picked = docs.select(F.col(key).alias("__key"), excerpts(F.col(text), longest).alias("__text"))
     rows = picked.join(F.broadcast(drawn[0].union(drawn[1])), "__key").dropDuplicates(["__key"]).orderBy("__key").toArrow()
     if not rows.num_rows:
         return None

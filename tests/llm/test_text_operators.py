@@ -20,7 +20,7 @@ from starling.llm.personal import find_personal_data
 from starling.llm.queries import PIECE_MODEL, RANKS, vocabulary
 from starling.llm.simhash import simhash_groups
 from starling.llm.subwords import Encoder, encode_texts
-from starling.llm.toxicity import INPUTS, BUCKETS, WIDTH, Network, fit_toxicity, score_toxicity, windows, word_inputs
+from starling.llm.toxicity import INPUTS, BUCKETS, WIDTH, Network, excerpts, fit_toxicity, score_toxicity, windows, word_inputs
 from starling.llm.words import words_of
 
 ODD = [None, "", "   ", "a", "é🎉 É\r\n\tb  b", "▁x \x00 �", "word " * 3000, "1" * 3000]
@@ -307,6 +307,15 @@ def test_network_gradients_equal_differences():
         assert found[name].reshape(-1)[3] == pytest.approx((above - below) / 2e-3, rel=1e-2, abs=1e-6)
 
 
+def test_training_reads_excerpts_from_all_over_long_texts(docs):
+    long = " ".join(f"{i:07}" for i in range(20_000))
+    table = docs(long, "short text", "", None, "x" * 4096)
+    whole, short, empty, null, limit = (r[0] for r in table.orderBy("doc_id").select(excerpts(table.text, 4096)).collect())
+    assert (short, empty, null, limit) == ("short text", "", None, "x" * 4096)
+    assert whole.startswith(long[:1024]) and whole.endswith(long[-1024:]) and len(whole) == 4 * 1024 + 3
+    assert all(part in long for part in (whole[1025:2049], whole[2050:3074]))
+
+
 def test_toxicity_ranks_unseen_texts(docs, spark):
     endings, known = "abcdefghij", prose(0, 500).split()
     common = lambda seed, count: " ".join(np.random.default_rng(seed).choice(known, count))
