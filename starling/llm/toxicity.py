@@ -214,7 +214,7 @@ def excerpts(text: Column, longest: int) -> Column:
     return F.when(F.length(text) > max(longest, EXCERPT), F.array_join(parts, " ")).otherwise(text)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2500, longest: int = 16 * EXCERPT, key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2500, longest: int = 128 * EXCERPT, key: str = "doc_id",
                  text: str = "text", label: str = "toxic") -> Network | None:
     """Train on at most ``sample`` texts of each label, drawn by a hash of the key, and about ``longest`` characters of each.
 
