@@ -5,8 +5,9 @@ breaks score ties (lower first) and ``features``, an array of doubles.
 
 Top-k ranking is blocked: queries and candidates are cut into blocks of at
 most a fixed number of rows, a query block and a candidate block meet in one
-pandas task, and a matrix product scores the pair. Blocks whose vectors are too
-short to matter are skipped. Each task emits only the best rows per query, and
+pandas task, and matrix products score the pair. Blocks whose vectors are too
+short to matter are skipped, and so are groups of near vectors inside a block
+that cannot reach a query's best scores. Each task emits only the best rows per query, and
 a window keeps the final k per query. No side is broadcast, so the candidate
 table may be as large as the query table; memory per task is bounded by the
 sizes of one block of each side.
@@ -53,16 +54,93 @@ def rmse(scored: DataFrame, label: str = "stars", prediction: str = "prediction"
     return scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err)).alias("rmse"))
 
 
-# Queries that are scored against a block of candidates at a time.
-SCORED_ROWS = 64
+# Candidates that are scored or skipped together, and queries that are scored against them at a time.
+TILE_ROWS = 256
+SCORED_ROWS = 512
 
 
 def _block_count(n: int, size: int) -> int:
     return max(1, math.ceil(n / size))
 
 
+def _neighbours(vectors: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """``rows`` in groups of at most ``size`` whose vectors lie close together, equal vectors in the order given."""
+    done, open_ = [], [rows]
+    while open_:
+        group = open_.pop()
+        if len(group) <= size:
+            done.append(group)
+            continue
+        part = vectors[group]
+        values = part[:, np.argmax(part.max(axis=0) - part.min(axis=0))]
+        group = group[np.argsort(values, kind="stable")]
+        open_ += [group[len(group) // 2 :], group[: len(group) // 2]]
+    return done
+
+
+def _bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each query and each box from ``low`` to ``high``, a score that no vector in the box exceeds."""
+    reach = np.linalg.norm(np.maximum(np.abs(low), np.abs(high)), axis=1)
+    rounding = 1e-9 * np.linalg.norm(queries, axis=1)[:, None] * reach
+    return np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T + rounding
+
+
+def _best_rows(queries: np.ndarray, candidates: np.ndarray, want: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, candidate row and score of each query's ``want`` best candidates that score ``last`` or more.
+
+    Of equal scores the lower candidate row is better. Candidates lie in tiles
+    of near vectors, and a tile is scored only for queries whose last place
+    it may still take.
+    """
+    found = []
+    sizes = np.ceil(np.log2(np.maximum(want, 1))).astype(int)
+    for size in np.unique(sizes):
+        asked = np.flatnonzero(sizes == size)
+        width = int(want[asked].max())
+        tile_rows = max(TILE_ROWS, 2 * width)
+        tiles = [np.sort(t) for t in _neighbours(candidates, np.arange(len(candidates)), tile_rows)]
+        vectors = [candidates[t] for t in tiles]
+        low, high = np.array([v.min(axis=0) for v in vectors]), np.array([v.max(axis=0) for v in vectors])
+        for rows in _neighbours(queries, asked, max(1, min(SCORED_ROWS, (1 << 22) // tile_rows))):
+            q, bounds = queries[rows], _bounds(queries[rows], low, high)
+            scores, places = np.full((len(rows), width), -np.inf), np.full((len(rows), width), len(candidates))
+            # A candidate must beat this score, or equal it and stand before this row.
+            bar, before = last[rows].copy(), np.full(len(rows), len(candidates))
+            for t in np.argsort(-bounds.mean(axis=0), kind="stable"):
+                near = np.flatnonzero(bounds[:, t] >= bar)
+                if not len(near):
+                    continue
+                fresh = q[near] @ vectors[t].T
+                top = fresh.max(axis=1)
+                reaches = (top > bar[near]) | ((top == bar[near]) & (tiles[t][0] < before[near]))
+                near, fresh = near[reaches], fresh[reaches]
+                limit = bar[near, None]
+                row, column = np.nonzero((fresh > limit) | ((fresh == limit) & (tiles[t] < before[near, None])))
+                if not len(row):
+                    continue
+                hit, start, row = np.unique(row, return_index=True, return_inverse=True)
+                at, near = np.arange(len(row)) - start[row], near[hit]
+                new_scores = np.full((len(hit), at.max() + 1), -np.inf)
+                new_places = np.full(new_scores.shape, len(candidates))
+                new_scores[row, at], new_places[row, at] = fresh[hit[row], column], tiles[t][column]
+                all_scores, all_places = np.hstack([scores[near], new_scores]), np.hstack([places[near], new_places])
+                order = np.lexsort((all_places, -all_scores), axis=1)[:, :width]
+                scores[near] = np.take_along_axis(all_scores, order, axis=1)
+                places[near] = np.take_along_axis(all_places, order, axis=1)
+                end = want[rows[near]] - 1
+                lowest, place = scores[near, end], places[near, end]
+                full = lowest >= bar[near]
+                bar[near[full]], before[near[full]] = lowest[full], place[full]
+            row, at = np.nonzero((places < len(candidates)) & (np.arange(width) < want[rows, None]) & (scores >= last[rows, None]))
+            found.append((rows[row], places[row, at], scores[row, at]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _top_in_blocks(queries: DataFrame, candidates: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """The best k + ``extra`` candidates of each query within every block, a block being equal in ``keys``."""
+    """The best k + ``extra`` candidates of each query within every block, a block being equal in ``keys``.
+
+    If queries have a column ``last``, candidates that score less are left out.
+    """
 
     def best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
@@ -71,21 +149,13 @@ def _top_in_blocks(queries: DataFrame, candidates: DataFrame, keys: list[str], k
         qm = np.vstack(left["qf"].to_numpy()).astype(np.float64)
         cm = np.vstack(right["cf"].to_numpy()).astype(np.float64)
         want = np.minimum(k + left["extra"].to_numpy().astype(np.int64), len(right))
-        rows, cols, best = [], [], []
-        for at in range(0, len(left), SCORED_ROWS):
-            scores = qm[at : at + SCORED_ROWS] @ cm.T
-            # Candidates are in tie order, so a stable sort on -score breaks ties by it.
-            order = np.argsort(-scores, axis=1, kind="stable")
-            row, place = np.nonzero(np.arange(len(right)) < want[at : at + SCORED_ROWS, None])
-            rows.append(row + at)
-            cols.append(order[row, place])
-            best.append(scores[row, cols[-1]])
-        rows, cols = np.concatenate(rows), np.concatenate(cols)
+        last = left["last"].fillna(-np.inf).to_numpy(np.float64) if "last" in left else np.full(len(left), -np.inf)
+        rows, cols, best = _best_rows(qm, cm, want, last)
         return pd.DataFrame({
             "qid": left["qid"].to_numpy()[rows],
             "cid": right["cid"].to_numpy()[cols],
             "corder": right["corder"].to_numpy()[cols],
-            "score": np.concatenate(best),
+            "score": best,
         })
 
     return (queries.groupBy(*keys).cogroup(candidates.groupBy(*keys))
@@ -106,7 +176,7 @@ def longest_first(candidates: DataFrame, rows: int) -> tuple[DataFrame, list[flo
 
 
 def blocks_in_reach(queries: DataFrame, first: DataFrame, lengths: list[float], k: int) -> DataFrame:
-    """``queries`` with ``reach``: how many blocks after the first may hold a better candidate.
+    """``queries`` with ``reach``: how many blocks after the first may hold a better candidate, and its ``last`` wanted score.
 
     No score exceeds the product of both vectors' lengths. Blocks are sorted by
     length, so all blocks from the first one whose bound is below a query's
@@ -117,7 +187,8 @@ def blocks_in_reach(queries: DataFrame, first: DataFrame, lengths: list[float],
     better = F.size(F.filter(bounds, lambda x: x * F.col("ql") >= F.col("last")))
     short = F.col("found").isNull() | (F.col("found") < k + F.col("extra"))
     return (queries.join(last, "qid", "left").withColumn("ql", _length("qf"))
-            .withColumn("reach", F.when(short, len(lengths) - 1).otherwise(better)).drop("found", "last", "ql"))
+            .withColumn("reach", F.when(short, len(lengths) - 1).otherwise(better))
+            .withColumn("last", F.when(~short, F.col("last"))).drop("found", "ql"))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_key: str, cand_key: str,

@@ -139,3 +139,22 @@ def test_blocks_of_short_vectors_are_skipped_without_losing_rows(spark):
     first = factors._top_in_blocks(asked, blocks.where("cb = 0").selectExpr("*", "0L qb"), ["qb"], 5)
     reach = [r.reach for r in factors.blocks_in_reach(asked, first, lengths, 5).collect()]
     assert len(reach) == 60 and sum(reach) < 60 * 19 / 3
+
+
+def test_most_groups_of_near_vectors_are_skipped(spark):
+    draw = np.random.default_rng(11)
+    # Made-up unit vectors in twenty bundles.
+    vectors = np.repeat(draw.normal(size=(20, 6)), 1000, axis=0) + draw.normal(size=(20000, 6)) / 50
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    asked, scored = vectors[::10], []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(self.shape[0] * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    row, place, score = factors._best_rows(asked.view(Counted), vectors, np.full(len(asked), 5), np.full(len(asked), -np.inf))
+    assert sum(scored) < len(asked) * len(vectors) / 4
+    exact = np.argsort(-(asked @ vectors.T), axis=1, kind="stable")[:, :5]
+    assert [set(place[row == i]) for i in range(0, 2000, 100)] == [set(exact[i]) for i in range(0, 2000, 100)]
+    assert len(row) == 5 * len(asked) and np.allclose(score, (asked[row] * vectors[place]).sum(axis=1))
