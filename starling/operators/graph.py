@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.lists import split_list
+from starling.operators.indexing import dense_index
 from starling.session import bucketed_table, new_output_dir, scratch_root
 
 # Deltas below this are zero at the precision that PageRank compares them with.
@@ -57,6 +58,18 @@ def friend_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
+def numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A number ``id`` for each ``user_id``, in the same order, and the edges ``(src, dst)`` between numbers.
+
+    Numbers take a fraction of the room of ids wherever a graph job shuffles or writes them.
+    """
+    names = dense_index(vertices, "user_id", "id").checkpoint()
+    links = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        links = links.join(names.withColumnRenamed("user_id", end), end).drop(end).withColumnRenamed("id", end)
+    return names, links.select("src", "dst")
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """Edge rows per source (repeats and self-loops counted) and distinct other targets."""
     return edges.groupBy(F.col("src").alias("user_id")).agg(
@@ -186,6 +199,7 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     Those form the root's component, and the root is its smallest id. Edges
     between colours can then be dropped. ``max_rounds`` caps the join rounds;
     reaching it raises ``NotConvergedError`` rather than return partial labels.
+    The rounds work on numbers instead of ids.
     """
     spark = vertices.sparkSession
     scratch_root(spark)
@@ -197,8 +211,8 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
         if rounds > max_rounds:
             raise NotConvergedError(f"components not resolved within {max_rounds} rounds")
 
-    nodes = vertices.select(F.col("user_id").alias("id")).distinct().checkpoint()
-    links = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint())
+    names, links = numbered(vertices, edges.where(F.col("src") != F.col("dst")))
+    nodes, links = names.select("id"), links.distinct().checkpoint()
     found: list[DataFrame] = []
     n_nodes = nodes.count()
     while n_nodes:
@@ -240,8 +254,8 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
         while True:
             tick()
             step.write.parquet(f"{pieces}/piece={piece}")
-            frontier = spark.read.schema("id string, colour string").parquet(f"{pieces}/piece={piece}")
-            reached = spark.read.schema("id string, colour string, piece int").parquet(pieces).drop("piece")
+            frontier = spark.read.schema("id long, colour long").parquet(f"{pieces}/piece={piece}")
+            reached = spark.read.schema("id long, colour long, piece int").parquet(pieces).drop("piece")
             if frontier.isEmpty():
                 break
             step = (same.join(frontier.withColumnRenamed("id", "dst"), ["dst", "colour"])
@@ -261,7 +275,8 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame,
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
-    return result.select(F.col("id").alias("user_id"), "component")
+    roots = names.select(F.col("id").alias("component"), F.col("user_id").alias("root"))
+    return result.join(names, "id").join(roots, "component").select("user_id", F.col("root").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -131,3 +131,13 @@ def test_components_of_long_paths_and_cycles(spark):
     vertices = spark.createDataFrame([(n,) for n in names], "user_id string")
     found = dict(graph.strongly_connected_components(vertices, edges).collect())
     assert found == {n: "v25" if "v25" <= n <= "v36" else n for n in names}
+
+
+def test_graph_jobs_work_on_numbers_in_the_order_of_ids(spark):
+    vertices = spark.createDataFrame([(u,) for u in ("b", "_", "Z", "é", "a")], "user_id string")
+    edges = spark.createDataFrame([("a", "Z"), ("a", "Z"), ("é", "_"), ("b", "b")], "src string, dst string")
+    names, links = graph.numbered(vertices, edges)
+    ids = {r.user_id: r.id for r in names.collect()}
+    assert sorted(ids, key=ids.get) == ["Z", "_", "a", "b", "é"]
+    assert dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert sorted(map(tuple, links.collect())) == sorted((ids[a], ids[b]) for a, b in (("a", "Z"), ("a", "Z"), ("é", "_"), ("b", "b")))
