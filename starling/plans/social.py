@@ -203,14 +203,17 @@ def social_leaderboards(spark: SparkSession, tables_dir: str, fraction: float =
                         k: int = 10) -> DataFrame:
     (members,) = tables(spark, tables_dir, "members")
     sampled = members.where(F.col("user_id").isNotNull() & below_fraction("g42", fraction, "user_id"))
-    vertices, edges = graph.friend_graph(sampled)
-    vertices, edges = vertices.persist(), edges.persist()
-    names = vertices.select("user_id", "name")
+    members, friendships = graph.friend_graph(sampled)
+    ids, edges = graph.numbered(members, friendships)
+    vertices = (members.join(ids, "user_id")
+                .select(F.col("id").alias("user_id"), F.col("user_id").alias("member"), "name", "fans").persist())
+    edges = edges.persist()
+    names = vertices.select("user_id", "member", "name")
 
     def board(metric: str, scored: DataFrame, col: str) -> DataFrame:
         top = graph.ranked(scored.select("user_id", F.col(col).cast("double").alias("value")), "value", k)
-        return top.join(names, "user_id").select(F.lit(metric).alias("metric"), "rank", "user_id",
-                                                  "name", "value")
+        return top.join(names, "user_id").select(F.lit(metric).alias("metric"), "rank",
+                                                 F.col("member").alias("user_id"), "name", "value")
 
     boards = [
         board("fans", vertices, "fans"),
