@@ -134,14 +134,14 @@ def common_blocks(later: np.ndarray, first: np.ndarray, least: int) -> list[tupl
     return blocks + [(start, end + least - 1) for start, end in edges.tolist()]
 
 
-def _without(words: Words, gone: np.ndarray, text: bytes) -> str:
+def _without(starts: np.ndarray, ends: np.ndarray, gone: np.ndarray, text: bytes) -> str:
     """``text`` without the words marked in ``gone``, their punctuation and the blanks after them."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
     kept, at = [], 0
     for start, end in edges.reshape(-1, 2):
-        begin = int(words.start[start])
-        finish = int(words.end[end - 1])
-        upto = int(words.start[end]) if end < len(gone) else len(text)
+        begin = int(starts[start])
+        finish = int(ends[end - 1])
+        upto = int(starts[end]) if end < len(gone) else len(text)
         while begin > at and not BLANKS[text[begin - 1]]:
             begin -= 1
         while finish < upto and not BLANKS[text[finish]]:
@@ -243,7 +243,8 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
                 own = slice(line_at[i], line_at[i + 1])
                 own = Lines(short.row[own], short.start[own] - word_at[i], short.end[own] - word_at[i], short.hash[own])
                 if role == 0:
-                    current.append(_Open(doc, batch.slice(i, 1), body, own))
+                    place = slice(word_at[i], word_at[i + 1])
+                    current.append(_Open(doc, batch.slice(i, 1), body, own, words.start[place] - words.offsets[i], words.end[place] - words.offsets[i]))
                 else:
                     for one in current:
                         one.compare(body, own, min_words)
@@ -272,8 +273,9 @@ def _among(known: Filter) -> Callable[[Column], Column]:
 class _Open:
     """A document whose partners are still to come."""
 
-    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray, lines: Lines):
+    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray, lines: Lines, starts: np.ndarray, ends: np.ndarray):
         self.doc, self.row, self.body, self.lines = doc, row, body, lines
+        self.starts, self.ends = starts, ends
         self.gone: np.ndarray | None = None
 
     def compare(self, partner: np.ndarray, lines: Lines, least: int) -> None:
@@ -289,7 +291,7 @@ class _Open:
         body = self.row.column("body")[0].as_py()
         if self.gone is None or not self.gone.any():
             return body
-        return _without(words_of(self.row.column("body")), self.gone, body.encode())
+        return _without(self.starts, self.ends, self.gone, body.encode())
 
 
 def _closed(done: list[_Open]) -> pa.RecordBatch:
