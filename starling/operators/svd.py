@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,45 +27,66 @@ from starling.session import bucketed_table, scratch_root
 USER, ITEM = "user_index", "business_index"
 
 
+# Users are put into at least this many groups, and into more when a group would exceed this many cells. Fewer
+# groups move fewer vectors; a group's cells and its vectors fit in one task.
+GROUPS = 4
+GROUP_CELLS = 5_000_000
+
+
 class RatingMatrix:
-    """The cells, written once bucketed by business and once by user, for products that read them in place.
+    """The cells in groups of whole users, for products that send each group a business's vector once.
 
-    A key with more than one bucket's share of the cells is split into parts by
-    the other index, and its factors go to every part. There are fewer such keys
-    than buckets, so their list is always small.
+    A group multiplies by the matrix and its transpose in one task, so user
+    vectors are never shuffled, and of each business it returns one partial
+    sum. The cells of a hot business are spread over the groups with its users;
+    a user has at most one cell per business.
     """
 
     def __init__(self, cells: DataFrame):
         self.buckets = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         cells = cells.select(USER, ITEM, "rating").where("rating <> 0")
-        share = max(1, math.ceil(cells.count() / self.buckets))
-        self.heavy, self.cells = {}, {}
-        for key, other in ((ITEM, USER), (USER, ITEM)):
-            parts = F.ceil(F.col("count") / share).cast("int").alias("parts")
-            heavy = cells.groupBy(key).count().where(F.col("count") > share).select(key, parts).collect()
-            self.heavy[key] = F.broadcast(cells.sparkSession.createDataFrame(heavy, f"{key} long, parts int"))
-            part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
-            split = cells.join(self.heavy[key], key, "left").select(USER, ITEM, part, "rating")
-            self.cells[key] = bucketed_table(split, [key, "part"], self.buckets, f"svd_cells_by_{key}")
-
-    def times(self, factors: DataFrame, by: str, width: int) -> DataFrame:
-        """Sparse product: for each index other than ``by``, the sum over its cells of rating x factors[by].
-
-        Partial sums are combined before the shuffle, so a key with many cells
-        costs one row per task.
-        """
-        out = USER if by == ITEM else ITEM
-        parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-        spread = factors.join(self.heavy[by], by, "left").select(by, parts, F.col("features").alias("_f"))
-        joined = self.cells[by].join(spread, [by, "part"])
-        return joined.groupBy(out).agg(F.array(*(F.sum(F.col("_f")[i] * F.col("rating")) for i in range(width))).alias("features"))
+        groups = max(GROUPS, math.ceil(cells.count() / GROUP_CELLS))
+        grouped = cells.withColumn("part", F.pmod(F.xxhash64(USER), F.lit(groups)).cast("int"))
+        self.cells = {ITEM: bucketed_table(grouped, "part", self.buckets, "svd_cells")}
+        parts = self.cells[ITEM].groupBy(ITEM).agg(F.collect_set("part").alias("parts"))
+        self.businesses = self.stored(parts)
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written bucketed by business, so that joins between such tables shuffle nothing."""
+        return bucketed_table(rows, ITEM, self.buckets, "svd_businesses")
+
+    def _in_groups(self, vectors: DataFrame, out: str) -> DataFrame:
+        def multiply(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+            items, rating = vectors[ITEM].to_numpy(), cells["rating"].to_numpy()
+            order = np.argsort(items)
+            item = order[np.searchsorted(items, cells[ITEM].to_numpy(), sorter=order)]
+            users, user = np.unique(cells[USER].to_numpy(), return_inverse=True)
+            columns = []
+            for x in np.ascontiguousarray(_rows(vectors["features"].combine_chunks()).T):
+                column = np.bincount(user, rating * x[item], len(users))
+                columns.append(column if out == USER else np.bincount(item, rating * column[user], len(items)))
+            return pa.Table.from_batches([_vector_batch(out, pa.array(users if out == USER else items), np.stack(columns, axis=1))])
+
+        sent = vectors.join(self.businesses, ITEM).select(F.explode("parts").alias("part"), ITEM, "features")
+        return (self.cells[ITEM].groupBy("part").cogroup(sent.groupBy("part"))
+                .applyInArrow(multiply, f"{out} long, features array<double>"))
+
+    def times(self, vectors: DataFrame) -> DataFrame:
+        """The matrix times business vectors: one row per user."""
+        return self._in_groups(vectors, USER)
+
+    def times_both(self, vectors: DataFrame, width: int) -> DataFrame:
+        """The transposed matrix times the matrix times ``width`` business vectors: one row per business."""
+        sums = F.array(*(F.sum(F.col("features")[i]) for i in range(width)))
+        return self._in_groups(vectors, ITEM).groupBy(ITEM).agg(sums.alias("features"))
 
 
 # Share of the largest sigma below which double precision cannot tell one from zero.
 SIGMA_FLOOR = 1e-13
 # Lanczos stops when no wanted eigenpair is off by more than this share of the largest eigenvalue.
 RESIDUAL = 1e-10
-EXTRA = 25
+# Vectors in a block beyond those wanted. Wider blocks take fewer steps but multiply more vectors in all.
+EXTRA = 2
 MAX_STEPS = 60
 
 
@@ -88,19 +110,18 @@ def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25):
     scratch_root(spark)
     k_eff = max(0, min(k, n_rows, n_cols))
     matrix = RatingMatrix(cells) if k_eff else None
-    businesses = matrix.cells[ITEM].select(ITEM).distinct() if k_eff else None
-    if k_eff == 0 or businesses.isEmpty():
+    if k_eff == 0 or matrix.businesses.isEmpty():
         none = (spark.createDataFrame([], f"{key} long, features array<double>") for key in (USER, ITEM))
         return [0.0] * k_eff, *none
-    width = min(k_eff + EXTRA, businesses.count())
-    start = businesses.select(ITEM, _gaussian(1, ITEM, width).alias("features"))
-    basis, _ = _extend(None, start, 0, width)
+    width = min(k_eff + EXTRA, matrix.businesses.count())
+    start = matrix.stored(matrix.businesses.select(ITEM, _gaussian(1, ITEM, width).alias("features")))
+    fresh, _ = _extension([], start, 0, width)
+    basis = [matrix.stored(fresh)]
     sizes, columns = [width], []
     for _ in range(MAX_STEPS):
         done, width = sum(sizes), sizes[-1]
-        newest = basis.select(ITEM, F.slice("features", done - width + 1, width).alias("features"))
-        product = matrix.times(matrix.times(newest, ITEM, width), USER, width)
-        basis, column = _extend(basis, product, done, width)
+        product = matrix.stored(matrix.times_both(basis[-1], width))
+        fresh, column = _extension(basis, product, done, width)
         columns.append(column)
         small = np.zeros((done, done))
         for at, (size, c) in enumerate(zip(sizes, columns)):
@@ -113,28 +134,32 @@ def exact_svd(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25):
         if len(column) == done or off.max() <= RESIDUAL * values[-1]:
             break
         sizes.append(len(column) - done)
+        basis.append(matrix.stored(fresh))
     else:
         raise NotConvergedError(f"singular vectors are not exact after {MAX_STEPS} steps")
-    own = basis.select(ITEM, F.slice("features", 1, done).alias("features"))
-    items = _times_matrices(own, ITEM, [vectors[:, top]]).checkpoint()
-    users = matrix.times(items, ITEM, len(top)).checkpoint()
+    items = matrix.stored(_times_matrices(_side_by_side(basis), ITEM, [vectors[:, top]]))
+    users = matrix.times(items).checkpoint()
     # The norms of the user factors keep digits near zero that the eigenvalues lose.
     squares = users.agg(*(F.sum(F.col("features")[i] ** 2).alias(f"s{i}") for i in range(len(top)))).first()
     sigmas = sorted((math.sqrt(x or 0.0) for x in squares), reverse=True)
     return [x if x > SIGMA_FLOOR * sigmas[0] else 0.0 for x in sigmas] + [0.0] * (k_eff - len(top)), users, items
 
 
-def _extend(basis: DataFrame | None, block: DataFrame, done: int, width: int) -> tuple[DataFrame, np.ndarray]:
-    """Append ``block`` to an orthonormal ``basis`` of ``done`` columns, made orthonormal itself.
+def _side_by_side(blocks: list[DataFrame]) -> DataFrame:
+    """The columns of several blocks of business vectors as one block."""
+    named = [b.select(ITEM, F.col("features").alias(f"_{i}")) for i, b in enumerate(blocks)]
+    joined = reduce(lambda left, right: left.join(right, ITEM), named)
+    return joined.select(ITEM, F.concat(*(f"_{i}" for i in range(len(blocks)))).alias("features"))
+
+
+def _extension(basis: list[DataFrame], block: DataFrame, done: int, width: int) -> tuple[DataFrame, np.ndarray]:
+    """The columns that ``block`` adds to an orthonormal ``basis`` of ``done`` columns, made orthonormal.
 
     Also returns the old block's coefficients in the new basis. Directions that
     the basis holds already are left out, so the new one may have few columns
     more, or none. The second pass removes what rounding left over in the first.
     """
-    if basis is not None:
-        filled = F.coalesce(block["features"], F.array_repeat(F.lit(0.0), width))
-        block = basis.join(block, ITEM, "left").select(basis[ITEM], F.concat(basis["features"], filled).alias("features"))
-    block = block.checkpoint()
+    block = _side_by_side([*basis, block])
     coefficients, changes = np.eye(done + width)[:, done:], []
     for turn in range(2):
         cross = _cross(_times_matrices(block, ITEM, changes), done + width, width)
@@ -150,7 +175,7 @@ def _extend(basis: DataFrame | None, block: DataFrame, done: int, width: int) ->
         width = int(kept.sum())
         if not width:
             break
-    return _times_matrices(block, ITEM, changes), coefficients
+    return _times_matrices(block, ITEM, [*changes[:-1], changes[-1][:, done:]]), coefficients
 
 
 def reconstruct(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -186,6 +211,11 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _vector_batch(key: str, keys: pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, vectors.reshape(-1))], names=[key, "features"])
+
+
 def _cross(block: DataFrame, width: int, last: int) -> np.ndarray:
     """X^T Y of a tall array-column table X and its ``last`` columns Y; partial products are summed by Spark."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,26 +242,16 @@ def _times_matrices(block: DataFrame, key: str, matrices: list[np.ndarray]) -> D
                 x = _rows(batch.column("features"))
                 for m in matrices:
                     x = x @ m
-                offsets = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
-                yield pa.RecordBatch.from_arrays([batch.column(key), pa.ListArray.from_arrays(offsets, x.reshape(-1))], names=[key, "features"])
+                yield _vector_batch(key, batch.column(key), x)
 
     return block.select(key, "features").mapInArrow(apply, f"{key} long, features array<double>")
 
 
-def _orthonormal(block: DataFrame, key: str, width: int, passes: int = 1) -> DataFrame:
-    """Orthonormalise the columns of a tall block by CholeskyQR (twice gives full accuracy)."""
-    for _ in range(passes):
-        g = _cross(block, width, width)
-        g += np.eye(width) * 1e-300
-        try:
-            r = np.linalg.cholesky(g).T
-        except np.linalg.LinAlgError:
-            w, vecs = np.linalg.eigh(g)
-            w = np.where(w > w.max() * 1e-14, w, np.inf)
-            block = _times_matrices(block, key, [vecs / np.sqrt(w)]).checkpoint()
-            continue
-        block = _times_matrices(block, key, [np.linalg.inv(r)]).checkpoint()
-    return block
+def _orthonormal(block: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """An orthonormal basis of a block's columns and its width, which is smaller if rounding hides a direction."""
+    values, vectors = np.linalg.eigh(_cross(block, width, width))
+    kept = values > max(values[-1] * 1e-14, 1e-300)
+    return _times_matrices(block, ITEM, [vectors[:, kept] / np.sqrt(values[kept])]), int(kept.sum())
 
 
 def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: int = 25,
@@ -239,7 +259,9 @@ def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: in
     """Approximate top-k singular values by randomised subspace iteration.
 
     Estimates never exceed the true values (they are Rayleigh-Ritz values of
-    an orthonormal subspace) and approach them as ``power_iters`` grows.
+    an orthonormal subspace) and approach them as ``power_iters`` grows. The
+    subspace is the matrix times the last block of business vectors; its values
+    follow from products of business vectors, so it is never built.
     """
     scratch_root(cells.sparkSession)
     k_eff = max(0, min(k, n_rows, n_cols))
@@ -247,14 +269,21 @@ def randomized_singular_values(cells: DataFrame, n_rows: int, n_cols: int, k: in
         return []
     width = min(k_eff + oversample, n_rows, n_cols)
     matrix = RatingMatrix(cells)
-    omega = matrix.cells[ITEM].select(ITEM).distinct().select(ITEM, _gaussian(seed, ITEM, width).alias("features"))
-    q = _orthonormal(matrix.times(omega, ITEM, width).checkpoint(), USER, width)
+    if matrix.businesses.isEmpty():
+        return [0.0] * k_eff
+    block = matrix.stored(matrix.businesses.select(ITEM, _gaussian(seed, ITEM, width).alias("features")))
     for _ in range(power_iters):
-        z = _orthonormal(matrix.times(q, USER, width).checkpoint(), ITEM, width)
-        q = _orthonormal(matrix.times(z, ITEM, width).checkpoint(), USER, width)
-    q = _orthonormal(q, USER, width, passes=2)
-    b_t = matrix.times(q, USER, width)
-    eig = np.linalg.eigvalsh(_cross(b_t, width, width))
+        block, width = _orthonormal(matrix.stored(matrix.times_both(block, width)), width)
+        block = matrix.stored(block)
+    block, width = _orthonormal(block, width)
+    block = matrix.stored(block)
+    product = matrix.stored(matrix.times_both(block, width))
+    cross = _cross(_side_by_side([block, product]), 2 * width, width)
+    inner, outer = (cross[:width] + cross[:width].T) / 2, cross[width:]
+    values, vectors = np.linalg.eigh(inner)
+    kept = values > values[-1] * 1e-14
+    root = vectors[:, kept] / np.sqrt(values[kept])
+    eig = np.linalg.eigvalsh(root.T @ outer @ root)
     sig = np.sqrt(np.clip(eig[::-1], 0.0, None))[:k_eff]
     values = [float(x) for x in sig] + [0.0] * (k_eff - len(sig))
     return [float(f"{x:.12g}") for x in values]

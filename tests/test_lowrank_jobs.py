@@ -80,3 +80,17 @@ def test_matrix_without_cells(spark):
     cells = spark.createDataFrame([], "user_index long, business_index long, rating double")
     sigmas, users, items = svd.exact_svd(cells, 3, 4, k=5)
     assert sigmas == [0.0] * 3 and users.isEmpty() and items.isEmpty()
+
+
+def test_a_product_returns_one_partial_sum_per_business_and_group(spark):
+    cells = spark.range(12000).selectExpr("id div 10 as user_index", "id % 10 as business_index", "1.0 + id % 7 as rating")
+    matrix = svd.RatingMatrix(cells.selectExpr("user_index", "business_index", "cast(rating as double) rating"))
+    vectors = spark.range(10).selectExpr("id as business_index", "array(1.0D, cast(id as double)) as features")
+    partial = matrix._in_groups(vectors, svd.ITEM)
+    assert partial.count() == 10 * svd.GROUPS
+    dense = np.zeros((1200, 10))
+    for u, b, r in cells.collect():
+        dense[u, b] = r
+    want = dense.T @ dense @ np.stack([np.ones(10), np.arange(10.0)], axis=1)
+    got = {r.business_index: r.features for r in matrix.times_both(vectors, 2).collect()}
+    assert np.allclose([got[b] for b in range(10)], want, rtol=1e-12)
