@@ -94,3 +94,11 @@ def test_a_product_returns_one_partial_sum_per_business_and_group(spark):
     want = dense.T @ dense @ np.stack([np.ones(10), np.arange(10.0)], axis=1)
     got = {r.business_index: r.features for r in matrix.times_both(vectors, 2).collect()}
     assert np.allclose([got[b] for b in range(10)], want, rtol=1e-12)
+
+
+def test_randomized_values_of_a_low_rank_matrix_end_in_zeros(spark):
+    rows = [(u, b, float((u % 3 + 1) * (b % 2 + 1))) for u in range(60) for b in range(40)]
+    cells = spark.createDataFrame(rows, "user_index long, business_index long, rating double")
+    found = svd.randomized_singular_values(cells, 60, 40, k=5)
+    want = np.linalg.norm([r for _, _, r in rows])
+    assert abs(found[0] - want) < 1e-9 * want and found[1:] == [0.0] * 4
