@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import Filter, Words, span_hashes, text_slices, words_of
+from starling.llm.words import Filter, Words, span_hashes, text_slices, words_only
 from starling.session import scratch_root
 
 MARK_PART = 3
@@ -66,10 +66,10 @@ class Lines(NamedTuple):
 
 def short_lines(words: Words, least: int, below: int) -> Lines:
     """Lines of at least ``least`` and fewer than ``below`` words."""
-    line = np.cumsum(words.data == ord("\n"))[words.start]
-    new = np.append(True, (line[1:] != line[:-1]) | (words.row[1:] != words.row[:-1]))[: len(line)]
-    start = np.flatnonzero(new)
-    end = np.append(start[1:], len(line))[: len(start)]
+    breaks = np.flatnonzero(words.data == ord("\n"))
+    start = np.unique(np.searchsorted(words.start, np.concatenate([words.offsets[:-1], breaks])))
+    start = start[start < len(words.start)]
+    end = np.append(start[1:], len(words.start))[: len(start)]
     fit = (end - start >= least) & (end - start < below)
     start, end = start[fit], end[fit]
     return Lines(words.row[start], start, end, span_hashes(words.hash, start, end))
@@ -183,7 +183,7 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
-            words = words_of(batch.column("body"))
+            words = words_only(batch.column("body"))
             found, short = passages_of(words, min_words), lines(words)
             mark = np.append(found.mark, short.hash)
             whole = np.append(span_hashes(words.hash, found.start, found.end), short.hash)
@@ -196,25 +196,34 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
              .where("shared").select("mark", "mixed").checkpoint())
     shared, mixed = Filter(marks, "mark"), Filter(marks.where("mixed"), "mark")
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray, np.ndarray, np.ndarray]]:
         for batch in text_slices(batches, "body"):
-            words = words_of(batch.column("body"))
+            words = words_only(batch.column("body"))
             found, short = passages_of(words, min_words), lines(words)
             apart = mixed.passes(found.mark)
             whole, known = shared.passes(found.mark) & ~apart, shared.passes(short.hash)
             single = found.first[apart[found.stretch]]
             start = np.concatenate([found.start[whole], single, short.start[known]])
             end = np.concatenate([found.end[whole], single + min_words, short.end[known]])
+            yield batch.column("doc"), words, start, end, span_hashes(words.hash, start, end)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, words, start, end, passage in passages(batches):
             yield pa.RecordBatch.from_arrays([
-                pa.array(span_hashes(words.hash, start, end).view(np.int64)), batch.column("doc").take(pa.array(words.row[start])),
-                pa.array(_surroundings(words, start, end))], names=["passage", "doc", "place"])
+                pa.array(passage.view(np.int64)), docs.take(pa.array(words.row[start])), pa.array(_surroundings(words, start, end))], names=["passage", "doc", "place"])
 
-    held = side.mapInArrow(passages, f"passage long, doc {kind}, place long")
+    held = side.mapInArrow(places, f"passage long, doc {kind}, place long")
     # Written before the join, so that a passage in very many documents can be split over tasks.
     repeated = (held.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by("place", "doc").alias("place"))
                 .where("first < last").drop("last").checkpoint())
-    again = _among(Filter(repeated, "passage"))
-    pairs = (held.drop("place").where(again("passage")).join(repeated, "passage").where("doc > first").groupBy("doc", "first")
+    again = Filter(repeated, "passage")
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, words, start, _, passage in passages(batches):
+            known = again.passes(passage)
+            yield pa.RecordBatch.from_arrays([pa.array(passage[known].view(np.int64)), docs.take(pa.array(words.row[start[known]]))], names=["passage", "doc"])
+
+    pairs = (side.mapInArrow(repeats, f"passage long, doc {kind}").join(repeated, "passage").where("doc > first").groupBy("doc", "first")
              .agg(F.min(F.shiftright("place", 32)).alias("low"), F.max(F.col("place").bitwiseAND(F.lit((1 << 32) - 1))).alias("high")).checkpoint())
     firsts, laters = (_among(Filter(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
 
@@ -231,7 +240,7 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: list[_Open] = []
         for batch in text_slices(batches, "body"):
-            words = words_of(batch.column("body"))
+            words = words_only(batch.column("body"))
             short = lines(words)
             line_at = np.searchsorted(short.row, np.arange(batch.num_rows + 1))
             word_at, done = words.first(), []

@@ -6,7 +6,8 @@ a-z. Equal words have equal hashes in every process and at every position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.where(_is_upper, _codes + 32, _codes).astype(np.uint64) + np.uint64(1))
 
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
 class Words(NamedTuple):
     """``row`` is ascending; ``start`` and ``end`` are byte offsets into ``data``."""
 
@@ -85,9 +89,19 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(texts: pa.Array, letters: np.ndarray = IS_WORD) -> Words:
     """All words of a text array; ``letters`` tells for each byte whether it belongs to a word."""
+    # For bytes this equals letters[data], without an index array eight times as large.
+    words = _unhashed_words(texts, lambda data: np.frombuffer(data.tobytes().translate(letters.tobytes()), bool))
+    data = words.data
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _power_table(len(data))[0][: len(data)], out=sums[1:])
+    words = words._replace(sums=sums)
+    return words._replace(hash=words.text_hash(words.start, words.end))
+
+
+def _unhashed_words(texts: pa.Array, letters: Callable[[np.ndarray], np.ndarray]) -> Words:
     data, offsets = text_buffers(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = letters[data]
+    inside[1:-1] = letters(data)
     edge = inside[1:] != inside[:-1]
     # A word also ends where its row ends, though the next row may go on with a letter.
     inner = offsets[1:-1]
@@ -97,11 +111,51 @@ def words_of(texts: pa.Array, letters: np.ndarray = IS_WORD) -> Words:
     end = np.flatnonzero(edge & inside[:-1])
     if len(joined):
         start, end = np.sort(np.append(start, joined)), np.sort(np.append(end, joined))
-    row = np.searchsorted(offsets, start, side="right") - 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _power_table(len(data))[0][: len(data)], out=sums[1:])
-    words = Words(data, offsets, row, start, end, np.zeros(0, np.uint64), sums)
-    return words._replace(hash=words.text_hash(start, end))
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+    return Words(data, offsets, row, start, end, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+
+
+def _lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z; comparisons of whole arrays are quicker than a table."""
+    return data + (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32)
+
+
+def _in_words(data: np.ndarray) -> np.ndarray:
+    """``IS_WORD[data]``."""
+    return ((data | np.uint8(32)) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+
+
+# Words up to this many bytes are hashed eight bytes at a time.
+CHUNKED_BYTES = 64
+
+
+def words_only(texts: pa.Array) -> Words:
+    """The words of :func:`words_of` with hashes that are quicker to take, but comparable only with each other.
+
+    ``sums`` is empty, so other byte spans have no hashes.
+    """
+    words = _unhashed_words(texts, _in_words)
+    length = words.end - words.start
+    lower = np.zeros((len(words.data) // 8 + 2) * 8, np.uint8)
+    lower[: len(words.data)] = _lower(words.data)
+    eights = lower.view("<u8")
+
+    def chunk(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The first eight bytes from ``start``, or ``size`` if that is less, as one number."""
+        at, shift = start >> 3, (start & 7).astype(np.uint64) << np.uint64(3)
+        # The upper part is shifted twice, as a shift by all 64 bits is undefined.
+        value = (eights[at] >> shift) | (eights[at + 1] << np.uint64(1) << (np.uint64(63) - shift))
+        return value & _LOW_BYTES[np.minimum(size, 8)]
+
+    hashes = mix(chunk(words.start, length) + length.astype(np.uint64) * _BASE)
+    more = np.flatnonzero(length > 8)
+    for at in range(8, CHUNKED_BYTES, 8):
+        more = more[length[more] > at]
+        hashes[more] = mix(hashes[more] * _BASE + chunk(words.start[more] + at, length[more] - at))
+    for i in more[length[more] > CHUNKED_BYTES].tolist():
+        digest = blake2b(lower[words.start[i] : words.end[i]], digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return words._replace(hash=hashes)
 
 
 def gram_hashes(hashes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

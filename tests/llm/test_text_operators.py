@@ -21,7 +21,7 @@ from starling.llm.queries import PIECE_MODEL, RANKS, vocabulary
 from starling.llm.simhash import simhash_groups
 from starling.llm.subwords import Encoder, encode_texts
 from starling.llm.toxicity import INPUTS, BUCKETS, WIDTH, Network, excerpts, fit_toxicity, score_toxicity, windows, word_inputs
-from starling.llm.words import words_of
+from starling.llm.words import words_of, words_only
 
 ODD = [None, "", "   ", "a", "é🎉 É\r\n\tb  b", "▁x \x00 �", "word " * 3000, "1" * 3000]
 
@@ -347,3 +347,16 @@ def test_repeated_rows_null_keys_and_odd_columns(spark):
     assert sorted((r.doc_id or 0, r.removed_words) for r in cut.collect()) == [(0, 0), (1, 0), (1, 0), (2, 80)]
     assert [r.component_id for r in simhash_groups(rows).collect()] == [1] * 4
     assert scan_licenses(rows).count() == find_personal_data(rows).count() == encode_texts(rows, vocabulary(PIECE_MODEL)).count() == 4
+
+
+def test_quick_word_hashes_tell_the_same_words_apart():
+    # Made-up texts for the test: words around every multiple of eight bytes, in both cases and at shifted places.
+    sizes = [1, 7, 8, 9, 15, 16, 17, 63, 64, 65, 200]
+    texts = [None, "", "Z", *(f"{'-' * i}{'aB' * n}x {('Ab' * n)}X {'ab' * n}y\n{'é' * n}" for i in range(9) for n in sizes), "a", "b"]
+    full, quick = words_of(pa.array(texts)), words_only(pa.array(texts))
+    for name in ("row", "start", "end"):
+        assert np.array_equal(getattr(full, name), getattr(quick, name))
+    (_, first), (_, same) = (np.unique(w.hash, return_index=True) for w in (full, quick))
+    assert sorted(first) == sorted(same)
+    every = pa.array([bytes([c]).decode("latin-1") for c in range(256)])
+    assert np.array_equal(words_of(every).row, words_only(every).row)
