@@ -10,9 +10,12 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import math
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,27 +72,44 @@ def recommend_all_items(model: ALSModel, k: int, users: DataFrame, items: DataFr
                     F.col("r.rating").cast("double").alias("score")))
 
 
+# Cross-validation trains on this many blocks of users and of businesses, and on more when a block would exceed this
+# many ratings. Every iteration sends each factor to all blocks that rate it, so fewer blocks move fewer factors; the
+# models that are trained at the same time keep all cores busy.
+BLOCKS = 2
+BLOCK_RATINGS = 10_000_000
+PARALLEL_FITS = 6
+
+
 def cross_validate(ratings: DataFrame, max_iters: tuple[int, ...] = (10, 20), folds: int = 3,
                    seed: int = 42, **params) -> DataFrame:
     """Grid search over iteration counts by k-fold RMSE with cold-start pairs dropped.
 
     Folds come from a keyed hash of review_id, so they do not depend on
     partitioning. Returns one row per setting with its mean RMSE and whether
-    it was chosen.
+    it was chosen. No model is trained on all ratings, as none is returned.
     """
-    scratch_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    scratch_root(spark)
     data = ratings.select(
         F.col("user_index").cast("int").alias("user_index"),
         F.col("business_index").cast("int").alias("business_index"),
         F.col("stars").cast("float").alias("stars"),
         F.pmod(keyed_hash("f42", "review_id"), F.lit(folds)).cast("int").alias("fold"),
-    )
-    als = estimator(seed=seed, **params)
-    grid = ParamGridBuilder().addGrid(als.maxIter, list(max_iters)).build()
+    ).persist()
+    blocks = max(BLOCKS, math.ceil(data.count() / BLOCK_RATINGS))
+    als = estimator(seed=seed, **params).setNumBlocks(blocks)
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="stars", predictionCol="prediction")
-    cv = CrossValidator(estimator=als, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", seed=seed, parallelism=len(grid))
-    model = cv.fit(data)
-    best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
-    rows = [(int(grid[i][als.maxIter]), float(model.avgMetrics[i]), i == best) for i in range(len(grid))]
-    return ratings.sparkSession.createDataFrame(rows, "max_iter int, mean_rmse double, chosen boolean")
+
+    def score(setting: tuple[int, int]) -> float:
+        max_iter, fold = setting
+        model = als.copy({als.maxIter: max_iter}).fit(data.where(F.col("fold") != fold))
+        return evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+
+    settings = [(max_iter, fold) for max_iter in max_iters for fold in range(folds)]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(score), settings)
+    data.unpersist()
+    means = [sum(scores[i : i + folds]) / folds for i in range(0, len(scores), folds)]
+    best = min(range(len(means)), key=lambda i: means[i])
+    rows = [(int(n), float(means[i]), i == best) for i, n in enumerate(max_iters)]
+    return spark.createDataFrame(rows, "max_iter int, mean_rmse double, chosen boolean")

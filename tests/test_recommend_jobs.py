@@ -32,6 +32,17 @@ def test_cross_validation_chooses_one_setting(spark):
     assert best.chosen
 
 
+def test_cross_validation_trains_on_folds_only(spark, monkeypatch):
+    # Made-up ratings for the test.
+    rows = [(f"r{u}-{i}", u, i, float(1 + (u + i) % 5)) for u in range(20) for i in range(10)]
+    df = spark.createDataFrame(rows, "review_id string, user_index long, business_index long, stars double")
+    trained, fit = [], als.ALS._fit
+    monkeypatch.setattr(als.ALS, "_fit", lambda self, data: trained.append((self.getMaxIter(), data.count())) or fit(self, data))
+    als.cross_validate(df, max_iters=(1, 2), folds=2, rank=2)
+    assert sorted(n for n, _ in trained) == [1, 1, 2, 2]
+    assert sum(count for _, count in trained) == 2 * len(rows)
+
+
 def test_recommendation_job_laws(spark, sf001):
     out = recommend.als_recommendation_job(spark, sf001, fraction=0.5).persist()
     rows = out.collect()
