@@ -24,7 +24,9 @@ from starling.session import scratch_root
 RANKED = 8192  # words or pairs with a rank of their own
 TILE = 1024  # ranks along each side of a tile
 CROWDED = TILE * TILE // 16
-HELD_PAIRS = 1 << 21
+HELD_PAIRS = 1 << 20  # pairs that a task holds before it counts them
+LOOKED_UP = 1 << 17
+SENT_ROWS = 1 << 16
 MILLION = 1_000_000
 UNKNOWN = "und"
 
@@ -58,28 +60,35 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
 def count_pairs(first: np.ndarray, second: np.ndarray, ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs and how often each occurs; ``ranked`` holds the ids that have a rank, the most frequent first."""
     order = np.argsort(ranked)
-    at = [order[np.minimum(np.searchsorted(ranked, x, sorter=order), len(ranked) - 1)] if len(ranked) else order for x in (first, second)]
-    known = (ranked[at[0]] == first) & (ranked[at[1]] == second) if len(ranked) else np.zeros(len(first), bool)
+    ids = ranked[order]
+    across = -(-max(len(ranked), 1) // TILE)
+    known, tiles, cells = np.zeros(len(first), bool), [], []
+    # Ranks are looked up for some pairs at a time and kept as a tile and a cell, which take six bytes a pair.
+    for at in range(0, len(first) if len(ranked) else 0, LOOKED_UP):
+        part = slice(at, at + LOOKED_UP)
+        x, y = (np.minimum(np.searchsorted(ids, side[part]), len(ids) - 1) for side in (first, second))
+        known[part] = both = (ids[x] == first[part]) & (ids[y] == second[part])
+        x, y = order[x[both]], order[y[both]]
+        tiles.append(((x // TILE) * across + y // TILE).astype(np.uint16))
+        cells.append(((x % TILE) * TILE + y % TILE).astype(np.uint32))
     found = []
     rest = np.flatnonzero(~known)
     if len(rest):
         _, where, count = np.unique(pair_ids(first[rest], second[rest]), return_index=True, return_counts=True)
         found.append((first[rest[where]], second[rest[where]], count))
-    x, y = (ranks[known[: len(ranks)]] for ranks in at)
-    across = -(-max(len(ranked), 1) // TILE)
-    tile = (x // TILE) * across + y // TILE
-    order = np.argsort(tile.astype(np.uint16), kind="stable")
-    cells = ((x % TILE) * TILE + y % TILE)[order]
-    bounds = np.searchsorted(tile[order], np.arange(across * across + 1))
-    for t in np.flatnonzero(np.diff(bounds)):
-        part = cells[bounds[t] : bounds[t + 1]]
-        if len(part) >= CROWDED:
-            dense = np.bincount(part, minlength=TILE * TILE)
-            cell = np.flatnonzero(dense)
-            count = dense[cell]
-        else:
-            cell, count = np.unique(part, return_counts=True)
-        found.append((ranked[t // across * TILE + cell // TILE], ranked[t % across * TILE + cell % TILE], count))
+    if tiles:
+        tile = np.concatenate(tiles)
+        cells = np.concatenate(cells)[np.argsort(tile, kind="stable")]
+        bounds = np.append(0, np.cumsum(np.bincount(tile, minlength=across * across)))
+        for t in np.flatnonzero(np.diff(bounds)):
+            part = cells[bounds[t] : bounds[t + 1]]
+            if len(part) >= CROWDED:
+                dense = np.bincount(part, minlength=TILE * TILE)
+                cell = np.flatnonzero(dense)
+                count = dense[cell]
+            else:
+                cell, count = np.unique(part, return_counts=True)
+            found.append((ranked[t // across * TILE + cell // TILE], ranked[t % across * TILE + cell % TILE], count))
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (first, second, np.zeros(0, np.int64))
 
 
@@ -97,10 +106,13 @@ def _neighbours(docs: DataFrame, levels: list[_Level], least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def flush() -> pa.RecordBatch:
-            first, second, n = count_pairs(*(np.concatenate(x) for x in zip(*held)), levels[-1].ranked)
+        def flush() -> Iterator[pa.RecordBatch]:
+            first, second = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(n)], names=["first", "second", "n"])
+            first, second, n = count_pairs(first, second, levels[-1].ranked)
+            for at in range(0, len(n), SENT_ROWS):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(x[at : at + SENT_ROWS].view(np.int64)) for x in (first, second, n)], names=["first", "second", "n"])
 
         for batch in text_slices(batches, "text"):
             _, ids, joined = _word_ids(batch)
@@ -112,9 +124,9 @@ def _neighbours(docs: DataFrame, levels: list[_Level], least: int) -> DataFrame:
                 joined = good[1:] & good[:-1]
             held.append((ids[:-1][joined], ids[1:][joined]))
             if sum(len(x) for x, _ in held) >= HELD_PAIRS:
-                yield flush()
+                yield from flush()
         if held:
-            yield flush()
+            yield from flush()
 
     pairs = docs.mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("a"))
     return pairs.where(F.col("a") >= least)

@@ -1,6 +1,7 @@
 """Phrase mining against plain counting, on texts made up for the tests."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -76,3 +77,14 @@ def test_pairs_are_counted_alike_in_crowded_and_sparse_tiles():
     for ranked in (ids[:2500], ids, ids[:0]):
         x, y, n = count_pairs(first, second, ranked)
         assert dict(zip(zip(x.tolist(), y.tolist()), n.tolist())) == wanted and len(n) == len(wanted)
+
+
+def test_counting_pairs_needs_little_memory_beside_them():
+    draw = np.random.default_rng(4)
+    ids = draw.integers(0, 1 << 63, 9000).astype(np.uint64)
+    first, second = ids[np.minimum(draw.zipf(1.3, (2, 1_000_000)), 9000) - 1]
+    tracemalloc.start()
+    *_, n = count_pairs(first, second, ids[:8192])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n.sum() == 1_000_000 and peak < 50_000_000
