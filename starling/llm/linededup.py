@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.words import Filter, Words, span_hashes, text_slices, words_only
-from starling.session import scratch_root
+from starling.session import new_output_dir, scratch_root
 
 MARK_PART = 3
 BLANKS = np.zeros(256, bool)
@@ -100,9 +100,17 @@ def _runs(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def common_blocks(later: np.ndarray, first: np.ndarray, least: int) -> list[tuple[int, int]]:
+def passage_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all ``size`` consecutive words; a part of a longer text has the same ones as alone."""
+    at = np.arange(max(0, len(words) - size + 1))
+    return span_hashes(words, at, at + size)
+
+
+def common_blocks(later: np.ndarray, first: np.ndarray, least: int, ours: np.ndarray | None = None, theirs: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Word spans of ``later`` that stand in ``first`` too, ``least`` words or longer.
 
+    ``ours`` and ``theirs`` are the passage hashes of both, if they are known already.
+
     A patience diff: passages of ``least`` words that both texts hold anchor the
     alignment, the longest ascending chain of anchors is kept, and each grows
     word by word until the texts differ. Common passages off the chain are
@@ -110,12 +118,16 @@ def common_blocks(later: np.ndarray, first: np.ndarray, least: int) -> list[tupl
     """
     if min(len(later), len(first)) < least:
         return []
-    ours, theirs = (span_hashes(x, np.arange(len(x) - least + 1), np.arange(least, len(x) + 1)) for x in (later, first))
-    known, where = np.unique(theirs, return_index=True)
-    found = np.minimum(np.searchsorted(known, ours), len(known) - 1)
-    left, place = known[found] == ours, where[found]
+    ours = passage_hashes(later, least) if ours is None else ours
+    theirs = passage_hashes(first, least) if theirs is None else theirs
+    where = np.argsort(theirs, kind="stable")
+    found = np.minimum(np.searchsorted(theirs, ours, sorter=where), len(theirs) - 1)
+    place = where[found]
+    left = theirs[place] == ours
     blocks: list[tuple[int, int]] = []
     at = np.flatnonzero(left)
+    if not len(at):
+        return blocks
     at = at[np.append(True, (np.diff(at) != 1) | (np.diff(place[at]) != 1))[: len(at)]]
     upto = -1
     for a, b in _runs(list(zip(at.tolist(), place[at].tolist()))):
@@ -196,7 +208,7 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
              .where("shared").select("mark", "mixed").checkpoint())
     shared, mixed = Filter(marks, "mark"), Filter(marks.where("mixed"), "mark")
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray, np.ndarray, np.ndarray]]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "body"):
             words = words_only(batch.column("body"))
             found, short = passages_of(words, min_words), lines(words)
@@ -205,25 +217,20 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
             single = found.first[apart[found.stretch]]
             start = np.concatenate([found.start[whole], single, short.start[known]])
             end = np.concatenate([found.end[whole], single + min_words, short.end[known]])
-            yield batch.column("doc"), words, start, end, span_hashes(words.hash, start, end)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, words, start, end, passage in passages(batches):
             yield pa.RecordBatch.from_arrays([
-                pa.array(passage.view(np.int64)), docs.take(pa.array(words.row[start])), pa.array(_surroundings(words, start, end))], names=["passage", "doc", "place"])
-
-    held = side.mapInArrow(places, f"passage long, doc {kind}, place long")
+                pa.array(span_hashes(words.hash, start, end).view(np.int64)), batch.column("doc").take(pa.array(words.row[start])),
+                pa.array(_surroundings(words, start, end))], names=["passage", "doc", "place"])
+
+    # Kept by column, where a document's key and lines take hardly any room beside its passages.
+    path = new_output_dir(docs.sparkSession, "passages")
+    found = side.mapInArrow(places, f"passage long, doc {kind}, place long")
+    found.write.parquet(path)
+    held = docs.sparkSession.read.schema(found.schema).parquet(path)
     # Written before the join, so that a passage in very many documents can be split over tasks.
     repeated = (held.groupBy("passage").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.min_by("place", "doc").alias("place"))
                 .where("first < last").drop("last").checkpoint())
-    again = Filter(repeated, "passage")
-
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, words, start, _, passage in passages(batches):
-            known = again.passes(passage)
-            yield pa.RecordBatch.from_arrays([pa.array(passage[known].view(np.int64)), docs.take(pa.array(words.row[start[known]]))], names=["passage", "doc"])
-
-    pairs = (side.mapInArrow(repeats, f"passage long, doc {kind}").join(repeated, "passage").where("doc > first").groupBy("doc", "first")
+    again = _among(Filter(repeated, "passage"))
+    pairs = (held.select("passage", "doc").where(again("passage")).join(repeated, "passage").where("doc > first").groupBy("doc", "first")
              .agg(F.min(F.shiftright("place", 32)).alias("low"), F.max(F.col("place").bitwiseAND(F.lit((1 << 32) - 1))).alias("high")).checkpoint())
     firsts, laters = (_among(Filter(pairs.select(F.xxhash64(c).alias(c)), c)) for c in ("first", "doc"))
 
@@ -241,7 +248,7 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
         current: list[_Open] = []
         for batch in text_slices(batches, "body"):
             words = words_only(batch.column("body"))
-            short = lines(words)
+            short, hashes = lines(words), passage_hashes(words.hash, min_words)
             line_at = np.searchsorted(short.row, np.arange(batch.num_rows + 1))
             word_at, done = words.first(), []
             for i, (doc, role) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("role").to_pylist())):
@@ -249,14 +256,15 @@ def drop_repeated_blocks(docs: DataFrame, min_words: int = 30, key: str = "doc_i
                     done += current
                     current = []
                 body = words.hash[word_at[i] : word_at[i + 1]]
+                whole = hashes[word_at[i] : max(word_at[i], word_at[i + 1] - min_words + 1)]
                 own = slice(line_at[i], line_at[i + 1])
                 own = Lines(short.row[own], short.start[own] - word_at[i], short.end[own] - word_at[i], short.hash[own])
                 if role == 0:
                     place = slice(word_at[i], word_at[i + 1])
-                    current.append(_Open(doc, batch.slice(i, 1), body, own, words.start[place] - words.offsets[i], words.end[place] - words.offsets[i]))
+                    current.append(_Open(doc, batch.slice(i, 1), body, whole, own, words.start[place] - words.offsets[i], words.end[place] - words.offsets[i]))
                 else:
                     for one in current:
-                        one.compare(body, own, min_words)
+                        one.compare(body, whole, own, min_words)
             if done:
                 yield _closed(done)
         if current:
@@ -282,16 +290,18 @@ def _among(known: Filter) -> Callable[[Column], Column]:
 class _Open:
     """A document whose partners are still to come."""
 
-    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray, lines: Lines, starts: np.ndarray, ends: np.ndarray):
-        self.doc, self.row, self.body, self.lines = doc, row, body, lines
+    def __init__(self, doc: object, row: pa.RecordBatch, body: np.ndarray, passages: np.ndarray, lines: Lines, starts: np.ndarray, ends: np.ndarray):
+        self.doc, self.row, self.body, self.passages, self.lines = doc, row, body, passages, lines
         self.starts, self.ends = starts, ends
         self.gone: np.ndarray | None = None
 
-    def compare(self, partner: np.ndarray, lines: Lines, least: int) -> None:
+    def compare(self, partner: np.ndarray, passages: np.ndarray, lines: Lines, least: int) -> None:
         if self.gone is None:
             self.gone = np.zeros(len(self.body), bool)
-        for start, end in common_blocks(self.body, partner, least):
+        for start, end in common_blocks(self.body, partner, least, self.passages, passages):
             self.gone[start:end] = True
+        if not len(self.lines.hash) or not len(lines.hash):
+            return
         same = np.isin(self.lines.hash, lines.hash)
         for start, end in zip(self.lines.start[same], self.lines.end[same]):
             self.gone[start:end] = True

@@ -14,7 +14,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from starling.llm.contamination import align, find_contamination
 from starling.llm.licenses import NOTICES, PHRASE, PHRASES, scan_licenses
-from starling.llm.linededup import common_blocks, drop_repeated_blocks
+from starling.llm.linededup import common_blocks, drop_repeated_blocks, passage_hashes
 from starling.llm.packing import best_fit, pack_tokens
 from starling.llm.personal import find_personal_data
 from starling.llm.queries import PIECE_MODEL, RANKS, vocabulary
@@ -360,3 +360,12 @@ def test_quick_word_hashes_tell_the_same_words_apart():
     assert sorted(first) == sorted(same)
     every = pa.array([bytes([c]).decode("latin-1") for c in range(256)])
     assert np.array_equal(words_of(every).row, words_only(every).row)
+
+
+def test_passages_of_a_text_hash_alike_alone_and_among_others():
+    words = np.random.default_rng(5).integers(0, 1 << 63, 400).astype(np.uint64)
+    assert (passage_hashes(words, 30)[100:271] == passage_hashes(words[100:300], 30)).all()
+    assert len(passage_hashes(words[:29], 30)) == 0
+    later, first = words[50:200], words[100:300]
+    hashes = passage_hashes(words, 30)
+    assert common_blocks(later, first, 30, hashes[50:171], hashes[100:271]) == common_blocks(later, first, 30) == [(50, 150)]
